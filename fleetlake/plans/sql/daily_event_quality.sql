@@ -5,7 +5,8 @@ WITH days AS (
            count(*) FILTER (driver_id IS NULL) AS no_driver,
            count(*) FILTER (truck_id IS NULL) AS no_truck,
            count(*) FILTER (coalesce(event_type, '') = '') AS no_type,
-           count(*) FILTER ((abs(latitude) <= 90 AND abs(longitude) <= 180
+           count(*) FILTER ((isfinite(latitude + longitude)
+                             AND abs(latitude) <= 90 AND abs(longitude) <= 180
                              AND NOT (latitude = 0 AND longitude = 0)) IS NOT TRUE) AS bad_position,
            count(*) FILTER (coalesce(miles, -1) < 0) AS bad_miles
     FROM truck_events

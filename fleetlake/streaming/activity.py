@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 from fleetlake.functions.clock import HOUR, MINUTE, duration_text, within
 from fleetlake.schemas import BIGINT, TIMESTAMP, schema_of
 from fleetlake.sources import folders
-from fleetlake.sources.lake import read_files
+from fleetlake.sources.lake import no_rows
 from fleetlake.sources.messages import decode_messages
 from fleetlake.streaming.job import StreamJob, timely_events
 from fleetlake.streaming.replay import replay_messages
+from fleetlake.streaming.sinks import BatchLog
 
 REST_BETWEEN_SHIFTS = 10 * HOUR
 SHIFT_LIMIT = 14 * HOUR
@@ -37,25 +38,29 @@ class SessionJob(StreamJob):
     # Merges each task's messages into sessions before the shuffle, so a busy key sends few rows.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.ended = BatchLog(spark, self.output, self.SCHEMA)
+
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """Group the stream by a key and a session window, with the aggregates in schema order."""
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
-        ended = self.aggregate(stream).select(*self.SCHEMA.names)
-        return ended.writeStream.format("parquet").option("path", self.output)
-
-    def ended_sessions(self) -> DataFrame:
-        """The sessions that can no longer change."""
-        return read_files(self.spark, self.output, self.SCHEMA)
+        return self.aggregate(stream).writeStream.foreachBatch(self.ended.append)
 
     def sessions(self) -> DataFrame:
-        """The ended sessions and those still open."""
-        if not folders.names_in(self.spark, f"{self.checkpoint}/commits"):
-            return self.ended_sessions()
-        state = self.spark.read.load(self.checkpoint, "statestore")
-        still_open = state.select("value.*").drop("session_window").toDF(*self.SCHEMA.names)
-        return self.ended_sessions().unionByName(still_open)
+        """The ended sessions and those still open, both as of the last committed batch."""
+        commits = folders.names_in(self.spark, f"{self.checkpoint}/commits")
+        batch_id = max((int(name) for name in commits if name.isdigit()), default=None)
+        if batch_id is None:
+            return no_rows(self.spark, self.SCHEMA)
+        state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch_id)
+        # The state names each aggregate after its function, so its fields are taken by position.
+        key, *aggregates = self.SCHEMA
+        layout = schema_of(key, state.schema["value"].dataType["session_window"], *aggregates)
+        still_open = state.select(F.col("value").cast(layout).alias("session"))
+        return self.ended.read(batch_id).unionByName(still_open.select("session.*").to(self.SCHEMA))
 
 
 class DriverShifts(SessionJob):

@@ -22,11 +22,13 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""
-        rows.to(self.schema).write.parquet(f"{self.path}/batch-{batch_id:012d}", "overwrite")
+        rows.to(self.schema).write.parquet(f"{self.path}/batch_id={batch_id}", "overwrite")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return read_files(self.spark, self.path, self.schema, recursiveFileLookup="true")
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to a given one."""
+        rows = read_files(self.spark, self.path, schema_of(*self.schema, batch_id=BIGINT))
+        wanted = rows if through is None else rows.where(F.col("batch_id") <= through)
+        return wanted.drop("batch_id")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,9 @@ WITH violations AS (
     SELECT *, list_transform(
         [latitude, longitude],
         lambda degrees: regexp_replace(
-            TRY_CAST(degrees::VARCHAR AS DECIMAL(38, 24))::VARCHAR, '(\.\d+?)0*\z', '\1')) AS texts
+            coalesce(TRY_CAST(degrees::VARCHAR AS DECIMAL(38, 24))::VARCHAR,
+                     TRY_CAST(degrees::VARCHAR AS DECIMAL(38, 4))::VARCHAR),
+            '(\.\d+?)0*\z', '\1')) AS texts
     FROM $valid_messages
     WHERE unsafe
 )
