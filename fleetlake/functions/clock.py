@@ -64,16 +64,19 @@ def iso_week(instant: Column | str) -> Column:
     return F.weekofyear(utc_date(instant))
 
 
-def wall_clock(instant: Column | str, zone: str) -> Column:
-    """What a clock in `zone` shows at `instant`, to the second, as a timestamp without zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+def local_hour(instant: Column | str, zone: str) -> Column:
+    """The hour, 0 to 23, that a clock in `zone` shows at `instant`."""
+    return F.pmod(time_slot(F.from_utc_timestamp(instant, zone), HOUR), F.lit(24))
+
+
+def local_weekday(instant: Column | str, zone: str) -> Column:
+    """The day of the week in `zone` at `instant`, from 0 for Monday."""
+    return F.weekday(utc_date(F.from_utc_timestamp(instant, zone)))
 
 
 def unpadded_text(instant: Column | str) -> Column:
     """`instant` in UTC without zero padding or fraction, like `2024-3-5 7:4:0`."""
-    clock = wall_clock(instant, "UTC")
-    parts = (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)
-    text = F.format_string("%d-%d-%d %d:%d:%d", *(part(clock) for part in parts))
-    return F.when(F.isnotnull(instant), text)
+    day = [part(utc_date(instant)) for part in (F.year, F.month, F.dayofmonth)]
+    hands = {HOUR: 24, MINUTE: 60, SECOND: 60}
+    clock = [F.pmod(time_slot(instant, unit), F.lit(turn)) for unit, turn in hands.items()]
+    return F.when(F.isnotnull(instant), F.format_string("%d-%d-%d %d:%d:%d", *day, *clock))

@@ -24,12 +24,12 @@ def position() -> Column:
 
 
 def great_circle(a: Column, b: Column, radius: float) -> Column:
-    """Haversine distance between two structs that have a latitude and a longitude."""
+    """Haversine distance between two structs with a latitude and a longitude, none of them null."""
     across = F.sin(F.radians(b.latitude - a.latitude) / 2)
     along = F.sin(F.radians(b.longitude - a.longitude) / 2)
     narrowing = F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude))
     haversine = across * across + narrowing * along * along
-    return 2 * radius * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    return 2 * radius * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
 def cartesian(point: Column, radius: float) -> tuple[Column, Column, Column]:

@@ -16,6 +16,9 @@ from fleetlake.sources.tables import load_table
 # Cells of about two miles, the distance that a truck covers between two reports.
 CELLS_PER_DEGREE = 32
 
+# Sketches of this size count a few dozen trucks exactly, and any more to within about 3%.
+_REGISTER_BITS = 10
+
 
 def _route_positions(events: DataFrame) -> DataFrame:
     located = events.where(has_valid_position()).withColumns(
@@ -27,60 +30,63 @@ def _route_positions(events: DataFrame) -> DataFrame:
 def learn_corridors(history: DataFrame, fewest_trucks: int = 5, share: float = 0.05) -> DataFrame:
     """Each `route`'s usual path, as one row per map `cell`.
 
-    A cell belongs to it if at least `share` of the route's trucks, and at least two, reported from
-    it or from next to it. One truck can thus never vouch for itself. Routes are matched without
-    regard to case or padding, and one with fewer than `fewest_trucks` has no corridor yet.
+    It consists of the cells from which at least `share` of the route's trucks reported, and of the
+    cells around them. It takes at least two trucks, so none can vouch for itself. Routes are matched
+    without regard to case or padding, and one with fewer than `fewest_trucks` has no corridor yet.
     """
-    visits = _route_positions(history).select("route", "cell", "truck_id").distinct()
-    fleets = visits.groupBy("route").agg(F.count_distinct("truck_id").alias("route_trucks"))
-    support = (
-        visits.withColumn("cell", F.explode(surrounding_cells(F.col("cell"))))
+    # Sketches of trucks merge, so one pass gives the counts of both cells and routes.
+    sketches = (
+        _route_positions(history)
         .groupBy("route", "cell")
-        .agg(F.count_distinct("truck_id").alias("trucks"))
+        .agg(F.hll_sketch_agg("truck_id", _REGISTER_BITS).alias("trucks"))
+    )
+    cells = materialize(sketches, "cells")
+    fleet = F.col("route_trucks")
+    fleets = cells.groupBy("route").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("route_trucks")
     )
     return (
-        lookup_join(support, fleets.where(F.col("route_trucks") >= fewest_trucks), ["route"])
-        .where(F.col("trucks") >= F.greatest(share * F.col("route_trucks"), F.lit(2)))
-        .select("route", "cell")
+        lookup_join(cells, fleets.where(fleet >= fewest_trucks), ["route"])
+        .where(F.hll_sketch_estimate("trucks") >= F.greatest(share * fleet, F.lit(2)))
+        .select("route", F.explode(surrounding_cells(F.col("cell"))).alias("cell"))
+        .distinct()
     )
 
 
 def find_deviations(events: DataFrame, corridors: DataFrame, detour_from: int = 3) -> DataFrame:
-    """The trips with positions outside their route's corridor, and where each first left it.
+    """The trips with positions outside their route's corridor, and when they were outside.
 
     A trip with `detour_from` or more such positions is a `detour`. With fewer it is a `stray_fix`,
     which points at the truck's unit more than at its driver.
     """
     learned = corridors.select("route").distinct()
     judged = lookup_join(_route_positions(events).distinct(), learned, ["route"])
-    is_off = F.isnull("inside")
-    departure = F.when(is_off, F.struct("event_ts", "latitude", "longitude"))
+    off_ts = F.when(F.isnull("inside"), F.col("event_ts"))
+    trip = ["truck_id", "route"]
     legs = (
         judged.join(corridors.withColumn("inside", F.lit(True)), ["route", "cell"], "left")
-        .groupBy("truck_id", "route", time_slot("event_ts", TRIP_GAP).alias("slot"))
+        .groupBy(*trip, time_slot("event_ts", TRIP_GAP).alias("slot"))
         .agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
             F.count("*").alias("position_count"),
-            F.count_if(is_off).alias("off_count"),
-            F.min(departure).alias("departure"),
+            F.count(off_ts).alias("off_count"),
+            F.min(off_ts).alias("first_off_ts"),
+            F.max(off_ts).alias("last_off_ts"),
         )
     )
-    trip = ["truck_id", "route"]
+    kind = F.when(F.col("off_count") >= detour_from, "detour").otherwise("stray_fix")
     return (
-        with_session_start(
-            materialize(legs, "legs"), trip, "first_ts", "last_ts", TRIP_GAP, "trip_start"
-        )
+        with_session_start(legs, trip, "first_ts", "last_ts", TRIP_GAP, "trip_start")
         .groupBy(*trip, "trip_start")
         .agg(
             F.max("last_ts").alias("trip_end"),
             *summed("position_count", "off_count"),
-            F.min("departure").event_ts.alias("left_at"),
-            F.min("departure").latitude.alias("left_latitude"),
-            F.min("departure").longitude.alias("left_longitude"),
+            F.min("first_off_ts").alias("first_off_ts"),
+            F.max("last_off_ts").alias("last_off_ts"),
         )
         .where(F.col("off_count") > 0)
-        .withColumn("kind", F.when(F.col("off_count") >= detour_from, "detour").otherwise("stray_fix"))
+        .withColumn("kind", kind)
     )
 
 

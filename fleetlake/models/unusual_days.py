@@ -6,8 +6,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import HOUR, MINUTE, time_slot, wall_clock
-from fleetlake.functions.events import event_counts, event_date, sum_if
+from fleetlake.functions.clock import DAY, HOUR, MINUTE, local_hour, time_slot
+from fleetlake.functions.events import event_counts, event_date, sum_if, summed
 from fleetlake.operators.selection import distinct_with
 from fleetlake.plans.dashboards import FLEET_TIME_ZONE
 from fleetlake.plans.timesheets import weekly_totals
@@ -24,7 +24,9 @@ CONCERNS = {
     "truck_count": "stolen_login",
 }
 
-_SLOT = 10 * MINUTE
+# The 48 slots of a day fit the bits of one number.
+_SLOT = 30 * MINUTE
+
 _DAYTIME_HOURS = (5, 21)
 
 # More miles than this in one report are a fault of the unit.
@@ -39,21 +41,30 @@ _FLEET_DAYS = 3
 
 def driver_days(events: DataFrame, timesheet: DataFrame) -> DataFrame:
     """One row per driver and UTC date, with each measure in `CONCERNS`."""
-    slot = time_slot("event_ts", _SLOT)
-    is_night = ~F.hour(wall_clock("event_ts", FLEET_TIME_ZONE)).between(*_DAYTIME_HOURS)
-    is_plausible = F.col("miles").between(0, _PLAUSIBLE_MILES)
-
-    def hours_in(slots: Column) -> Column:
-        # A day has 144 slots, so the set stays small.
-        return F.size(F.collect_set(slots)) * (_SLOT / HOUR)
-
-    reports = distinct_with(events, "driver_id", "event_ts").groupBy("driver_id", event_date())
-    days = reports.agg(
-        *event_counts(),
-        hours_in(slot).alias("active_hours"),
-        hours_in(F.when(is_night, slot)).alias("night_hours"),
-        (sum_if(is_plausible, "miles") / F.count("*")).alias("miles_per_report"),
-        F.count_distinct("truck_id").alias("truck_count"),
+    slot = F.pmod(time_slot("event_ts", _SLOT), F.lit(DAY // _SLOT)).cast("int")
+    slot_bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
+    is_night = ~local_hour("event_ts", FLEET_TIME_ZONE).between(*_DAYTIME_HOURS)
+
+    def hours_in(slots: str) -> Column:
+        return F.bit_count(F.bit_or(slots)) * (_SLOT / HOUR)
+
+    days = (
+        distinct_with(events, "driver_id", "event_ts")
+        .groupBy("driver_id", event_date(), "truck_id")
+        .agg(
+            *event_counts(),
+            F.bit_or(slot_bit).alias("slots"),
+            F.bit_or(F.when(is_night, slot_bit).otherwise(0)).alias("night_slots"),
+            sum_if(F.col("miles").between(0, _PLAUSIBLE_MILES), "miles").alias("miles"),
+        )
+        .groupBy("driver_id", "event_date")
+        .agg(
+            *summed("event_count", "violation_count"),
+            hours_in("slots").alias("active_hours"),
+            hours_in("night_slots").alias("night_hours"),
+            (F.sum("miles") / F.sum("event_count")).alias("miles_per_report"),
+            F.count("truck_id").alias("truck_count"),
+        )
     )
     usual_hours = F.avg("hours_logged").over(Window.partitionBy("driver_id"))
     weeks = weekly_totals(timesheet.distinct()).select(

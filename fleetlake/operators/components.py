@@ -28,17 +28,18 @@ def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
         import pyarrow as pa
 
         for batch in batches:
-            a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
-            ranked = np.column_stack([np.concatenate([rank_a, rank_b]), np.concatenate([a, b])])
-            nodes, places = np.unique(ranked, axis=0, return_inverse=True)
-            ends = places.reshape(2, -1)
+            columns = [column.to_numpy() for column in batch.columns]
+            nodes, first, places = np.unique(columns[:2], return_index=True, return_inverse=True)
+            by_rank = np.argsort(np.concatenate(columns[2:])[first])
+            nodes, ends = nodes[by_rank], np.argsort(by_rank)[places].reshape(2, -1)
+            # Hook the higher-ranked root of each edge to the lower, then flatten the trees.
             centre = np.arange(len(nodes))
             while not np.array_equal(*(roots := centre[ends])):
                 np.minimum.at(centre, roots.max(axis=0), roots.min(axis=0))
                 while not np.array_equal(centre, centre[centre]):
                     centre = centre[centre]
             leaves = np.flatnonzero(centre != np.arange(len(nodes)))
-            yield pa.record_batch([nodes[leaves, 1], nodes[centre[leaves], 1]], ["a", "b"])
+            yield pa.record_batch([nodes[leaves], nodes[centre[leaves]]], ["a", "b"])
 
     ranked_edges = edges.select("a", "b", _rank("a", salt), _rank("b", salt))
     return ranked_edges.mapInArrow(reduce_batches, "a bigint, b bigint")

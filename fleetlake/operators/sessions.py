@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import time_slot, within
 from fleetlake.operators.joins import lookup_join
+from fleetlake.sources.scratch import materialize
 
 
 def with_session_start(
@@ -19,7 +20,7 @@ def with_session_start(
     single events both name the same column. No session can end inside such a slot, so only the
     slots are put in order. A key has no more of them than the calendar, however busy it is.
     """
-    slotted = rows.withColumn("_slot", time_slot(first, gap))
+    slotted = materialize(rows.withColumn("_slot", time_slot(first, gap)), "slots")
     slots = slotted.groupBy(*keys, "_slot").agg(
         F.min(first).alias("_first"), F.max(last).alias("_last")
     )

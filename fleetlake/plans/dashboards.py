@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import MINUTE, wall_clock
+from fleetlake.functions.clock import MINUTE, local_hour, local_weekday
 from fleetlake.functions.events import (
     event_counts,
     event_date,
@@ -72,11 +72,11 @@ def violation_cube(events: DataFrame) -> DataFrame:
 
 def weekly_profile(events: DataFrame, zone: str = FLEET_TIME_ZONE) -> DataFrame:
     """The violation rate in each of the week's 168 local hours. Weekday 1 is Monday."""
-    local, hour = F.col("local"), F.col("hour_of_week")
+    hour = F.col("hour_of_week")
+    falls_in = 24 * local_weekday("event_ts", zone) + local_hour("event_ts", zone)
     observed = (
         distinct_with(events, "event_ts")
-        .withColumn("local", wall_clock("event_ts", zone))
-        .groupBy((F.weekday(local) * 24 + F.hour(local)).alias("hour_of_week"))
+        .groupBy(falls_in.alias("hour_of_week"))
         .agg(*event_counts())
     )
     week = events.sparkSession.range(7 * 24, numPartitions=1).toDF("hour_of_week")

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import SECOND, truncate
+from fleetlake.functions.clock import MINUTE, SECOND, time_slot, truncate
 from fleetlake.functions.events import event_date, sum_if, summed
 from fleetlake.functions.geo import has_valid_position
-from fleetlake.operators.selection import complete, distinct_with
+from fleetlake.operators.selection import complete
 from fleetlake.plans.curation import EVENT_DIALECT, cleanse_events, stored_event_files
 from fleetlake.plans.driver_feeds import nightly_deltas
 from fleetlake.schemas import EVENTS
@@ -30,10 +30,19 @@ def count_stages(**stages: DataFrame) -> DataFrame:
 
 
 def newest_events(events: DataFrame, count: int = 20) -> DataFrame:
-    """The `count` newest distinct events that name a driver, numbered in a repeatable order."""
+    """The `count` newest distinct events that name a driver, numbered in a repeatable order.
+
+    They all lie in the `count` newest minutes that have any event, so only these are searched.
+    """
+    events = events.where(F.isnotnull("driver_id"))
+    minutes = complete(events, "event_ts").select(time_slot("event_ts", MINUTE).alias("minute"))
+    latest = minutes.distinct().orderBy(F.desc("minute")).take(count)
+    if len(latest) == count:
+        start = F.timestamp_seconds(F.lit(latest[-1].minute * (MINUTE // SECOND)))
+        events = events.where(F.col("event_ts") >= start)
     age = F.struct(F.isnull("event_ts"), -F.unix_micros("event_ts")).alias("age")
     others = [name for name in EVENTS.names if name != "event_ts"]
-    newest = distinct_with(events, "driver_id").orderBy(F.desc("event_ts"), *others).limit(count)
+    newest = events.distinct().orderBy(F.desc("event_ts"), *others).limit(count)
     in_order = F.sort_array(F.collect_list(F.struct(age, *others, "event_ts")))
     return (
         newest.agg(in_order.alias("events"))

@@ -34,10 +34,10 @@ def backfill_events(lake: Lake, messages: DataFrame) -> DataFrame:
     latest = greatest_per_key(timed, EVENT_IDENTITY, ["message_id"])
     offered = materialize(latest.select(*EVENTS.names, event_date()), "offered")
     dates = [row.event_date for row in offered.select("event_date").distinct().collect()]
-    stored = lake.read_table(EVENT_STORE).where(F.col("event_date").isin(dates))
-    known = stored.select(*EVENT_IDENTITY).distinct()
+    store = lake.open_table(EVENT_STORE, offered.schema, ["event_date"])
+    known = store.where(F.col("event_date").isin(dates)).select(*EVENT_IDENTITY).distinct()
     missing = materialize(offered.join(known, list(EVENT_IDENTITY), "left_anti"), "missing")
-    lake.write_table(missing, EVENT_STORE, "append", ["event_date"])
+    lake.append_table(missing, EVENT_STORE, ["event_date"])
     return missing
 
 

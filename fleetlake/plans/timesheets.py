@@ -153,7 +153,8 @@ def driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     The two parts are offered to SQL as `driver_profiles` and `lifetime_totals`.
     """
     timesheet, drivers = load_tables(spark, data_dir, "timesheet", "drivers")
-    profiles, totals = driver_profiles(drivers), lifetime_totals(timesheet.distinct())
+    profiles = driver_profiles(drivers)
+    totals = lifetime_totals(distinct_with(timesheet, "driver_id"))
     register_views(driver_profiles=profiles, lifetime_totals=totals)
     # Spark cannot split the optional side of an outer join, and that is where rows repeat.
     known = lookup_join(profiles, totals, ["driver_id"])

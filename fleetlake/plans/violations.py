@@ -20,10 +20,10 @@ def unsafe_events(events: DataFrame) -> DataFrame:
     return events.where(is_violation())
 
 
-def _offenders(drivers: DataFrame, violations: DataFrame) -> DataFrame:
-    """The driver rows that the violations need, which for a micro-batch are few of the fleet's."""
+def offenders_in(lookup: DataFrame, violations: DataFrame) -> DataFrame:
+    """The lookup's rows for the violations' drivers, who in a micro-batch are few of the fleet."""
     ids = violations.select("driver_id").distinct()
-    return lookup_join(drivers, ids, ["driver_id"], "left_semi")
+    return lookup_join(lookup, ids, ["driver_id"], "left_semi")
 
 
 def average_driven() -> Column:
@@ -46,11 +46,11 @@ def violation_details(violations: DataFrame, totals: DataFrame, drivers: DataFra
     tallies = violations.groupBy(*PATTERN).agg(
         F.count("*").alias("events"), F.sum("miles").alias("miles")
     )
-    profiles = _offenders(drivers, violations).groupBy("driver_id", *PROFILE).count()
+    profiles = offenders_in(drivers, violations).groupBy("driver_id", *PROFILE).count()
+    context = offenders_in(totals, violations).join(profiles, "driver_id", "left")
     copies = F.coalesce("count", F.lit(1))
     return (
-        lookup_join(tallies, totals, ["driver_id"])
-        .join(profiles, "driver_id", "left")
+        lookup_join(tallies, context, ["driver_id"])
         .select(
             "driver_id",
             *PROFILE,
@@ -66,7 +66,7 @@ def violation_details(violations: DataFrame, totals: DataFrame, drivers: DataFra
 
 def violation_locations(violations: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each distinct violation of a known driver, shaped for a map, once per name of the driver."""
-    names = _offenders(drivers, violations).select("driver_id", "name").distinct()
+    names = offenders_in(drivers, violations).select("driver_id", "name").distinct()
     return (
         violations.select(*EVENTS.names)
         .distinct()

@@ -55,7 +55,9 @@ def _split(line: Column, width: int, dialect: Dialect) -> Column:
         # Otherwise the parser reads a doubled escape character as a single one.
         options["charToEscapeQuoteEscaping"] = "\uffff"
     if dialect.trim:
-        line = F.when(line.contains(' "'), F.regexp_replace(line, '(^|,) +"', '$1"')).otherwise(line)
+        # The parser takes a quote as opening a field only if no padding stands before it.
+        unpadded = F.regexp_replace(line, '(^|,) +"', '$1"')
+        line = F.when(line.contains(' "'), unpadded).otherwise(line)
     layout = schema_of(**{f"_{place}": STRING for place in range(width)}, **{_UNSPLIT: STRING})
     return F.from_csv(line, layout.simpleString(), options)
 
@@ -74,9 +76,10 @@ def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect) -> DataF
     `too_long` and `bad_value`.
     """
     line = F.col("line")
-    texts = [_field(place, dialect) for place in range(len(schema))]
-    values = [parse_value(text, field.dataType) for text, field in zip(texts, schema)]
-    unreadable = [text.isNotNull() & F.isnull(field.name) for text, field in zip(texts, schema)]
+    fields = {f"_text{place}": _field(place, dialect) for place in range(len(schema))}
+    texts = list(map(F.col, fields))
+    values = [parse_value(text, to.dataType).alias(to.name) for text, to in zip(texts, schema)]
+    unreadable = [text.isNotNull() & F.isnull(name) for text, name in zip(texts, schema.names)]
     fault = (
         F.when(F.trim(line) == "", "blank")
         .when(F.col("_fields")[_UNSPLIT].isNotNull(), "field_count")
@@ -84,8 +87,9 @@ def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect) -> DataF
         .when(reduce(or_, unreadable), "bad_value")
     )
     return (
-        lines.select("*", computed_once(_split(line, len(schema), dialect).alias("_fields")))
-        .select("*", computed_once(*map(Column.alias, values, schema.names)))
+        lines.withColumn("_fields", _split(line, len(schema), dialect))
+        .withColumns(fields)
+        .select("*", computed_once(*values))
         .select(*lines.columns, *schema.names, fault.alias("fault"))
     )
 

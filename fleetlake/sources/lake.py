@@ -36,6 +36,11 @@ def sql_string(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
+def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gives each partition a few well-sized files, and spreads a large one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 class Lake:
     """Names the zones' folders and keeps the catalog in step with them."""
 
@@ -68,24 +73,34 @@ class Lake:
         return self.spark.read.table(self.table_name(name))
 
     def write_table(
-        self, rows: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Save a curated Parquet table and return it as stored.
-
-        Rows are rebalanced on the partition columns, which gives each partition a few well-sized
-        files and spreads a large one over many tasks.
-        """
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.saveAsTable(
+        """Create or replace a curated Parquet table, and return it as stored."""
+        _arranged(rows, partition_by).write.saveAsTable(
             self.table_name(name),
             format="parquet",
-            mode=mode,
+            mode="overwrite",
             partitionBy=list(partition_by),
             path=self.table_path(name),
             partitionOverwriteMode="static",
         )
         return self.read_table(name).select(*rows.columns)
 
+    def open_table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """A curated Parquet table. If the catalog lacks it, it is declared over any stored files."""
+        if not self.spark.catalog.tableExists(self.table_name(name)):
+            self.ensure_table(name, schema, partition_by=partition_by)
+            if partition_by:
+                self.spark.catalog.recoverPartitions(self.table_name(name))
+        return self.read_table(name)
+
+    def append_table(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a curated Parquet table. Partitions without new rows are not touched."""
+        columns = self.open_table(name, rows.schema, partition_by).columns
+        _arranged(rows.select(*columns), partition_by).write.insertInto(self.table_name(name))
+
     def ensure_table(
         self,
         name: str,

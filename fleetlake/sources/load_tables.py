@@ -67,6 +67,13 @@ class SnapshotTable:
         self.loads.finish(load_id)
         self._show(load_id)
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish `rows` as the next in a series of numbered loads, and return them as stored."""
+        load_id = f"{int(max(self.loads.finished(), default=0)) + 1:08d}"
+        stored = self.stage(rows, load_id)
+        self.publish(load_id)
+        return stored
+
     def _show(self, load_id: str) -> None:
         table, location = self._lake.table_name(self._name), sql_string(self.loads.path(load_id))
         self._lake.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
