@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY, HOUR, MINUTE, local_hour, time_slot
 from fleetlake.functions.events import event_counts, event_date, sum_if, summed
+from fleetlake.functions.parsing import computed_once
 from fleetlake.operators.selection import distinct_with
 from fleetlake.plans.dashboards import FLEET_TIME_ZONE
 from fleetlake.plans.timesheets import weekly_totals
@@ -112,7 +113,8 @@ def score_days(days: DataFrame, threshold: float = 4.0) -> DataFrame:
         )
     )
     is_unusual = score >= threshold
-    return days.withColumn("excess", F.struct(*excesses)).select(
+    compared = days.withColumn("excess", F.struct(*excesses))
+    return compared.select(*days.columns, computed_once(excess)).select(
         *days.columns,
         score.alias("score"),
         is_unusual.alias("is_unusual"),

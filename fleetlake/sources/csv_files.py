@@ -16,8 +16,11 @@ from pyspark.sql.types import DataType, StructType
 from fleetlake.functions.parsing import computed_once, parse_value
 from fleetlake.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 
+# A Unicode noncharacter, for parser options that cannot be switched off and must match no text.
+_NEVER = chr(0xFDD0)
+
 # Null is written as nothing and empty text as "". Reading tells them apart only if its own word
-# for null is one that no text holds, here a run of Unicode noncharacters.
+# for null is one that no text holds.
 LOSSLESS_WRITE = {
     "escape": '"',
     "lineSep": "\n",
@@ -26,7 +29,15 @@ LOSSLESS_WRITE = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-LOSSLESS_READ = {**LOSSLESS_WRITE, "multiLine": "true", "nullValue": "\ufdd0\ufdd1\ufdd2\ufdd3"}
+LOSSLESS_READ = {
+    **LOSSLESS_WRITE,
+    "multiLine": "true",
+    "nullValue": _NEVER * 8,
+    "charToEscapeQuoteEscaping": _NEVER,
+}
+
+# The parser fails the whole job on a line with this many fields.
+_PARSER_FIELD_LIMIT = 20480
 
 _UNSPLIT = "_corrupt_record"
 _INFERRED_TYPES = (INT, BIGINT, DOUBLE)
@@ -50,10 +61,14 @@ class Dialect:
 
 
 def _split(line: Column, width: int, dialect: Dialect) -> Column:
-    options = {"escape": dialect.escape, "columnNameOfCorruptRecord": _UNSPLIT}
-    if dialect.escape != '"':
-        # Otherwise the parser reads a doubled escape character as a single one.
-        options["charToEscapeQuoteEscaping"] = "\uffff"
+    options = {
+        "escape": dialect.escape,
+        "charToEscapeQuoteEscaping": _NEVER,
+        "columnNameOfCorruptRecord": _UNSPLIT,
+    }
+    # One surplus field is enough to show that a line has too many.
+    needed = F.regexp_extract(line, rf'\A(?:(?:"[^"]*+"|[^,])*+,?){{{width + 1}}}', 0)
+    line = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, line).otherwise(needed)
     if dialect.trim:
         # The parser takes a quote as opening a field only if no padding stands before it.
         unpadded = F.regexp_replace(line, '(^|,) +"', '$1"')
@@ -124,17 +139,21 @@ def read_inferred_csv(
 
     Column names come from the header and types from the data. A column in `required` has the
     type given there, and a line with another kind of value in it is malformed; without that, one
-    damaged number would turn the whole column into text.
+    damaged number would turn the whole column into text. The header may spell such a column in
+    another case or without underscores.
     """
-    lines = _read_lines(spark, path)
     header = spark.read.csv(path, header=True, escape=dialect.escape).columns
     required = required or {}
-    schema = schema_of(**{name: required.get(name, STRING) for name in header})
-    parsed = parse_lines(
-        lines.where(F.translate("line", '"', "") != ",".join(header)), schema, dialect
-    )
-    rows = parsed.where(F.isnull("fault")).select(*header)
-    return _narrow(rows, [name for name in header if name not in required])
+    spellings = {_bare(name): name for name in required}
+    names = [spellings.get(_bare(name), name) for name in header]
+    schema = schema_of(**{name: required.get(name, STRING) for name in names})
+    lines = _read_lines(spark, path).where(F.translate("line", '"', "") != ",".join(header))
+    rows = parse_lines(lines, schema, dialect).where(F.isnull("fault")).select(*names)
+    return _narrow(rows, [name for name in names if name not in required])
+
+
+def _bare(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
 def _narrow(rows: DataFrame, columns: list[str]) -> DataFrame:
