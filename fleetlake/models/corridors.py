@@ -31,8 +31,8 @@ def learn_corridors(history: DataFrame, fewest_trucks: int = 5, share: float = 0
     """Each `route`'s usual path, as one row per map `cell`.
 
     It consists of the cells from which at least `share` of the route's trucks reported, and of the
-    cells around them. It takes at least two trucks, so none can vouch for itself. Routes are matched
-    without regard to case or padding, and one with fewer than `fewest_trucks` has no corridor yet.
+    cells next to them. It takes at least two trucks, so none can vouch for itself. Case and padding
+    of route names are ignored, and a route with fewer than `fewest_trucks` has no corridor yet.
     """
     # Sketches of trucks merge, so one pass gives the counts of both cells and routes.
     sketches = (

@@ -8,8 +8,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The solver sums a matrix of this many terms squared, so rarer words get no weight of their own.
-_VOCABULARY_SIZE = 500
+from fleetlake.sources.scratch import cached
+
+# A rarer word is noise and gets no weight of its own. That also bounds the solver's matrix.
+_VOCABULARY = {"minDF": 0.002, "vocabSize": 2000}
 
 
 def _words(column: str) -> str:
@@ -47,17 +49,12 @@ def fit_linear(
     encoder = Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {', '.join(filled)}, {words} FROM __THIS__"),
-            CountVectorizer(
-                inputCol="_words", outputCol="_terms", vocabSize=_VOCABULARY_SIZE, binary=True
-            ),
+            CountVectorizer(inputCol="_words", outputCol="_terms", binary=True, **_VOCABULARY),
             VectorAssembler(
                 inputCols=[*(f"_{name}" for name in numbers), "_terms"], outputCol="features"
             ),
         ]
     ).fit(examples)
-    encoded = encoder.transform(examples).select("features", label).persist()
-    try:
-        regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=penalty)
+    regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=penalty)
+    with cached(encoder.transform(examples).select("features", label)) as encoded:
         return PipelineModel([*encoder.stages, regression.fit(encoded)])
-    finally:
-        encoded.unpersist()

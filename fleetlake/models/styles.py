@@ -43,9 +43,8 @@ def cluster_drivers(tallies: DataFrame, clusters: int = 4, fewest: int = 10) ->
     if mixes.isEmpty():
         return mixes.select("driver_id", "violation_count", F.lit(0).alias("cluster"))
     points = mixes.withColumn("features", array_to_vector("mix"))
-    fits = (
-        KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points) for seed in range(_STARTS)
-    )
+    k_means = KMeans(k=clusters, predictionCol="cluster")
+    fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select("driver_id", "violation_count", "cluster")
 

@@ -124,6 +124,6 @@ def score_days(days: DataFrame, threshold: float = 4.0) -> DataFrame:
 
 
 def unusual_driver_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every driver's days scored against their norm, to surface fatigue, misuse or stolen logins."""
+    """Drivers' days scored against their own norm, to surface fatigue, misuse or stolen logins."""
     events, timesheet = load_tables(spark, data_dir, "truck_events", "timesheet")
     return score_days(materialize(driver_days(events, timesheet), "days"))

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetlake.operators.joins import lookup_join
+from fleetlake.settings import MIN_SLICE_ROWS
 from fleetlake.sources.scratch import materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.fleetlake.minSliceRows"
-
-_DEFAULT_MIN_SLICE_ROWS = 5000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
@@ -161,7 +159,7 @@ def _find_cuts(rows: DataFrame, ordering: _Ordering) -> list[Row]:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = _SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
-    least_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    least_rows = MIN_SLICE_ROWS.value(spark)
     total = rows.count()
     if total <= least_rows:
         return []

@@ -33,8 +33,8 @@ def heat_map(events: DataFrame, zoom_levels: Sequence[int] = (1, 8, 64)) -> Data
         raise ValueError(f"every zoom level must divide {finest}")
     offender = F.when(is_violation(), F.col("driver_id")).alias("offender")
     cells = events.where(has_valid_position()).distinct().groupBy(*grid_cell(finest), offender)
-    merged = finest / F.col("cells_per_degree")
-    coarse = (F.floor(F.col(axis) / merged).cast("int").alias(axis) for axis in ("cell_y", "cell_x"))
+    side = finest / F.col("cells_per_degree")
+    coarse = (F.floor(F.col(axis) / side).cast("int").alias(axis) for axis in ("cell_y", "cell_x"))
     return (
         cells.agg(*event_counts())
         .withColumn("cells_per_degree", F.explode(F.lit(list(zoom_levels))))

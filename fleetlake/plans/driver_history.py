@@ -68,7 +68,8 @@ def attribute_changes(records: DataFrame) -> DataFrame:
 def violations_as_of(events: DataFrame, records: DataFrame) -> DataFrame:
     """Each violation with the certification and wage plan that its driver had at that moment."""
     columns = ["driver_id", "truck_id", "event_type", "event_ts"]
-    violations = distinct_with(events.where(is_violation()).select(columns), "driver_id", "event_ts")
+    unsafe = events.where(is_violation()).select(columns)
+    violations = distinct_with(unsafe, "driver_id", "event_ts")
     states = driver_states(records).select(
         "driver_id", "certified", "wage_plan", F.col("updated_at").alias("profile_ts")
     )

@@ -52,7 +52,7 @@ def newest_events(events: DataFrame, count: int = 20) -> DataFrame:
 
 
 def reconcile(file_events: DataFrame, queue_events: DataFrame) -> DataFrame:
-    """Per UTC date, the events that reached both channels or only one. Times match to the second."""
+    """Per UTC date, the events that reached both channels or only one, matched to the second."""
 
     def sightings(events: DataFrame, in_file: bool) -> DataFrame:
         return complete(events, *EVENT_IDENTITY).withColumns(

@@ -29,9 +29,10 @@ def score_drivers(events: DataFrame) -> DataFrame:
         .agg(*event_counts(), driven_miles().alias("driven_miles"))
     )
     frequency = F.when(is_violation(), F.struct(-F.col("violation_count"), "event_type"))
+    rate = F.try_divide(1000 * F.sum("violation_count"), F.sum("driven_miles"))
     scores = per_type.groupBy("driver_id").agg(
         *summed("event_count", "violation_count", "driven_miles"),
-        F.try_divide(1000 * F.sum("violation_count"), F.sum("driven_miles")).alias("per_1000_miles"),
+        rate.alias("per_1000_miles"),
         F.min(frequency).event_type.alias("top_violation"),
     )
     return rank_descending(materialize(scores, "scores"), "per_1000_miles", "risk_rank")
@@ -45,7 +46,8 @@ def route_offenders(events: DataFrame, count: int = 3) -> DataFrame:
         .agg(F.count("*").alias("violation_count"))
     )
     totals = tallies.groupBy("route_name").agg(F.sum("violation_count").alias("route_total"))
-    leaders = first_per_key(tallies, ["route_name"], [F.desc("violation_count"), "driver_id"], count)
+    worst_first = [F.desc("violation_count"), "driver_id"]
+    leaders = first_per_key(tallies, ["route_name"], worst_first, count)
     share = F.col("violation_count") / F.col("route_total")
     return leaders.join(totals, "route_name").select(
         "route_name", "place", "driver_id", "violation_count", share.alias("route_share")
@@ -99,7 +101,8 @@ def type_transitions(events: DataFrame, gap: timedelta = 10 * MINUTE) -> DataFra
     leaving = F.sum("transition_count").over(Window.partitionBy("from_type"))
     return (
         steps.where(within("before.event_ts", "event_ts", gap))
-        .groupBy(F.col("before.event_type").alias("from_type"), F.col("event_type").alias("to_type"))
+        .withColumns({"from_type": F.col("before.event_type"), "to_type": F.col("event_type")})
+        .groupBy("from_type", "to_type")
         .agg(F.count("*").alias("transition_count"))
         .withColumn("probability", F.col("transition_count") / leaving)
     )

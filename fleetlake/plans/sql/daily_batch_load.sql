@@ -1,6 +1,7 @@
 WITH outputs (output_name) AS (
     VALUES ('raw_events'), ('raw_timesheet'), ('timesheet'), ('driver_scd1'),
-           ('driver_scd1_masked'), ('driver_scd2'), ('maintenance'), ('driver_risk'), ('speed_state')
+           ('driver_scd1_masked'), ('driver_scd2'), ('maintenance'), ('driver_risk'),
+           ('speed_state')
 ), stored (stored_in, id) AS (
     SELECT 'raw_events', driver_id FROM $archive_raw_events
     UNION ALL SELECT 'raw_timesheet', driver_id FROM timesheet

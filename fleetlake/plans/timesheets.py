@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from fleetlake.functions.clock import iso_week
 from fleetlake.functions.events import driven_miles, summed
@@ -22,6 +23,9 @@ TOTALS = schema_of(driver_id=BIGINT, total_hours=BIGINT, total_miles=BIGINT)
 
 _DRIVER_WEEK = ["driver_id", "week"]
 
+# Enough for any 64-bit total times a two-digit rate.
+_WHOLE_DIGITS = 21
+
 
 def lifetime_totals(curated: DataFrame) -> DataFrame:
     """Each driver's `total_hours` and `total_miles`, from a timesheet without repeated rows."""
@@ -48,7 +52,8 @@ def _is_certified() -> Column:
 def _earned(hours: Column, miles: Column, hourly: Decimal, per_mile: Decimal) -> Column:
     """Exact pay for hours and miles, with as many decimal places as the rates have."""
     places = max(1, -hourly.as_tuple().exponent, -per_mile.as_tuple().exponent)
-    return (hours * F.lit(hourly) + miles * F.lit(per_mile)).cast(f"decimal({21 + places},{places})")
+    amount = hours * F.lit(hourly) + miles * F.lit(per_mile)
+    return amount.cast(DecimalType(_WHOLE_DIGITS + places, places))
 
 
 def _pay(hours: Column, miles: Column, hourly: Decimal, per_mile: Decimal) -> Column:
@@ -85,7 +90,7 @@ def overpayments(
     hourly: Decimal = HOURLY_RATE,
     per_mile: Decimal = MILEAGE_RATE,
 ) -> DataFrame:
-    """The weeks in which `payroll` differs from the pay for distinct rows and the newest profile."""
+    """The weeks in which `payroll` differs from pay for distinct rows at the newest profile."""
     entries = timesheet.groupBy(*timesheet.columns).agg(F.count("*").alias("copies"))
     weeks = entries.groupBy(*_DRIVER_WEEK).agg(
         *summed("hours_logged", "miles_logged"),

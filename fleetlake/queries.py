@@ -5,6 +5,7 @@ from fleetlake.models.forecast import violation_rate_forecast
 from fleetlake.models.styles import driver_style_clusters
 from fleetlake.models.trucks import breakdown_risk_model, fuel_economy_model
 from fleetlake.models.unusual_days import unusual_driver_days
+from fleetlake.plans.assets import truck_clock_faults, truck_register_changes, truck_utilization
 from fleetlake.plans.curation import (
     archive_raw_events,
     curate_events,
@@ -181,7 +182,10 @@ __all__ = [
     "stream_violation_locations",
     "timesheet_telemetry_check",
     "top_offenders_per_route",
+    "truck_clock_faults",
+    "truck_register_changes",
     "truck_trips",
+    "truck_utilization",
     "unusual_driver_days",
     "violation_audit_sample",
     "violation_dashboard_totals",

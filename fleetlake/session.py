@@ -1,8 +1,10 @@
-"""Spark session set-up."""
+"""Set up a Spark session and run work in it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -11,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this encoding lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state grows with the fleet, so it is kept on disk and not on the heap.
@@ -41,3 +45,11 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *stages: Callable[[], None]) -> None:
+    """Run independent Spark actions at once. When all have ended, raise the first failure."""
+    with ThreadPoolExecutor(len(stages)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+    for run in runs:
+        run.result()

@@ -89,7 +89,7 @@ class Lake:
     def open_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """A curated Parquet table. If the catalog lacks it, it is declared over any stored files."""
+        """A curated Parquet table. If the catalog lacks it, it is declared over its files."""
         if not self.spark.catalog.tableExists(self.table_name(name)):
             self.ensure_table(name, schema, partition_by=partition_by)
             if partition_by:

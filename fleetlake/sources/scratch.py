@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,12 @@ def snapshot(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy survives the loss of any executor."""
     return snapshot(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors inside a `with` block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

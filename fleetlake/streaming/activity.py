@@ -13,7 +13,7 @@ from fleetlake.schemas import BIGINT, TIMESTAMP, schema_of
 from fleetlake.sources import folders
 from fleetlake.sources.lake import no_rows
 from fleetlake.sources.messages import decode_messages
-from fleetlake.streaming.job import StreamJob, timely_events
+from fleetlake.streaming.job import StreamJob, arrival_jitter, timely_events
 from fleetlake.streaming.replay import replay_messages
 from fleetlake.streaming.sinks import BatchLog
 
@@ -21,9 +21,6 @@ REST_BETWEEN_SHIFTS = 10 * HOUR
 SHIFT_LIMIT = 14 * HOUR
 SILENCE = 30 * MINUTE
 
-# How far the arrival times of a queue's partitions may run apart.
-ARRIVAL_JITTER = MINUTE
-
 
 class SessionJob(StreamJob):
     """A job on Spark's session windows.
@@ -102,7 +99,7 @@ class SilentTrucks(SessionJob):
         return (
             decode_messages(stream)
             .withColumn("truck_id", F.when(F.col("is_valid"), F.col("truck_id")))
-            .withWatermark("received_at", duration_text(ARRIVAL_JITTER))
+            .withWatermark("received_at", duration_text(arrival_jitter(self.spark)))
             .groupBy("truck_id", F.session_window("received_at", duration_text(SILENCE)))
             .agg(
                 F.min("received_at").alias("first_heard"),
@@ -115,10 +112,10 @@ class SilentTrucks(SessionJob):
         sessions = self.sessions()
         now = sessions.agg(F.max("last_heard")).scalar()
         # Sessions lie over half an hour apart, so a truck has fewer than 48 a day.
-        resumed_at = F.lead("first_heard").over(Window.partitionBy("truck_id").orderBy("last_heard"))
+        in_time = Window.partitionBy("truck_id").orderBy("last_heard")
         return (
             sessions.where(F.isnotnull("truck_id"))
-            .withColumn("resumed_at", resumed_at)
+            .withColumn("resumed_at", F.lead("first_heard").over(in_time))
             .where(F.col("last_moving") == F.col("last_heard"))
             .where(~within("last_heard", now, SILENCE))
             .select("truck_id", "last_heard", "resumed_at")

@@ -1,4 +1,8 @@
-"""Alerts on violations that follow each other closely. They are raised in the batch that shows them."""
+"""Alerts on violations that follow each other closely, raised in the batch that shows them.
+
+Alerts are only ever appended, so a batch costs the same however long the job has run. A further
+violation nearby appends an alert again, and reading merges these.
+"""
 
 from collections.abc import Sequence
 
@@ -11,7 +15,7 @@ from fleetlake.functions.events import is_violation
 from fleetlake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from fleetlake.streaming.job import StreamJob, timely_events
 from fleetlake.streaming.replay import replay_messages
-from fleetlake.streaming.sinks import UpsertTable
+from fleetlake.streaming.sinks import BatchLog
 
 ALERT_SPAN = 10 * MINUTE
 BURST_SIZE = 3
@@ -35,7 +39,7 @@ def _recent_violations(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class ViolationBursts(StreamJob):
-    """Raises an alert at each violation that is at least a driver's third in a truck in ten minutes."""
+    """Alerts on each violation that is at least a driver's third in one truck in ten minutes."""
 
     SCHEMA = schema_of(
         driver_id=BIGINT, truck_id=BIGINT, alert_ts=TIMESTAMP, violation_count=BIGINT
@@ -43,7 +47,7 @@ class ViolationBursts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._alerts = UpsertTable(spark, self.output, self.SCHEMA, self.SCHEMA.names[:3])
+        self._alerts = BatchLog(spark, self.output, self.SCHEMA)
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
         spans = _recent_violations(stream, ["driver_id", "truck_id"])
@@ -51,7 +55,8 @@ class ViolationBursts(StreamJob):
         return busy.writeStream.outputMode("update").foreachBatch(self._raise_alerts)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        alerts = self._alerts.read().groupBy("driver_id", "truck_id", "alert_ts")
+        return alerts.agg(F.max("violation_count").alias("violation_count"))
 
     def _raise_alerts(self, spans: DataFrame, batch_id: int) -> None:
         span = ["driver_id", "truck_id", "span_start"]
@@ -63,7 +68,7 @@ class ViolationBursts(StreamJob):
             .where(F.col("violation_count") >= BURST_SIZE)
             .where(F.col("alert_ts") >= F.col("span_start"))
         )
-        self._alerts.upsert(alerts, batch_id)
+        self._alerts.append(alerts, batch_id)
 
 
 class OverspeedFollowUps(StreamJob):
@@ -75,7 +80,7 @@ class OverspeedFollowUps(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._links = UpsertTable(spark, self.output, self.SCHEMA, self.SCHEMA.names)
+        self._links = BatchLog(spark, self.output, self.SCHEMA)
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
         def may_follow(violation: Column) -> Column:
@@ -98,11 +103,11 @@ class OverspeedFollowUps(StreamJob):
                 F.col("follow_up.event_ts").alias("follow_up_ts"),
             )
             .writeStream.outputMode("update")
-            .foreachBatch(self._links.upsert)
+            .foreachBatch(self._links.append)
         )
 
     def result(self) -> DataFrame:
-        return self._links.read()
+        return self._links.read().distinct()
 
 
 def stream_violation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

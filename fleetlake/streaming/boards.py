@@ -9,6 +9,7 @@ from fleetlake.functions.geo import has_valid_position
 from fleetlake.operators.joins import lookup_join
 from fleetlake.schemas import BIGINT, DOUBLE, EVENTS, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.messages import parse_messages
+from fleetlake.sources.scratch import cached
 from fleetlake.streaming.job import StreamJob, timely_events
 from fleetlake.streaming.replay import replay_messages
 from fleetlake.streaming.sinks import UpsertTable
@@ -48,8 +49,7 @@ class DriverScoreboard(StreamJob):
         return self._board.read()
 
     def _update(self, changes: DataFrame, batch_id: int) -> None:
-        changes.persist()
-        try:
+        with cached(changes):
             self._per_truck.upsert(changes, batch_id)
             changed = changes.select("driver_id").distinct()
             records = lookup_join(self._per_truck.read(), changed, ["driver_id"], "left_semi")
@@ -59,8 +59,6 @@ class DriverScoreboard(StreamJob):
                 F.max("last_violation_ts").alias("last_violation_ts"),
             )
             self._board.upsert(scores, batch_id)
-        finally:
-            changes.unpersist()
 
 
 class TruckPositions(StreamJob):

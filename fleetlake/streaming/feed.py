@@ -9,6 +9,7 @@ from fleetlake.functions.events import is_violation, summed
 from fleetlake.schemas import BIGINT, EVENTS, MESSAGES, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.lake import read_files
 from fleetlake.sources.messages import decode_messages, parse_messages
+from fleetlake.sources.scratch import cached
 from fleetlake.streaming.job import StreamJob
 from fleetlake.streaming.replay import replay_messages
 from fleetlake.streaming.sinks import BatchLog
@@ -92,12 +93,9 @@ class FeedHealth(StreamJob):
         return self._counts.read().groupBy("hour_start").agg(*summed(*self.COUNTS))
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self._counts.append(hourly_health(batch), batch_id)
             self.quarantine.append(batch.where(~F.col("is_valid")), batch_id)
-        finally:
-            batch.unpersist()
 
 
 def stream_parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:

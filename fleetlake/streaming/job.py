@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlake.functions.clock import HOUR, MICROSECOND, SECOND, duration_text, elapsed
 from fleetlake.session import using_settings
+from fleetlake.settings import ARRIVAL_JITTER_SECONDS
 from fleetlake.sources.messages import parse_messages
 
 BATCH_INTERVAL = 10 * SECOND
@@ -42,7 +43,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found so far. Any session can ask, while the job runs or afterwards."""
 
-    def start(self, stream: DataFrame, interval: timedelta | None = BATCH_INTERVAL) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, interval: timedelta | None = BATCH_INTERVAL
+    ) -> StreamingQuery:
         """Run a batch every `interval`, or with None work off what is there and stop."""
         trigger = (
             {"availableNow": True}
@@ -54,6 +57,11 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=self.checkpoint)
 
 
+def arrival_jitter(spark: SparkSession) -> timedelta:
+    """How much earlier than the newest message seen a later batch's messages may have arrived."""
+    return max(ARRIVAL_JITTER_SECONDS.value(spark), 1) * SECOND
+
+
 def timely_events(messages: DataFrame) -> DataFrame:
     """The events whose time is within the clock tolerance of their arrival, with a watermark.
 
@@ -61,8 +69,9 @@ def timely_events(messages: DataFrame) -> DataFrame:
     behind it. A watermark of two tolerances therefore bounds state without dropping any of them.
     """
     delay = elapsed("event_ts", "received_at")
+    patience = 2 * CLOCK_TOLERANCE + arrival_jitter(messages.sparkSession)
     return (
         parse_messages(messages)
         .where(F.abs(delay) <= CLOCK_TOLERANCE // MICROSECOND)
-        .withWatermark("event_ts", duration_text(2 * CLOCK_TOLERANCE + SECOND))
+        .withWatermark("event_ts", duration_text(patience))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,11 @@ from fleetlake.plans.nightly import totals_table
 from fleetlake.plans.timesheets import lifetime_totals
 from fleetlake.plans.violations import LIFETIME, PATTERN, PROFILE
 from fleetlake.schemas import BIGINT, EVENTS
+from fleetlake.session import side_by_side
 from fleetlake.sources.documents import Indexes, JsonIndexes, document_id
 from fleetlake.sources.lake import Lake, no_rows
 from fleetlake.sources.messages import parse_messages
-from fleetlake.sources.scratch import materialize, scratch_folder
+from fleetlake.sources.scratch import cached, materialize, scratch_folder
 from fleetlake.sources.tables import load_tables
 from fleetlake.streaming.job import StreamJob
 from fleetlake.streaming.replay import Replay
@@ -141,20 +142,23 @@ class LiveViolations(StreamJob):
         return reduce(DataFrame.unionByName, summaries)
 
     def _documents(self, index: ViolationIndex, batch: DataFrame, batch_id: int) -> DataFrame:
-        marked = index.build(batch, self.lookups).withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
-        # Miles tell two reports of one instant apart, but no document shows them.
-        return marked.withColumn("doc_id", document_id(["batch_id", *index.keys])).drop("miles")
+        return (
+            index.build(batch, self.lookups)
+            .withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
+            .withColumn("doc_id", document_id(["batch_id", *index.keys]))
+            # Miles tell two reports of one instant apart, but no document shows them.
+            .drop("miles")
+        )
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        def write(index: ViolationIndex) -> None:
+            documents = self._documents(index, batch, batch_id)
+            self.target.publish(documents, index.name, f"batch-{batch_id:012d}")
+
+        with cached(batch):
             # Counting also tells the planner the batch's true size, which decides each join.
             if batch.count():
-                for index in self.indexes:
-                    documents = self._documents(index, batch, batch_id)
-                    self.target.publish(documents, index.name, f"batch-{batch_id:012d}")
-        finally:
-            batch.unpersist()
+                side_by_side(self.spark, *(partial(write, index) for index in self.indexes))
 
 
 def _replayed(spark: SparkSession, data_dir: str, *indexes: ViolationIndex) -> LiveViolations:

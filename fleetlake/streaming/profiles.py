@@ -18,7 +18,7 @@ from fleetlake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.lake import Lake, no_rows
 from fleetlake.sources.load_tables import SnapshotTable
 from fleetlake.sources.messages import parse_messages
-from fleetlake.sources.scratch import scratch_folder
+from fleetlake.sources.scratch import cached, scratch_folder
 from fleetlake.sources.tables import load_table, load_tables
 from fleetlake.streaming.job import StreamJob
 from fleetlake.streaming.replay import Replay
@@ -66,16 +66,13 @@ class ProfiledViolations(StreamJob):
         return violations.join(profiles, "driver_id", "left")
 
     def _enrich(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             parts = [
                 self._with_profiles(batch.where(F.col("day").isin(days)), load_id)
                 for load_id, days in self._days_by_load(batch).items()
             ]
             if parts:
                 self._log.append(reduce(DataFrame.unionByName, parts), batch_id)
-        finally:
-            batch.unpersist()
 
 
 class MaskedDrivers(StreamJob):

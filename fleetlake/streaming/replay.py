@@ -10,18 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.session import using_settings
+from fleetlake.settings import REPLAY_BATCHES
 from fleetlake.sources import folders
 from fleetlake.sources.scratch import scratch_folder
 from fleetlake.sources.tables import load_table
 from fleetlake.streaming.job import StreamJob
 
-BATCHES_SETTING = "spark.fleetlake.replayBatches"
-
-_FEWEST_BATCHES = 3
 _ROWS_PER_CORE = 5_000_000
 _QUANTILES = 1200
 
 
+def _replay_settings(spark: SparkSession) -> dict[str, str]:
+    partitions = "spark.sql.shuffle.partitions"
+    return {
+        # The next delivery follows at once, so a batch just to move the watermark would be wasted.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # State partitions are never merged, so unless their number is chosen it follows the cores.
+        partitions: spark.conf.get(partitions, str(spark.sparkContext.defaultParallelism)),
+    }
+
+
 class Replay:
     """Recorded rows, cut into deliveries that reach a watched folder one at a time.
 
@@ -49,8 +57,8 @@ class Replay:
         spark = rows.sparkSession
         shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
         total, quantiles = rows.agg(F.count("*"), F.percentile_approx(clock, shares)).first()
-        fewest = int(spark.conf.get(BATCHES_SETTING, str(_FEWEST_BATCHES)))
-        batches = max(fewest, total // (_ROWS_PER_CORE * spark.sparkContext.defaultParallelism))
+        batch_rows = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        batches = max(REPLAY_BATCHES.value(spark), total // batch_rows)
         places = {n * _QUANTILES // batches for n in range(1, batches)} if quantiles else ()
         return cls(rows, clock, sorted({quantiles[place] for place in places}))
 
@@ -63,8 +71,7 @@ class Replay:
     @contextmanager
     def running(self, job: StreamJob) -> Iterator[StreamingQuery]:
         """Keep a job running on this feed for the length of a `with` block."""
-        # The next delivery follows at once, so a batch just to move the watermark is wasted.
-        with using_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        with using_settings(self._spark, _replay_settings(self._spark)):
             query = job.start(self.stream, interval=timedelta(0))
         try:
             yield query

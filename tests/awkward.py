@@ -18,7 +18,8 @@ NAN = float("nan")
 HUGE_ID = 2**63 - 1
 DRIVER_IDS = [1] * 7 + [2, 3, 4, 5, 6, 7, 10, 15, 0, -5, 2**40, HUGE_ID, None]
 TRUCK_IDS = [3] * 7 + [1, 2, 4, 5, 6, 8, 10, 20, 0, -5, 2**40, HUGE_ID, None]
-TYPES = ["Perfect Driving"] * 4 + ["Overspeed"] * 3 + ["Lane drift", "perfect driving", "", "Ü", None]
+TYPES = ["Perfect Driving"] * 4 + ["Overspeed"] * 3
+TYPES += ["Lane drift", "perfect driving", "", "Ü", None]
 ROUTES = ["A to B"] * 4 + ["a to b ", "Ærø", "C, detour", "", "x" * 101, None]
 MILES = [0] * 8 + [1, 2, 3, -1, 255, 2**31 - 1, -(2**31), None]
 TEXTS = ["Aa", "BB", " Aa\t", "", " ", 'a,"b"', "c\\o\n2\r\n3\r", "\\N", "é🚚", "～", "null", None]
@@ -46,7 +47,8 @@ def _events(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(110):
         driver, truck, place = rng.choice(DRIVER_IDS), rng.choice(TRUCK_IDS), rng.choice(PLACES)
-        clock, parked = rng.choice(STARTS) + rng.randrange(4) * timedelta(hours=5), rng.random() < 0.4
+        clock = rng.choice(STARTS) + rng.randrange(4) * timedelta(hours=5)
+        parked = rng.random() < 0.4
         for _ in range(rng.randrange(1, 14)):
             clock += rng.choice(STEPS)
             place = place if rng.random() < 0.6 else rng.choice(PLACES)
@@ -79,13 +81,14 @@ def _texts(values: tuple) -> list[str]:
 
 
 def _event_lines(rng: random.Random, events: list[tuple]) -> list[tuple]:
-    lines = ["", "   ", "\t", "gateway restarted", ",,,,,,,", ",".join(TABLES["truck_events"].names)]
+    header = ",".join(TABLES["truck_events"].names)
+    lines = ["", "   ", "\t", "gateway restarted", ",,,,,,,", header]
     for event in events[:300] + events[:40]:
         fields = _texts(event)
         if time := event[6]:
             local = (time - timedelta(hours=6)).isoformat(timespec="milliseconds")[:23]
-            forms = [f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%Y-%m-%dT%H:%M:%S}.250Z", f"{local}-06:00"]
-            fields[6] = rng.choice(forms)
+            in_utc = [f"{time:%Y-%m-%d %H:%M:%S}", f"{time:%Y-%m-%dT%H:%M:%S}.250Z"]
+            fields[6] = rng.choice([*in_utc, f"{local}-06:00"])
         route = fields[5]
         fields[5] = rng.choice([route, f'"{route}"', f'" {route} "', '"a--b"', "na", "🚚" * 100])
         padded = [f" {field} " if rng.random() < 0.1 else field for field in _damaged(rng, fields)]
@@ -101,8 +104,8 @@ def _messages(rng: random.Random, events: list[tuple]) -> list[tuple]:
         clock += timedelta(seconds=rng.choice([0, 0, 60, 60, 120, 300, 1800]))
         if number % 150 == 149:
             clock += timedelta(hours=10)
-        delay = timedelta(seconds=rng.choice([0] * 9 + [600, 601, 3600, -3600, 3601, -3601, 200_000]))
-        time = clock - delay
+        delay = rng.choice([0] * 9 + [600, 601, 3600, -3600, 3601, -3601, 200_000])
+        time = clock - timedelta(seconds=delay)
         event = rng.choice(events)
         if number % 10 == 0 and event[6]:
             time = event[6]
@@ -116,7 +119,7 @@ def _messages(rng: random.Random, events: list[tuple]) -> list[tuple]:
 
 
 def _driver(rng: random.Random, clock: datetime) -> tuple:
-    age = timedelta(seconds=rng.choice([0, -3600.5, 3600, 86400, 86400, 86400.000001, 10**6, 10**7]))
+    age = rng.choice([0, -3600.5, 3600, 86400, 86400, 86400.000001, 10**6, 10**7])
     return (
         rng.choice(DRIVER_IDS[:-5] + [HUGE_ID, 30, 31, 32, None]),
         rng.choice(TEXTS[:3] * 3 + TEXTS),
@@ -124,7 +127,7 @@ def _driver(rng: random.Random, clock: datetime) -> tuple:
         rng.choice(TEXTS),
         rng.choice(["Y", "Y", "N", "y", "", None]),
         rng.choice(["hours", "miles", None]),
-        None if rng.random() < 0.08 else clock - age,
+        None if rng.random() < 0.08 else clock - timedelta(seconds=age),
     )
 
 
@@ -150,9 +153,11 @@ def _trucks(rng: random.Random) -> list[tuple]:
 
 
 def _truck_lines(rng: random.Random, trucks: list[tuple]) -> list[tuple]:
-    lines = ["", "1,2", "1,2,3,4,5,6,7", "9,+2,Diesel,4,m,6", "9, 2,Diesel,4,m,6", '9,2,"a""b",4,m,6']
-    lines += ["9,2147483648,Diesel,4,m,6", "9,2.0,Diesel,4,m,6", "9,2,na,4, m ,6"]
-    lines += [",".join(f'"{text}"' if "," in text else text for text in _texts(row)) for row in trucks]
+    lines = ["", "1,2", "1,2,3,4,5,6,7", "9,+2,Diesel,4,m,6", "9, 2,Diesel,4,m,6"]
+    lines += ['9,2,"a""b",4,m,6', "9,2147483648,Diesel,4,m,6", "9,2.0,Diesel,4,m,6"]
+    lines += ["9,2,na,4, m ,6"]
+    for row in trucks:
+        lines.append(",".join(f'"{text}"' if "," in text else text for text in _texts(row)))
     rng.shuffle(lines)
     header = ",".join(TABLES["trucks"].names)
     files = [(f"depot{part}.csv", line) for part in (0, 1) for line in [header, *lines[part::2]]]
@@ -167,6 +172,7 @@ def awkward_fleet(seed: int) -> dict[str, list[tuple]]:
     updates = [(*row, night) for night in nights for row in _drivers(rng, night, 9)]
     # A night whose only row is too old, so that its delta is empty.
     updates.append((2, "Aa", 1, "", "Y", "hours", STARTS[2], date(2024, 3, 25)))
+    contact_ids = [*range(28, 60), 1, None]
     emails = ["a@b.example", " A@B.example ", "a@b@c.d@e.f", "a@.x", "a@depot", "none", "é🚚@x\n.y"]
     phones = ["(100) 200-3456", "100.200.3456", "0100 200 3457", "12", "１２３", "call 🚚🚚🚚 me", ""]
     hours = [(10, 5000), (50, 5001), (60, 2001), (61, 0), (-20, -7), (0, 0), (2**31 - 1, 2**31 - 1)]
@@ -177,7 +183,7 @@ def awkward_fleet(seed: int) -> dict[str, list[tuple]]:
         "drivers": _drivers(rng, date(2024, 3, 10), 25),
         "driver_updates": updates,
         "driver_contacts": [
-            (rng.choice([*range(28, 60), 1, None]), *rng.choice([(email, None), (None, phone)]), age)
+            (rng.choice(contact_ids), *rng.choice([(email, None), (None, phone)]), age)
             for email, phone, age in zip(emails * 3, phones * 3, [42, -1, 0, None, 124] * 5)
         ],
         "timesheet": [

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from fleetlake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from fleetlake.session import build_session
+from fleetlake.settings import MIN_SLICE_ROWS
 from fleetlake.sources.lake import Lake
 from tests.awkward import awkward_fleet, write_tables
 
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
-            MIN_SLICE_ROWS_SETTING: "12",
+            MIN_SLICE_ROWS.key: "12",
         },
     )
     session.sparkContext.setLogLevel("OFF")

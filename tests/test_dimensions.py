@@ -64,7 +64,8 @@ def test_a_failed_write_leaves_the_earlier_dimension(lake, loads):
 def test_only_the_latest_change_can_be_kept(spark):
     stored = frame(spark, DRIVERS, [driver(1)])
     changes = frame(spark, DRIVERS, [driver(1, name="newest", updated_at=at(5)), driver(1)])
-    assert bag(merge_current(stored, changes, ["driver_id"], ["updated_at"]), "name") == {"newest": 1}
+    merged = merge_current(stored, changes, ["driver_id"], latest_by=["updated_at"])
+    assert bag(merged, "name") == {"newest": 1}
 
 
 @pytest.mark.parametrize(

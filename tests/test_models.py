@@ -77,6 +77,12 @@ def test_held_out_mpg_is_not_learned_from(spark):
     assert bag(predicted) == Counter([(1, 20, False, 20.0), (5, 90, True, 20.0)])
 
 
+def test_mpg_is_learned_without_any_common_word_or_known_year(spark):
+    register = [(n, 1000 * n, f"fuel{n}", 40 - n // 50, f"model{n}", None) for n in range(1000)]
+    predicted = trucks.predict_mpg(frame(spark, TRUCKS, register))
+    assert bag(predicted.selectExpr("abs(predicted_mpg - mpg) < 1")) == {True: 1000}
+
+
 @pytest.mark.parametrize("fleet", ["fleet_dir", "large_fleet_dir"])
 def test_styles_are_tight_and_their_mean_mixes_stored(spark, lake, request, fleet):
     data_dir = request.getfixturevalue(fleet)

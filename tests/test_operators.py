@@ -19,6 +19,7 @@ from fleetlake.operators.proximity import nearby_pairs
 from fleetlake.operators.selection import first_per_key
 from fleetlake.operators.sessions import with_session_start
 from fleetlake.session import using_settings
+from fleetlake.settings import MIN_SLICE_ROWS
 from tests.rows import at, bag, frame
 
 
@@ -34,7 +35,7 @@ def test_scans_equal_plain_windows_however_keys_are_cut(spark, least_rows):
     places = [None, *range(599)]
     data = [(rng.choice(["a", "a", "b", None, f"k{n}"]), n, rng.choice(values)) for n in places]
     rows, value = frame(spark, "key string, place int, value int", data), F.col("value")
-    with using_settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: str(least_rows)}):
+    with using_settings(spark, {MIN_SLICE_ROWS.key: str(least_rows)}):
         groups = OrderedGroups(rows, ["key"], ["place"])
     scanned = groups.scan(
         rows,
