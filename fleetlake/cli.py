@@ -20,6 +20,7 @@ from fleetlake.sources.documents import ElasticsearchIndexes
 from fleetlake.sources.jdbc import Database
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.messages import read_message_folder, read_payload_folder, read_topics
+from fleetlake.sources.scratch import discard_scratch
 from fleetlake.streaming.activity import DriverShifts, SilentTrucks
 from fleetlake.streaming.alerts import OverspeedFollowUps, ViolationBursts
 from fleetlake.streaming.boards import DriverScoreboard, RouteWindows, TruckPositions
@@ -68,7 +69,12 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
         drivers=SourceTable(extract(args.driver_table, DRIVERS)),
     )
     lake = Lake(spark, args.lake, args.database)
-    measure_outputs(run_nightly(sources, lake, args.run_date, mask_ssn=not args.clear_ssn)).show()
+    try:
+        outputs = run_nightly(sources, lake, args.run_date, mask_ssn=not args.clear_ssn)
+    finally:
+        # Intermediate copies of driver rows are not masked, so they must not outlive the run.
+        discard_scratch(spark)
+    measure_outputs(outputs).show()
 
 
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:

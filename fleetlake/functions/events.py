@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import utc_date
+from fleetlake.functions.columns import sum_if
 
 # The one event type that is not a violation.
 SAFE_TYPE = "Perfect Driving"
@@ -24,12 +25,6 @@ def event_date() -> Column:
     return utc_date("event_ts").alias("event_date")
 
 
-def sum_if(condition: Column, value: Column | str) -> Column:
-    """Aggregate: the sum of `value` over the rows that meet `condition`, or 0."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
-
-
 def driven_miles() -> Column:
     """Aggregate: the sum of positive miles, or 0. Units report a fault as negative miles."""
     return sum_if(F.col("miles") > 0, "miles")
@@ -40,11 +35,6 @@ def event_counts() -> tuple[Column, Column]:
     return F.count("*").alias("event_count"), F.count_if(is_violation()).alias("violation_count")
 
 
-def summed(*names: str) -> list[Column]:
-    """Aggregates that add up partial results and keep their names."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def violation_rate() -> Column:
     """`violation_count` over `event_count`, null without events."""
     return F.try_divide("violation_count", "event_count")

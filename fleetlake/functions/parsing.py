@@ -49,12 +49,3 @@ def parse_value(text: Column, kind: DataType, zoned_times: bool = True) -> Colum
         case _:
             accepted = text
     return accepted.try_cast(kind)
-
-
-def computed_once(*columns: Column) -> Column:
-    """Select `columns` such that later filters use their values.
-
-    Catalyst moves a filter below a projection by copying the projected expressions into it, which
-    would parse a line again for every field tested. It does not move one below a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))

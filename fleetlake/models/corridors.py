@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import time_slot
-from fleetlake.functions.events import summed
+from fleetlake.functions.columns import summed
 from fleetlake.functions.geo import cell_id, grid_cell, has_valid_position, surrounding_cells
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.selection import complete

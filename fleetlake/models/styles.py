@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.events import is_violation, sum_if
+from fleetlake.functions.columns import sum_if
+from fleetlake.functions.events import is_violation
 from fleetlake.operators.selection import distinct_with
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.scratch import materialize

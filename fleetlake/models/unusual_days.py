@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY, HOUR, MINUTE, local_hour, time_slot
-from fleetlake.functions.events import event_counts, event_date, sum_if, summed
-from fleetlake.functions.parsing import computed_once
+from fleetlake.functions.columns import computed_once, sum_if, summed
+from fleetlake.functions.events import event_counts, event_date
 from fleetlake.operators.selection import distinct_with
 from fleetlake.plans.dashboards import FLEET_TIME_ZONE
 from fleetlake.plans.timesheets import weekly_totals

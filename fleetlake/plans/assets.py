@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY, SECOND, elapsed, utc_date, within
-from fleetlake.functions.events import summed
+from fleetlake.functions.columns import summed
 from fleetlake.plans.curation import cleanse_trucks, stored_truck_files
 from fleetlake.plans.movement import find_trips
 from fleetlake.plans.vehicles import truck_records

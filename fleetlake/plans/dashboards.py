@@ -7,13 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MINUTE, local_hour, local_weekday
-from fleetlake.functions.events import (
-    event_counts,
-    event_date,
-    is_violation,
-    summed,
-    violation_rate,
-)
+from fleetlake.functions.columns import summed
+from fleetlake.functions.events import event_counts, event_date, is_violation, violation_rate
 from fleetlake.functions.geo import grid_cell, has_valid_position
 from fleetlake.operators.proximity import nearby_pairs
 from fleetlake.operators.selection import complete, distinct_with

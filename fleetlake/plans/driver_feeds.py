@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetlake.functions.clock import DAY, SECOND, start_of_day
 from fleetlake.operators.scd import changed_since
 from fleetlake.schemas import DRIVERS
-from fleetlake.sources.lake import Lake, read_files
+from fleetlake.sources.files import read_files
+from fleetlake.sources.lake import Lake
 from fleetlake.sources.load_tables import LoadFolders
 from fleetlake.sources.tables import load_table, load_tables
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MILLISECOND, elapsed, utc_date
-from fleetlake.functions.events import event_date, is_violation, summed
+from fleetlake.functions.columns import summed
+from fleetlake.functions.events import event_date, is_violation
 from fleetlake.operators.selection import complete, first_per_key
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.messages import parse_messages

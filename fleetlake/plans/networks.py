@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MINUTE, SECOND, elapsed, within
-from fleetlake.functions.events import is_idle, summed
+from fleetlake.functions.columns import summed
+from fleetlake.functions.events import is_idle
 from fleetlake.functions.geo import (
     cell_coordinates,
     cell_id,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MINUTE, SECOND, time_slot, truncate
-from fleetlake.functions.events import event_date, sum_if, summed
+from fleetlake.functions.columns import sum_if, summed
+from fleetlake.functions.events import event_date
 from fleetlake.functions.geo import has_valid_position
 from fleetlake.operators.selection import complete
 from fleetlake.plans.curation import EVENT_DIALECT, cleanse_events, stored_event_files

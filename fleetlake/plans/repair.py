@@ -35,8 +35,11 @@ def backfill_events(lake: Lake, messages: DataFrame) -> DataFrame:
     offered = materialize(latest.select(*EVENTS.names, event_date()), "offered")
     dates = [row.event_date for row in offered.select("event_date").distinct().collect()]
     store = lake.open_table(EVENT_STORE, offered.schema, ["event_date"])
-    known = store.where(F.col("event_date").isin(dates)).select(*EVENT_IDENTITY).distinct()
-    missing = materialize(offered.join(known, list(EVENT_IDENTITY), "left_anti"), "missing")
+    key = list(EVENT_IDENTITY)
+    stored = store.where(F.col("event_date").isin(dates)).select(key)
+    # In this order, a small backfill is broadcast and the store is never shuffled.
+    known = stored.join(offered, key, "left_semi")
+    missing = materialize(offered.join(known.distinct(), key, "left_anti"), "missing")
     lake.append_table(missing, EVENT_STORE, ["event_date"])
     return missing
 

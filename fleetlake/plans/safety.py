@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MINUTE, iso_week, within
+from fleetlake.functions.columns import summed
 from fleetlake.functions.events import (
     driven_miles,
     event_counts,
     event_date,
     is_violation,
-    summed,
     violation_rate,
 )
 from fleetlake.operators.ordered import OrderedGroups, Previous, rank_descending

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from fleetlake.functions.clock import iso_week
-from fleetlake.functions.events import driven_miles, summed
+from fleetlake.functions.columns import summed
+from fleetlake.functions.events import driven_miles
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.selection import distinct_with
 from fleetlake.schemas import BIGINT, schema_of

@@ -8,6 +8,7 @@ from fleetlake.functions.geo import geo_point
 from fleetlake.operators.joins import lookup_join
 from fleetlake.plans.timesheets import lifetime_totals
 from fleetlake.schemas import EVENTS
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import load_tables
 
 PATTERN = ("driver_id", "truck_id", "event_type")
@@ -32,9 +33,9 @@ def average_driven() -> Column:
 
 
 def violation_counts(violations: DataFrame, totals: DataFrame) -> DataFrame:
-    """Violations per driver, truck and type, for the drivers who have lifetime totals."""
+    """Violations per driver, truck and type, for the drivers in a stored table of totals."""
     counts = violations.groupBy(*PATTERN).agg(F.count("*").alias("event_count"))
-    return lookup_join(counts, totals, ["driver_id"]).select(*PATTERN, *LIFETIME, "event_count")
+    return counts.join(totals, "driver_id").select(*PATTERN, *LIFETIME, "event_count")
 
 
 def violation_details(violations: DataFrame, totals: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -67,24 +68,20 @@ def violation_details(violations: DataFrame, totals: DataFrame, drivers: DataFra
 def violation_locations(violations: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each distinct violation of a known driver, shaped for a map, once per name of the driver."""
     names = offenders_in(drivers, violations).select("driver_id", "name").distinct()
-    return (
-        violations.select(*EVENTS.names)
-        .distinct()
-        .join(names, "driver_id")
-        .select(
-            *PATTERN,
-            "longitude",
-            "latitude",
-            geo_point().alias("geo_point"),
-            F.col("name").alias("driver_name"),
-            "route_name",
-            "event_ts",
-            "miles",
-        )
+    return lookup_join(violations.select(*EVENTS.names).distinct(), names, ["driver_id"]).select(
+        *PATTERN,
+        "longitude",
+        "latitude",
+        geo_point().alias("geo_point"),
+        F.col("name").alias("driver_name"),
+        "route_name",
+        "event_ts",
+        "miles",
     )
 
 
 def stored_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which drivers commit which violations in which truck, over all distinct stored events."""
     events, timesheet = load_tables(spark, data_dir, "truck_events", "timesheet")
-    return violation_counts(unsafe_events(events).distinct(), lifetime_totals(timesheet.distinct()))
+    totals = materialize(lifetime_totals(timesheet.distinct()), "totals")
+    return violation_counts(unsafe_events(events).distinct(), totals)

@@ -4,7 +4,7 @@ Incoming files are scanned line by line and split by Spark's CSV parser. A stray
 spoils only its own line, large files stay splittable, and a rejected line can be kept as it came.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from fleetlake.functions.parsing import computed_once, parse_value
+from fleetlake.functions.columns import computed_once
+from fleetlake.functions.parsing import parse_value
 from fleetlake.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 
 # A Unicode noncharacter, for parser options that cannot be switched off and must match no text.
@@ -21,7 +22,7 @@ _NEVER = chr(0xFDD0)
 
 # Null is written as nothing and empty text as "". Reading tells them apart only if its own word
 # for null is one that no text holds.
-LOSSLESS_WRITE = {
+_LOSSLESS_WRITE = {
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -30,12 +31,15 @@ LOSSLESS_WRITE = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 LOSSLESS_READ = {
-    **LOSSLESS_WRITE,
+    **_LOSSLESS_WRITE,
     "multiLine": "true",
     "nullValue": _NEVER * 8,
     "charToEscapeQuoteEscaping": _NEVER,
 }
 
+# A CSV file with quoted line breaks, like a gzip file, is read by one task, so it is kept short.
+_ROWS_PER_FILE = 2_000_000
+
 # The parser fails the whole job on a line with this many fields.
 _PARSER_FIELD_LIMIT = 20480
 
@@ -174,3 +178,11 @@ def _narrow(rows: DataFrame, columns: list[str]) -> DataFrame:
             if True in verdict
         }
     )
+
+
+def write_delimited(
+    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write CSV files whose values `LOSSLESS_READ` gives back unchanged."""
+    writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer.save(path, "csv", mode, list(partition_by), **_LOSSLESS_WRITE, **options)

@@ -1,22 +1,24 @@
 """Folder operations on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.exists(location)
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
@@ -24,19 +26,19 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` made absolute and with its scheme, so that the catalog and readers agree on it."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.makeQualified(location).toString()
 
 
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are missing."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     if not files.mkdirs(location):
         raise OSError(f"could not create {path}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder within one file system."""
-    files, location = _locate(spark, source)
-    if not files.rename(location, _locate(spark, target)[1]):
+    files, location = locate(spark, source)
+    if not files.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")

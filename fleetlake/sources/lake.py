@@ -5,31 +5,12 @@ from collections.abc import Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.sources import folders
-from fleetlake.sources.csv_files import LOSSLESS_READ, LOSSLESS_WRITE
+from fleetlake.sources.csv_files import LOSSLESS_READ, write_delimited
 from fleetlake.sources.scratch import scratch_folder
 
-# A CSV file with quoted line breaks, like a gzip file, is read by one task, so it is kept short.
-UNSPLITTABLE_FILE_ROWS = 2_000_000
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
-
-
-def read_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
-) -> DataFrame:
-    """The rows stored in a folder, in the schema's column order; none if it is unwritten."""
-    if not folders.exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.load(path, file_format, schema, **options).select(*schema.names)
-
 
 def sql_string(text: str) -> str:
     """`text` as an SQL string literal."""
@@ -126,19 +107,3 @@ class Lake:
         self.ensure_table(name, rows.schema, "csv", LOSSLESS_READ)
         write_delimited(rows, self.table_path(name), "append")
         self.spark.catalog.refreshTable(self.table_name(name))
-
-
-def write_delimited(
-    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: str
-) -> None:
-    """Write CSV files whose values `LOSSLESS_READ` gives back unchanged."""
-    rows.write.save(
-        path,
-        "csv",
-        mode,
-        list(partition_by),
-        maxRecordsPerFile=UNSPLITTABLE_FILE_ROWS,
-        partitionOverwriteMode="static",
-        **LOSSLESS_WRITE,
-        **options,
-    )

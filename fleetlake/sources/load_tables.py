@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from fleetlake.schemas import STRING, schema_of
 from fleetlake.sources import folders
-from fleetlake.sources.csv_files import LOSSLESS_READ
-from fleetlake.sources.lake import Lake, no_rows, sql_string, write_delimited
+from fleetlake.sources.csv_files import LOSSLESS_READ, write_delimited
+from fleetlake.sources.files import no_rows
+from fleetlake.sources.lake import Lake, sql_string
 from fleetlake.sources.scratch import snapshot
 
 

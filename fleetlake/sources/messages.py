@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parsing import computed_once, parse_value
+from fleetlake.functions.columns import computed_once
+from fleetlake.functions.parsing import parse_value
 from fleetlake.schemas import EVENTS, MESSAGES
 
 _PARTITION_BITS = 16

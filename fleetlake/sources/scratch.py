@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The uniquely named folders that this process has made.
+_own_folders: list[str] = []
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,7 +29,16 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that nothing else uses, grouped with the application's others."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/fleetlake-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/fleetlake-{application}/{label}-{uuid.uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that read them become invalid."""
+    while _own_folders:
+        files, location = folders.locate(spark, _own_folders.pop())
+        files.delete(location, True)
 
 
 def snapshot(rows: DataFrame, path: str) -> DataFrame:

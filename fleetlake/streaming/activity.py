@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fleetlake.functions.clock import HOUR, MINUTE, duration_text, within
 from fleetlake.schemas import BIGINT, TIMESTAMP, schema_of
 from fleetlake.sources import folders
-from fleetlake.sources.lake import no_rows
+from fleetlake.sources.files import no_rows
 from fleetlake.sources.messages import decode_messages
 from fleetlake.streaming.job import StreamJob, arrival_jitter, timely_events
 from fleetlake.streaming.replay import replay_messages
@@ -32,9 +32,6 @@ class SessionJob(StreamJob):
     # One key, then plain minimums, maximums or counts, whose state is their value.
     SCHEMA: ClassVar[StructType]
 
-    # Merges each task's messages into sessions before the shuffle, so a busy key sends few rows.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.ended = BatchLog(spark, self.output, self.SCHEMA)

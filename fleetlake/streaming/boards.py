@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.functions.events import driven_miles, is_idle, is_violation, summed
+from fleetlake.functions.columns import summed
+from fleetlake.functions.events import driven_miles, is_idle, is_violation
 from fleetlake.functions.geo import has_valid_position
 from fleetlake.operators.joins import lookup_join
 from fleetlake.schemas import BIGINT, DOUBLE, EVENTS, STRING, TIMESTAMP, schema_of

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlake.functions.clock import HOUR, MINUTE, truncate, within
-from fleetlake.functions.events import is_violation, summed
+from fleetlake.functions.columns import summed
+from fleetlake.functions.events import is_violation
 from fleetlake.schemas import BIGINT, EVENTS, MESSAGES, STRING, TIMESTAMP, schema_of
-from fleetlake.sources.lake import read_files
+from fleetlake.sources.files import read_files
 from fleetlake.sources.messages import decode_messages, parse_messages
 from fleetlake.sources.scratch import cached
 from fleetlake.streaming.job import StreamJob

@@ -1,9 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from datetime import timedelta
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,13 @@ BATCH_INTERVAL = 10 * SECOND
 # A message whose time is further from its arrival is stale or comes from a wrong clock.
 CLOCK_TOLERANCE = HOUR
 
+# So that a busy key holds up no batch: split its joins even at the price of another shuffle, and
+# merge its messages into sessions before they are shuffled.
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming job with stored output, which resumes without losing or doubling anything.
@@ -27,8 +32,6 @@ class StreamJob(ABC):
         root: The folder for the job's checkpoint and output. Reuse it to resume.
     """
 
-    settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -53,7 +56,7 @@ class StreamJob(ABC):
             else {"processingTime": duration_text(interval)}
         )
         writer = self.plan(stream).trigger(**trigger)
-        with using_settings(self.spark, self.settings):
+        with using_settings(self.spark, _SKEW_SETTINGS):
             return writer.start(checkpointLocation=self.checkpoint)
 
 

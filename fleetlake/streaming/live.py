@@ -2,14 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlake.functions.events import summed
+from fleetlake.functions.columns import summed
 from fleetlake.plans import violations
 from fleetlake.plans.dimensions import CurrentDrivers
 from fleetlake.plans.nightly import totals_table
@@ -18,10 +18,11 @@ from fleetlake.plans.violations import LIFETIME, PATTERN, PROFILE
 from fleetlake.schemas import BIGINT, EVENTS
 from fleetlake.session import side_by_side
 from fleetlake.sources.documents import Indexes, JsonIndexes, document_id
-from fleetlake.sources.lake import Lake, no_rows
+from fleetlake.sources.files import no_rows
+from fleetlake.sources.lake import Lake
 from fleetlake.sources.messages import parse_messages
 from fleetlake.sources.scratch import cached, materialize, scratch_folder
-from fleetlake.sources.tables import load_tables
+from fleetlake.sources.tables import load_table
 from fleetlake.streaming.job import StreamJob
 from fleetlake.streaming.replay import Replay
 
@@ -41,9 +42,13 @@ class Lookups:
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Self:
         """The `drivers` input table, and totals stored once from the `timesheet` input table."""
-        drivers, timesheet = load_tables(spark, data_dir, "drivers", "timesheet")
-        totals = materialize(lifetime_totals(timesheet.distinct()), "totals")
-        return cls(lambda: drivers, lambda: totals)
+
+        @cache
+        def totals() -> DataFrame:
+            timesheet = load_table(spark, data_dir, "timesheet")
+            return materialize(lifetime_totals(timesheet.distinct()), "totals")
+
+        return cls(partial(load_table, spark, data_dir, "drivers"), totals)
 
 
 @dataclass(frozen=True)
@@ -115,6 +120,9 @@ class LiveViolations(StreamJob):
         self.lookups = lookups
         self.target = target or JsonIndexes(self.output)
         self.indexes = indexes
+        # Planning an empty batch also shows at once if a lookup is missing.
+        nothing = no_rows(spark, EVENTS)
+        self._schemas = {index.name: self._documents(index, nothing, 0).schema for index in indexes}
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
         unsafe = violations.unsafe_events(parse_messages(stream)).select(*EVENTS.names)
@@ -122,8 +130,8 @@ class LiveViolations(StreamJob):
 
     def merged(self, index: ViolationIndex) -> DataFrame:
         """An index's documents, combined as if all messages had come in one batch."""
-        schema = self._documents(index, no_rows(self.spark, EVENTS), 0).drop("doc_id").schema
-        return index.merge(self.target.read(self.spark, index.name, schema))
+        documents = self.target.read(self.spark, index.name, self._schemas[index.name])
+        return index.merge(documents.drop("doc_id"))
 
     def result(self) -> DataFrame:
         """Per index, the rows, drivers and events of its merged documents."""

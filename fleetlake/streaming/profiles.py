@@ -11,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetlake.functions.clock import start_of_day, utc_date
 from fleetlake.functions.events import is_violation
 from fleetlake.functions.masks import ssn_mask
+from fleetlake.operators.joins import lookup_join
 from fleetlake.plans.dimensions import CurrentDrivers
 from fleetlake.plans.driver_feeds import ChangeLog, LoadId
 from fleetlake.plans.violations import PROFILE, offenders_in
 from fleetlake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
-from fleetlake.sources.lake import Lake, no_rows
+from fleetlake.sources.files import no_rows
+from fleetlake.sources.lake import Lake
 from fleetlake.sources.load_tables import SnapshotTable
 from fleetlake.sources.messages import parse_messages
 from fleetlake.sources.scratch import cached, scratch_folder
@@ -63,7 +65,7 @@ class ProfiledViolations(StreamJob):
     def _with_profiles(self, violations: DataFrame, load_id: str | None) -> DataFrame:
         drivers = self._dimension.read(load_id) if load_id else no_rows(self.spark, self.SCHEMA)
         profiles = offenders_in(drivers, violations).select("driver_id", *PROFILE).distinct()
-        return violations.join(profiles, "driver_id", "left")
+        return lookup_join(violations, profiles, ["driver_id"], "left")
 
     def _enrich(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.operators.selection import greatest_per_key
 from fleetlake.schemas import BIGINT, schema_of
-from fleetlake.sources.lake import read_files
+from fleetlake.sources.files import read_files
 
 
 @dataclass(frozen=True)

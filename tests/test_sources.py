@@ -12,7 +12,12 @@ from fleetlake.sources import csv_files
 from fleetlake.sources.documents import ElasticsearchIndexes, JsonIndexes, document_id
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.messages import from_kafka_records
-from fleetlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from fleetlake.sources.scratch import (
+    CHECKPOINT_SETTING,
+    discard_scratch,
+    materialize,
+    scratch_folder,
+)
 from tests.rows import NOON, at, bag, frame
 
 SCHEMA = schema_of(id=INT, text=STRING, count=INT)
@@ -120,6 +125,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert Path(stored).is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_discarding_scratch_leaves_other_files_alone(spark):
+    own = Path(materialize(spark.range(3), "numbers").inputFiles()[0].removeprefix("file://"))
+    foreign = own.parents[1] / "foreign.txt"
+    foreign.write_text("kept")
+    discard_scratch(spark)
+    assert foreign.exists() and not own.parent.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
