@@ -59,12 +59,11 @@ def find_deviations(events: DataFrame, corridors: DataFrame, detour_from: int =
     A trip with `detour_from` or more such positions is a `detour`. With fewer it is a `stray_fix`,
     which points at the truck's unit more than at its driver.
     """
-    learned = corridors.select("route").distinct()
-    judged = lookup_join(_route_positions(events).distinct(), learned, ["route"])
+    positions = _route_positions(events).distinct()
     off_ts = F.when(F.isnull("inside"), F.col("event_ts"))
     trip = ["truck_id", "route"]
     legs = (
-        judged.join(corridors.withColumn("inside", F.lit(True)), ["route", "cell"], "left")
+        positions.join(corridors.withColumn("inside", F.lit(True)), ["route", "cell"], "left")
         .groupBy(*trip, time_slot("event_ts", TRIP_GAP).alias("slot"))
         .agg(
             F.min("event_ts").alias("first_ts"),
@@ -75,8 +74,7 @@ def find_deviations(events: DataFrame, corridors: DataFrame, detour_from: int =
             F.max(off_ts).alias("last_off_ts"),
         )
     )
-    kind = F.when(F.col("off_count") >= detour_from, "detour").otherwise("stray_fix")
-    return (
+    trips = (
         with_session_start(legs, trip, "first_ts", "last_ts", TRIP_GAP, "trip_start")
         .groupBy(*trip, "trip_start")
         .agg(
@@ -86,8 +84,10 @@ def find_deviations(events: DataFrame, corridors: DataFrame, detour_from: int =
             F.max("last_off_ts").alias("last_off_ts"),
         )
         .where(F.col("off_count") > 0)
-        .withColumn("kind", kind)
     )
+    kind = F.when(F.col("off_count") >= detour_from, "detour").otherwise("stray_fix")
+    learned = corridors.select("route").distinct()
+    return lookup_join(trips, learned, ["route"]).select(*trips.columns, kind.alias("kind"))
 
 
 def route_corridor_deviations(spark: SparkSession, data_dir: str) -> DataFrame:

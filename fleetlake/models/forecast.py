@@ -17,6 +17,9 @@ _HALF_SAY_EVENTS = 50
 
 _LEAST_VARIANCE = 1e-9
 
+# Further places would only show the order in which tasks added up their sums.
+_RATE_PLACES = 8
+
 
 def _fit_prior(past: DataFrame) -> tuple[float, float]:
     """The mean of drivers' true rates, and how many events that knowledge is worth.
@@ -49,7 +52,7 @@ def forecast_rates(events: DataFrame, start: datetime = FORECAST_START) -> DataF
     past = materialize(counts.toDF("driver_id", "past_events", "past_violations"), "past")
     mean, worth = _fit_prior(past)
     expected = (F.col("past_violations") + mean * worth) / (F.col("past_events") + worth)
-    return past.withColumn("predicted_rate", expected)
+    return past.withColumn("predicted_rate", F.round(expected, _RATE_PLACES))
 
 
 def violation_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def nearby_pairs(
     slots = F.sequence(
         time_slot(earlier[time], duration), time_slot(shift(earlier[time], span), duration)
     )
-    probes = probes.withColumn("slot", F.explode(slots))
+    # Spark does not know that exploding multiplies the probes, and might broadcast them.
+    probes = probes.withColumn("slot", F.explode(slots)).hint("merge")
 
     box = [*_AXES, "slot"]
     return (

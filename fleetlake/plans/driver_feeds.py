@@ -132,5 +132,8 @@ def nightly_deltas(updates: DataFrame, look_back: timedelta = DAY) -> DataFrame:
 
 
 def driver_delta_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each nightly run, the driver rows changed from 24 hours before its midnight on."""
+    """For each nightly run, the driver rows changed from 24 hours before its midnight on.
+
+    `SourceTable` makes the same cut for one run, inside the source database.
+    """
     return nightly_deltas(load_table(spark, data_dir, "driver_updates"))

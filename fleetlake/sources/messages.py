@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import computed_once
 from fleetlake.functions.parsing import parse_value
-from fleetlake.schemas import EVENTS, MESSAGES
+from fleetlake.schemas import EVENTS, MESSAGES, STRING
 
 _PARTITION_BITS = 16
 
@@ -76,9 +76,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     width = len(EVENTS)
     fields = F.col("_fields")
+    texts = {name: F.get(fields, place) for place, name in enumerate(EVENTS.names)}
+    # Text fields are left as plain expressions, so a filter on the event type runs before the rest.
     values = [
-        parse_value(F.get(fields, place), field.dataType, zoned_times=False).alias(field.name)
-        for place, field in enumerate(EVENTS)
+        parse_value(texts.pop(field.name), field.dataType, zoned_times=False).alias(field.name)
+        for field in EVENTS
+        if field.dataType != STRING
     ]
     is_valid = F.size(fields) >= width
     for name in ("driver_id", "truck_id", "longitude", "latitude"):
@@ -86,6 +89,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("_fields", F.split(F.rtrim("payload", F.lit(",")), ",", width + 1))
         .select("*", computed_once(*values))
+        .withColumns(texts)
         .select(*messages.columns, *EVENTS.names, is_valid.alias("is_valid"))
     )
 

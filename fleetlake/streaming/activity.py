@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -105,19 +105,25 @@ class SilentTrucks(SessionJob):
             )
         )
 
+    def alerts(self) -> DataFrame:
+        """The silences that the running job has stored, each as soon as the watermark showed it."""
+        return self.ended.read().where(self._ends_moving()).select("truck_id", "last_heard")
+
     def result(self) -> DataFrame:
         sessions = self.sessions()
         now = sessions.agg(F.max("last_heard")).scalar()
         # Sessions lie over half an hour apart, so a truck has fewer than 48 a day.
         in_time = Window.partitionBy("truck_id").orderBy("last_heard")
         return (
-            sessions.where(F.isnotnull("truck_id"))
-            .withColumn("resumed_at", F.lead("first_heard").over(in_time))
-            .where(F.col("last_moving") == F.col("last_heard"))
-            .where(~within("last_heard", now, SILENCE))
+            sessions.withColumn("resumed_at", F.lead("first_heard").over(in_time))
+            .where(self._ends_moving() & ~within("last_heard", now, SILENCE))
             .select("truck_id", "last_heard", "resumed_at")
         )
 
+    @staticmethod
+    def _ends_moving() -> Column:
+        return F.isnotnull("truck_id") & (F.col("last_moving") == F.col("last_heard"))
+
 
 def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shifts in the recorded queue, flagged if they last over 14 hours."""

@@ -81,15 +81,18 @@ class Replay:
     def deliver(self, query: StreamingQuery) -> bool:
         """Release the next delivery and wait until it is processed. False if none was left."""
         number = next(self._deliveries, None)
+        if number is None:
+            return False
         source = f"{self._pending}/delivery={number}"
         if folders.exists(self._spark, source):
             folders.move(self._spark, source, f"{self._inbox}/{number}")
         query.processAllAvailable()
-        return number is not None
+        return True
 
     def play(self, job: StreamJob) -> None:
-        """Run a job until all remaining deliveries are processed."""
+        """Run a job until any batch it left unfinished and all remaining deliveries are done."""
         with self.running(job) as query:
+            query.processAllAvailable()
             while self.deliver(query):
                 pass
 

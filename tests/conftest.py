@@ -7,6 +7,9 @@ from fleetlake.settings import MIN_SLICE_ROWS
 from fleetlake.sources.lake import Lake
 from tests.awkward import awkward_fleet, write_tables
 
+# Tests run each plan once, so the JVM's slower, optimizing compiler would not pay off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "3",

@@ -121,7 +121,7 @@ def test_the_forecast_beats_the_fleet_rate_and_ignores_the_future(spark, large_f
     assert error <= 0.75 * baseline
 
     blind = forecast.forecast_rates(events.where(F.col("event_ts") < forecast.FORECAST_START))
-    assert np.allclose(sorted(bag(blind)), sorted(bag(predicted)), rtol=1e-12)
+    assert bag(blind) == bag(predicted)
 
 
 def test_planted_days_stand_out_for_the_right_reason(spark):

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetlake import queries
@@ -12,6 +13,7 @@ from fleetlake.schemas import DRIVERS, EVENTS, INT, MESSAGES, schema_of
 from fleetlake.sources.messages import read_message_folder
 from fleetlake.sources.tables import load_tables
 from fleetlake.streaming import activity, alerts, boards, feed
+from fleetlake.streaming.drill import Outage
 from fleetlake.streaming.live import COUNTS, DETAILS, LOCATIONS, LiveViolations, Lookups
 from fleetlake.streaming.profiles import MaskedDrivers
 from fleetlake.streaming.replay import Replay
@@ -126,13 +128,31 @@ def test_live_counts_are_per_batch_and_a_batch_without_violations_writes_nothing
     assert bag(stored, "batch_id", "event_count") == Counter([(1, 2), (2, 1)])
 
 
+def test_a_batch_stopped_between_two_indexes_is_completed_once(live):
+    send(live, (0, payload()))
+    first_files = sorted(Path(live.output).rglob("part-*"))
+    live.target = Outage(live.target)
+    live.target.unreachable = DETAILS.name
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        send(live, (1, payload()))
+
+    def totals():
+        return [live.merged(index).first().event_count for index in (COUNTS, DETAILS)]
+
+    assert totals() == [2, 1]
+    live.target.unreachable = None
+    send(live, (2, payload()))
+    assert totals() == [3, 3]
+    assert all(path.exists() for path in first_files)
+
+
 def test_a_silence_is_reported_before_the_truck_sends_again(spark, tmp_path):
     job = activity.SilentTrucks(spark, str(tmp_path))
     send(job, (0, payload()), (0, payload(truck_id=4, miles=0)), (30, "heartbeat"))
     assert job.result().isEmpty()
     send(job, (32, "heartbeat"))
     assert bag(job.result()) == Counter([(3, at(0), None)])
-    assert 3 in bag(job.ended.read(), "truck_id")
+    assert bag(job.alerts()) == Counter([(3, at(0))])
     send(job, (90, payload()))
     assert bag(job.result()) == Counter([(3, at(0), at(90))])
 
