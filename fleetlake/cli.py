@@ -45,7 +45,10 @@ MONITORS = {
 
 
 def _json_file(path: str) -> dict:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +99,7 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> None:
     current = CurrentDrivers(Lake(spark, args.lake, args.database))
-    _follow(ProfiledViolations(spark, args.root, current.table), args)
+    _follow(ProfiledViolations(spark, args.root, current.table.require_loaded()), args)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -71,7 +71,7 @@ def decimal_text(value: Column) -> Column:
     """The shortest decimal of a double, with a digit after the point and never an exponent."""
     text = value.cast("string")
     exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
+    digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
     tiny = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
     huge = F.overlay(padded, F.lit("."), exponent + 2, 0)

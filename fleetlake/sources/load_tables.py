@@ -5,6 +5,8 @@ that stops before its marker is invisible and is simply written again. The marke
 data, so a restart needs nothing but the lake's root folder.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,6 +54,12 @@ class SnapshotTable:
         if finished := self.loads.finished():
             self._show(finished[-1])
 
+    def require_loaded(self) -> Self:
+        """This table, or an error if nothing was ever published, as under a mistyped lake root."""
+        if not self.loads.finished():
+            raise FileNotFoundError(f"no load was published at {self._lake.table_path(self._name)}")
+        return self
+
     def read(self, load_id: str | None = None) -> DataFrame:
         """The contents after the given load, or after the newest one."""
         load_id = load_id or max(self.loads.finished(), default=None)

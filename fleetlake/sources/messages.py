@@ -86,8 +86,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     is_valid = F.size(fields) >= width
     for name in ("driver_id", "truck_id", "longitude", "latitude"):
         is_valid &= F.isnotnull(name)
+    payload = F.expr("TRIM(TRAILING ',' FROM payload)")
     return (
-        messages.withColumn("_fields", F.split(F.rtrim("payload", F.lit(",")), ",", width + 1))
+        messages.withColumn("_fields", F.split(payload, ",", width + 1))
         .select("*", computed_once(*values))
         .withColumns(texts)
         .select(*messages.columns, *EVENTS.names, is_valid.alias("is_valid"))

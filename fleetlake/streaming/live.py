@@ -36,8 +36,12 @@ class Lookups:
 
     @classmethod
     def in_lake(cls, lake: Lake) -> Self:
-        """Whatever the nightly job has last published."""
-        return cls(CurrentDrivers(lake).table.read, totals_table(lake).read)
+        """Whatever the nightly job has last published.
+
+        It must have run before, or every message would be consumed as one from an unknown driver.
+        """
+        tables = (CurrentDrivers(lake).table, totals_table(lake))
+        return cls(*(table.require_loaded().read for table in tables))
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Self:

@@ -81,6 +81,14 @@ def test_two_nights_and_the_live_job_between_them(spark, database, tmp_path):
     assert details == Counter([(0, "1 Elm St"), (1, "5, Elm St, Salem")])
 
 
+@pytest.mark.parametrize("command", ["live", "profiles"])
+def test_no_message_is_consumed_before_the_first_nightly_load(spark, lake, tmp_path, command):
+    options = [f"--lake={lake.root}", f"--database={lake.database}", f"--payloads={tmp_path}"]
+    with pytest.raises(FileNotFoundError, match="driver_scd1"):
+        main([command, *options, f"--root={tmp_path}/job", "--once"], spark)
+    assert not (tmp_path / "job").exists()
+
+
 def test_a_monitor_follows_a_folder_of_payloads(spark, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.txt").write_text(VIOLATION)
