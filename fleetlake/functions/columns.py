@@ -1,9 +1,17 @@
 """General helpers for selecting and aggregating."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def has_values(*names: str) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(and_, map(F.isnotnull, names), F.lit(True))
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, or 0."""
     value = F.col(value) if isinstance(value, str) else value

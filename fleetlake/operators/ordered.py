@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fleetlake.functions.columns import has_values
 from fleetlake.operators.joins import lookup_join
 from fleetlake.settings import MIN_SLICE_ROWS
 from fleetlake.sources.scratch import materialize
@@ -286,7 +287,7 @@ def as_of_join(
     and states and not with their product. A key has at most one state per `state_time`.
     """
     added = [state_time, *(name for name in states.columns if name not in (*keys, state_time))]
-    changes = states.dropna(subset=[*keys, state_time]).select(
+    changes = states.where(has_values(*keys, state_time)).select(
         *keys, F.col(state_time).alias(time), F.struct(*added).alias("_state")
     )
     timeline = materialize(rows.unionByName(changes, allowMissingColumns=True), "timeline")

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.columns import has_values
+
 
 def distinct_with(rows: DataFrame, *required: str) -> DataFrame:
     """The distinct rows that have a value in each of the `required` columns."""
-    for name in required:
-        rows = rows.where(F.isnotnull(name))
-    return rows.distinct()
+    return rows.where(has_values(*required)).distinct()
 
 
 def complete(rows: DataFrame, *columns: str) -> DataFrame:
     """The given columns of the rows that have a value in all of them."""
-    for name in columns:
-        rows = rows.where(F.isnotnull(name))
-    return rows.select(*columns)
+    return rows.where(has_values(*columns)).select(*columns)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import unpadded_text
+from fleetlake.functions.columns import has_values
 from fleetlake.functions.events import is_violation
 from fleetlake.operators.ordered import Following, OrderedGroups, Previous, as_of_join
 from fleetlake.operators.selection import distinct_with, greatest_per_key
@@ -22,7 +23,7 @@ def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_states(records: DataFrame) -> DataFrame:
     """One row per driver and update time. Of conflicting records, the greatest wins."""
-    dated = records.where(F.isnotnull("driver_id") & F.isnotnull("updated_at"))
+    dated = records.where(has_values("driver_id", "updated_at"))
     return greatest_per_key(dated, ["driver_id", "updated_at"], DRIVER_ATTRIBUTES)
 
 

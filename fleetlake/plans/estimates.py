@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MILLISECOND, elapsed, utc_date
-from fleetlake.functions.columns import summed
+from fleetlake.functions.columns import has_values, summed
 from fleetlake.functions.events import event_date, is_violation
 from fleetlake.operators.selection import complete, first_per_key
 from fleetlake.sources.lake import Lake
@@ -26,7 +26,7 @@ _MERGE_GROUPS = 256
 def sketch_daily_drivers(events: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the drivers per route and UTC date. Sketches merge without loss."""
     return (
-        events.where(F.isnotnull("driver_id") & F.isnotnull("event_ts"))
+        events.where(has_values("driver_id", "event_ts"))
         .groupBy("route_name", event_date())
         .agg(F.hll_sketch_agg("driver_id", _REGISTER_BITS).alias("drivers"))
     )

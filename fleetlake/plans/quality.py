@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import MINUTE, SECOND, time_slot, truncate
-from fleetlake.functions.columns import sum_if, summed
+from fleetlake.functions.columns import has_values, sum_if, summed
 from fleetlake.functions.events import event_date
 from fleetlake.functions.geo import has_valid_position
 from fleetlake.operators.selection import complete
@@ -114,9 +114,7 @@ def event_quality(events: DataFrame) -> DataFrame:
             *(sum_if(defect, "row_count").alias(name) for name, defect in defects.items()),
         )
     )
-    conflicts = F.col("variants") > 1
-    for name in EVENT_IDENTITY:
-        conflicts &= F.isnotnull(name)
+    conflicts = (F.col("variants") > 1) & has_values(*EVENT_IDENTITY)
     return instants.groupBy(event_date()).agg(
         *summed("row_count"),
         F.sum(F.col("row_count") - F.col("variants")).alias("repeated_rows"),

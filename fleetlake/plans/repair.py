@@ -33,7 +33,7 @@ def backfill_events(lake: Lake, messages: DataFrame) -> DataFrame:
     timed = parse_messages(messages).where(F.isnotnull("event_ts"))
     latest = greatest_per_key(timed, EVENT_IDENTITY, ["message_id"])
     offered = materialize(latest.select(*EVENTS.names, event_date()), "offered")
-    dates = [row.event_date for row in offered.select("event_date").distinct().collect()]
+    dates = [str(row.event_date) for row in offered.select("event_date").distinct().collect()]
     store = lake.open_table(EVENT_STORE, offered.schema, ["event_date"])
     key = list(EVENT_IDENTITY)
     stored = store.where(F.col("event_date").isin(dates)).select(key)

@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import computed_once
+from fleetlake.functions.columns import computed_once, has_values
 from fleetlake.functions.parsing import parse_value
 from fleetlake.schemas import EVENTS, MESSAGES, STRING
 
 _PARTITION_BITS = 16
+_REQUIRED_FIELDS = ("driver_id", "truck_id", "longitude", "latitude")
 
 
 def read_topics(
@@ -22,12 +23,16 @@ def read_topics(
     starting_offsets: str = "latest",
     max_batch_messages: int = 50_000_000,
     options: Mapping[str, str] | None = None,
+    connector: str = "kafka",
 ) -> DataFrame:
     """Subscribe to Kafka topics. Needs the `spark-sql-kafka` connector.
 
-    A backlog is worked off in batches of at most `max_batch_messages`.
+    Args:
+        max_batch_messages: A backlog is worked off in batches of at most this size.
+        options: Further connector settings, such as credentials.
+        connector: The name of the Spark data source to read through.
     """
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = spark.readStream.format(connector).option("kafka.bootstrap.servers", servers)
     records = reader.options(**(options or {})).load(
         subscribe=",".join(topics),
         startingOffsets=starting_offsets,
@@ -76,21 +81,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     width = len(EVENTS)
     fields = F.col("_fields")
-    texts = {name: F.get(fields, place) for place, name in enumerate(EVENTS.names)}
-    # Text fields are left as plain expressions, so a filter on the event type runs before the rest.
-    values = [
-        parse_value(texts.pop(field.name), field.dataType, zoned_times=False).alias(field.name)
-        for field in EVENTS
-        if field.dataType != STRING
-    ]
-    is_valid = F.size(fields) >= width
-    for name in ("driver_id", "truck_id", "longitude", "latitude"):
-        is_valid &= F.isnotnull(name)
+    texts, numbers = [], []
+    for place, field in enumerate(EVENTS):
+        value = parse_value(F.get(fields, place), field.dataType, zoned_times=False)
+        (texts if field.dataType == STRING else numbers).append(value.alias(field.name))
+    is_valid = (F.size(fields) >= width) & has_values(*_REQUIRED_FIELDS)
     payload = F.expr("TRIM(TRAILING ',' FROM payload)")
     return (
         messages.withColumn("_fields", F.split(payload, ",", width + 1))
-        .select("*", computed_once(*values))
-        .withColumns(texts)
+        # Texts stay plain expressions, so a filter on the event type runs before any parsing.
+        .select("*", *texts, computed_once(*numbers))
         .select(*messages.columns, *EVENTS.names, is_valid.alias("is_valid"))
     )
 

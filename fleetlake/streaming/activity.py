@@ -49,6 +49,8 @@ class SessionJob(StreamJob):
         batch_id = max((int(name) for name in commits if name.isdigit()), default=None)
         if batch_id is None:
             return no_rows(self.spark, self.SCHEMA)
+        # Reading state needs Spark's state coordinator, which starts on first use of `streams`.
+        _ = self.spark.streams.active
         state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch_id)
         # The state names each aggregate after its function, so its fields are taken by position.
         key, *aggregates = self.SCHEMA

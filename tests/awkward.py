@@ -24,13 +24,16 @@ ROUTES = ["A to B"] * 4 + ["a to b ", "Ærø", "C, detour", "", "x" * 101, None]
 MILES = [0] * 8 + [1, 2, 3, -1, 255, 2**31 - 1, -(2**31), None]
 TEXTS = ["Aa", "BB", " Aa\t", "", " ", 'a,"b"', "c\\o\n2\r\n3\r", "\\N", "é🚚", "～", "null", None]
 
-# Around the change to daylight saving time in Chicago, a year's end, and the epoch.
+# Around the change to daylight saving time in Chicago, a year's end, the epoch, days that the
+# Julian calendar's reform skipped, and the last year with four digits.
 STARTS = [
     datetime(2024, 3, 9, 22, tzinfo=UTC),
     datetime(2024, 3, 17, 23, 30, tzinfo=UTC),
     datetime(2024, 3, 3, 1, tzinfo=UTC),
     datetime(2023, 12, 31, 23, tzinfo=UTC),
     datetime(1969, 12, 31, 23, tzinfo=UTC),
+    datetime(1582, 10, 10, 23, tzinfo=UTC),
+    datetime(9999, 12, 20, 23, tzinfo=UTC),
 ]
 STEPS = [timedelta(seconds=seconds) for seconds in [0, 0, 60, 120, 120, 120.000001, 300, 600, 1800]]
 

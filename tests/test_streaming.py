@@ -1,5 +1,8 @@
 """Restarts, timing and sinks of the streaming jobs. The payloads are made up for the tests."""
 
+import subprocess
+import sys
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -165,6 +168,18 @@ def test_a_late_message_joins_two_shifts(spark, tmp_path):
     assert bag(job.result()) == Counter([(7, at(0), at(850), 4, True)])
 
 
+def test_another_application_can_read_open_shifts(spark, tmp_path, pytestconfig):
+    send(activity.DriverShifts(spark, str(tmp_path)), (0, payload(0)), (5, payload(5)))
+    script = f"""
+        from fleetlake.session import build_session
+        from fleetlake.streaming.activity import DriverShifts
+
+        print(DriverShifts(build_session("reader"), "{tmp_path}").result().first().message_count)
+    """
+    command = [sys.executable, "-c", textwrap.dedent(script)]
+    assert subprocess.check_output(command, cwd=pytestconfig.rootpath, timeout=300).strip() == b"2"
+
+
 def test_a_late_message_completes_a_burst_and_old_state_is_dropped(spark, tmp_path):
     job = alerts.ViolationBursts(spark, str(tmp_path))
     send(job, (9, payload(9)), (15, payload(15)), (65, payload(125, truck_id=4)))
