@@ -108,19 +108,22 @@ class ChangeLog:
         return [load for load in found if after is None or str(load.load_id) > str(after)]
 
 
-def land_extracts(lake: Lake, feed: DriverFeed, through: date) -> list[DriverLoad]:
-    """Copy each new load to the raw zone once, and return all loads as they are stored there.
+def land_extracts(
+    lake: Lake, feed: DriverFeed, through: date, applied: str = ""
+) -> list[DriverLoad]:
+    """Copy each new load to the raw zone once, and return the stored loads after `applied`.
 
     Every dimension and every rerun thus sees the same rows, even if the source has moved on.
     """
     extracts = LoadFolders(lake.spark, lake.raw_path("drivers"))
-    last = max(extracts.finished(), default=None)
-    for load in feed.loads(last and LoadId.parse(last), through):
+    last = extracts.last()
+    for load in feed.loads(LoadId.parse(last) if last else None, through):
         load.rows.to(DRIVERS).write.parquet(extracts.path(str(load.load_id)), "overwrite")
         extracts.finish(str(load.load_id))
     return [
         DriverLoad(LoadId.parse(name), read_files(lake.spark, extracts.path(name), DRIVERS))
         for name in extracts.finished()
+        if name > applied
     ]
 
 

@@ -33,13 +33,17 @@ class LoadFolders:
         """The ids of the complete loads, oldest first."""
         return folders.names_in(self._spark, f"{self._root}/_finished")
 
+    def last(self) -> str:
+        """The id of the newest complete load, or empty text, which sorts before any id."""
+        return max(self.finished(), default="")
+
     def finish(self, load_id: str) -> None:
         """Record that a load's folder is complete."""
         folders.make(self._spark, f"{self._root}/_finished/{load_id}")
 
     def is_due(self, load_id: str) -> bool:
         """Whether a load comes after all the complete ones."""
-        return all(done < load_id for done in self.finished())
+        return load_id > self.last()
 
 
 class SnapshotTable:
@@ -51,8 +55,8 @@ class SnapshotTable:
         self._schema = schema
         self.loads = LoadFolders(lake.spark, lake.table_path(name))
         lake.ensure_table(name, schema, path=f"{lake.table_path(name)}/empty")
-        if finished := self.loads.finished():
-            self._show(finished[-1])
+        if newest := self.loads.last():
+            self._show(newest)
 
     def require_loaded(self) -> Self:
         """This table, or an error if nothing was ever published, as under a mistyped lake root."""
@@ -62,8 +66,8 @@ class SnapshotTable:
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The contents after the given load, or after the newest one."""
-        load_id = load_id or max(self.loads.finished(), default=None)
-        if load_id is None:
+        load_id = load_id or self.loads.last()
+        if not load_id:
             return no_rows(self._lake.spark, self._schema)
         return self._lake.spark.read.schema(self._schema).parquet(self.loads.path(load_id))
 
@@ -78,7 +82,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the next in a series of numbered loads, and return them as stored."""
-        load_id = f"{int(max(self.loads.finished(), default=0)) + 1:08d}"
+        load_id = f"{int(self.loads.last() or 0) + 1:08d}"
         stored = self.stage(rows, load_id)
         self.publish(load_id)
         return stored

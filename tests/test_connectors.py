@@ -1,7 +1,7 @@
 """The live job between stand-ins for the Kafka and Elasticsearch connectors.
 
-They take the real connectors' options and keep to their documented behaviour, but reach no server.
-The hosts and payloads are made up for the test.
+They take the real connectors' options, but reach no server. The hosts and payloads are made up for
+the test.
 """
 
 import json

@@ -120,3 +120,4 @@ def test_a_rerun_sees_the_extract_of_the_first_attempt(spark, lake):
         source = SourceTable(frame(spark, DRIVERS, [driver(1, name=name)]))
         (load,) = land_extracts(lake, source, DAYS[0])
         assert bag(load.rows, "name") == Counter(["first"])
+    assert land_extracts(lake, source, DAYS[0], applied=str(load.load_id)) == []
