@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetlake.functions.columns import summed
 from fleetlake.functions.events import driven_miles, is_idle, is_violation
 from fleetlake.functions.geo import has_valid_position
-from fleetlake.operators.joins import lookup_join
 from fleetlake.schemas import BIGINT, DOUBLE, EVENTS, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.messages import parse_messages
 from fleetlake.sources.scratch import cached
@@ -52,8 +51,7 @@ class DriverScoreboard(StreamJob):
     def _update(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
             self._per_truck.upsert(changes, batch_id)
-            changed = changes.select("driver_id").distinct()
-            records = lookup_join(self._per_truck.read(), changed, ["driver_id"], "left_semi")
+            records = self._per_truck.read(matching=changes.select("driver_id"))
             scores = records.groupBy("driver_id").agg(
                 *summed("message_count", "violation_count", "driven_miles"),
                 F.count("*").alias("truck_count"),

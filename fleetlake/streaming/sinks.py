@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.selection import greatest_per_key
 from fleetlake.schemas import BIGINT, schema_of
 from fleetlake.sources.files import read_files
@@ -64,9 +65,12 @@ class UpsertTable:
         """Upsert a batch that may hold many rows per key, storing only its winners."""
         self.upsert(self._winners(rows.to(self.schema)), batch_id)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._winners(self._stored(self.path)).drop("batch_id")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that agree with a row of some key columns."""
+        rows = self._stored(self.path)
+        if matching is not None:
+            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+        return self._winners(rows).select(*self.schema.names)
 
     def _folder(self, turn: int) -> str:
         return f"{self.path}/turn-{turn % 2}"

@@ -4,7 +4,7 @@ They take the real connectors' options, but reach no server. The hosts and paylo
 the test.
 """
 
-import json
+import pickle
 from collections import Counter
 from pathlib import Path
 
@@ -14,8 +14,8 @@ from fleetlake.plans.timesheets import TOTALS
 from fleetlake.schemas import DRIVERS
 from fleetlake.sources.documents import ElasticsearchIndexes
 from fleetlake.sources.messages import read_topics
-from fleetlake.streaming.live import LiveViolations, Lookups
-from tests.rows import NOON, driver, frame
+from fleetlake.streaming.live import DETAILS, LiveViolations, Lookups
+from tests.rows import NOON, bag, driver, frame
 
 
 def queue_with(payloads):
@@ -44,22 +44,33 @@ def queue_with(payloads):
 
 
 def search_engine_in(folder):
+    def index_for(options):
+        return Path(folder, options["es.nodes"], options["path"])
+
     class Writer(datasource.DataSourceWriter):
         def __init__(self, options):
-            self.index = Path(folder, options["es.nodes"], options["path"])
-            self.id_field = options["es.mapping.id"]
+            self.index, self.id_field = index_for(options), options["es.mapping.id"]
 
         def write(self, documents):
             self.index.mkdir(parents=True, exist_ok=True)
             for document in documents:
-                text = json.dumps(document.asDict(), default=str)
-                (self.index / document[self.id_field]).write_text(text)
+                (self.index / document[self.id_field]).write_bytes(pickle.dumps(document))
             return datasource.WriterCommitMessage()
 
+    class Reader(datasource.DataSourceReader):
+        def __init__(self, options):
+            self.index = index_for(options)
+
+        def read(self, partition):
+            return (pickle.loads(path.read_bytes()) for path in self.index.iterdir())
+
     class SearchEngine(datasource.DataSource):
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+        def reader(self, schema):
+            return Reader(self.options)
+
     return SearchEngine
 
 
@@ -79,11 +90,13 @@ def test_a_batch_that_is_indexed_twice_leaves_each_document_once(spark, tmp_path
         messages = read_topics(session, "queue.invalid:9092", ["trucks"], connector="Queue")
         job.start(messages, interval=None).awaitTermination()
 
-    documents = list((tmp_path / "search.invalid").glob("*/*"))
+    documents = (tmp_path / "search.invalid").glob("*/*")
     assert Counter(path.parent.name for path in documents) == {
         "violation-counts": 1,
         "violation-details": 1,
         "violation-locations": 2,
     }
-    (details,) = (path for path in documents if path.parent.name == "violation-details")
-    assert json.loads(details.read_text())["current_miles"] == 7
+    assert bag(job.result(), "index_name", "event_count") == Counter(
+        [("counts", 2), ("details", 2), ("locations", 1)]
+    )
+    assert bag(job.merged(DETAILS), "current_miles") == Counter([7])
