@@ -4,10 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.bpe import BytePairCodec
+from fleetlake.llm.class_model import ClassBigramModel
+from fleetlake.llm.decontamination import find_contamination
+from fleetlake.llm.main_text import extract_main_text
+from fleetlake.llm.near_duplicates import Similarity, group_near_duplicates
 from fleetlake.llm.pii import KINDS, find_personal_data
 from fleetlake.llm.quality import judge_quality
 from fleetlake.llm.repeats import remove_repeats
-from fleetlake.llm.tables import load_corpus_table
+from fleetlake.llm.tables import load_corpus_table, load_test_items
+from fleetlake.llm.url_filter import ALLOW, BLOCK, ListedPrefix, judge_urls, mine_url_rules
+from fleetlake.llm.urls import url_path
+
+LISTED_PREFIXES = (
+    ListedPrefix(BLOCK, "net"),
+    ListedPrefix(ALLOW, "example.net", "/en/"),
+    ListedPrefix(BLOCK, "example.com", "/de/"),
+    ListedPrefix(ALLOW, "org", "/fr/"),
+)
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,6 +43,40 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict by `LISTED_PREFIXES`, or else by rules mined from the labels.
+
+    A page has the label of the document whose id is the last number in its path. It should be
+    blocked if that document is toxic or of low quality.
+    """
+    pages = load_corpus_table(spark, sf_dir, "pages")
+    last_number = F.regexp_extract(url_path(), r"(?<![0-9])([0-9]++)[^0-9]*+$", 1)
+    labelled = pages.withColumn("doc_id", last_number.try_cast("bigint")).join(
+        load_corpus_table(spark, sf_dir, "labels"), "doc_id"
+    )
+    blocked = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    rules = mine_url_rules(labelled.select("url", blocked.alias("blocked")))
+    return judge_urls(pages, rules, LISTED_PREFIXES)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document gives away an item of the benchmark, and which one most of all."""
+    return find_contamination(_texts(spark, sf_dir), load_test_items(spark, sf_dir))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's score under a model that is trained on about six in seven of them."""
+    docs = _texts(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = ClassBigramModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(load_corpus_table(spark, sf_dir, "pages"))
+
+
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plain identifiers in each document, counted and digested, and all spans as text."""
     plain = F.filter("spans", lambda span: span.plain)
@@ -54,3 +101,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     verdicts = judge_quality(load_corpus_table(spark, sf_dir, "documents"))
     removed = F.size("removed_lines").cast("bigint")
     return verdicts.withColumn("n_removed_lines", removed).drop("removed_lines")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, linking those that share 85% of their three-word shingles."""
+    return group_near_duplicates(_texts(spark, sf_dir), Similarity(shingle_words=3, min_percent=85))

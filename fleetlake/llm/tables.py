@@ -13,3 +13,9 @@ TABLES = {
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table. Further columns in its files are ignored, and missing ones are null."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_test_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as completion tasks: each text is a `question` without a separate `answer`."""
+    items = load_corpus_table(spark, data_dir, "benchmark")
+    return items.selectExpr("item_id", "text AS question", "string(NULL) AS answer")
