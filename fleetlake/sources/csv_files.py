@@ -1,9 +1,11 @@
 """CSV files that may hold damaged lines, and CSV storage that gives back what was written.
 
-Incoming files are scanned line by line and split by Spark's CSV parser. A stray quote therefore
-spoils only its own line, large files stay splittable, and a rejected line can be kept as it came.
+Incoming files are scanned line by line, and one pattern splits lines of any length. A stray quote
+therefore spoils only its own line, large files stay splittable, and a rejected line can be kept as
+it came.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +18,7 @@ from pyspark.sql.types import DataType, StructType
 from fleetlake.functions.columns import computed_once
 from fleetlake.functions.parsing import parse_value
 from fleetlake.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from fleetlake.sources.files import arranged
 
 # A Unicode noncharacter, for parser options that cannot be switched off and must match no text.
 _NEVER = chr(0xFDD0)
@@ -40,10 +43,6 @@ LOSSLESS_READ = {
 # A CSV file with quoted line breaks, like a gzip file, is read by one task, so it is kept short.
 _ROWS_PER_FILE = 2_000_000
 
-# The parser fails the whole job on a line with this many fields.
-_PARSER_FIELD_LIMIT = 20480
-
-_UNSPLIT = "_corrupt_record"
 _INFERRED_TYPES = (INT, BIGINT, DOUBLE)
 
 
@@ -64,52 +63,57 @@ class Dialect:
     max_chars: int = 100
 
 
-def _split(line: Column, width: int, dialect: Dialect) -> Column:
-    options = {
-        "escape": dialect.escape,
-        "charToEscapeQuoteEscaping": _NEVER,
-        "columnNameOfCorruptRecord": _UNSPLIT,
-    }
-    # One surplus field is enough to show that a line has too many.
-    needed = F.regexp_extract(line, rf'\A(?:(?:"[^"]*+"|[^,])*+,?){{{width + 1}}}', 0)
-    line = F.when(F.octet_length(line) < _PARSER_FIELD_LIMIT, line).otherwise(needed)
-    if dialect.trim:
-        # The parser takes a quote as opening a field only if no padding stands before it.
-        unpadded = F.regexp_replace(line, '(^|,) +"', '$1"')
-        line = F.when(line.contains(' "'), unpadded).otherwise(line)
-    layout = schema_of(**{f"_{place}": STRING for place in range(width)}, **{_UNSPLIT: STRING})
-    return F.from_csv(line, layout.simpleString(), options)
+def _quoted(dialect: Dialect) -> str:
+    """A pattern for a quoted field, whose one group is the text between the quotes.
+
+    A quote that is never closed runs to the end of the line. No part of the pattern backtracks.
+    """
+    padding, escape = " *+" if dialect.trim else "", re.escape(dialect.escape)
+    return rf'{padding}"((?:{escape}"|[^"])*+)(?:"{padding}(?=,|\z)|\z)'
+
 
+def _split(line: Column, dialect: Dialect) -> Column:
+    """The fields of a line as written. Quotes that do not enclose a whole field are plain text."""
+    pattern = f",({_quoted(dialect)}|[^,]*+)"
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1)
 
-def _field(place: int, dialect: Dialect) -> Column:
-    text = F.col("_fields")[f"_{place}"]
-    if dialect.trim:
-        text = F.trim(text)
-    return F.when(~text.isin("", dialect.null_word or ""), text)
 
+def _text(written: Column, dialect: Dialect) -> Column:
+    quoted = rf"\A{_quoted(dialect)}"
+    inner = F.replace(F.regexp_extract(written, quoted, 1), F.lit(f'{dialect.escape}"'), F.lit('"'))
+    text = F.when(written.contains('"') & written.rlike(quoted), inner).otherwise(written)
+    return F.trim(text) if dialect.trim else text
 
-def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect) -> DataFrame:
+
+def parse_lines(
+    lines: DataFrame, schema: StructType, dialect: Dialect, with_texts: bool = False
+) -> DataFrame:
     """Add the typed fields of each `line`, null where unreadable, and the line's `fault`.
 
     The fault is null for a good line, otherwise the first that applies of `blank`, `field_count`,
     `too_long` and `bad_value`.
+
+    Args:
+        with_texts: Also add `texts`, a struct of the fields before they were typed.
     """
-    line = F.col("line")
-    fields = {f"_text{place}": _field(place, dialect) for place in range(len(schema))}
-    texts = list(map(F.col, fields))
+    line, written = F.col("line"), F.col("_fields")
+    fields = {f"_text{at}": _text(F.get(written, at), dialect) for at in range(len(schema))}
+    texts = [F.when(~F.col(name).isin("", dialect.null_word or ""), F.col(name)) for name in fields]
     values = [parse_value(text, to.dataType).alias(to.name) for text, to in zip(texts, schema)]
     unreadable = [text.isNotNull() & F.isnull(name) for text, name in zip(texts, schema.names)]
     fault = (
         F.when(F.trim(line) == "", "blank")
-        .when(F.col("_fields")[_UNSPLIT].isNotNull(), "field_count")
+        .when(F.size(written) != len(schema), "field_count")
         .when(reduce(or_, (F.length(text) > dialect.max_chars for text in texts)), "too_long")
         .when(reduce(or_, unreadable), "bad_value")
     )
+    untyped = F.struct(*(text.alias(name) for text, name in zip(texts, schema.names)))
+    added = [*schema.names, fault.alias("fault"), *([untyped.alias("texts")] if with_texts else [])]
     return (
-        lines.withColumn("_fields", _split(line, len(schema), dialect))
+        lines.withColumn("_fields", _split(line, dialect))
         .withColumns(fields)
         .select("*", computed_once(*values))
-        .select(*lines.columns, *schema.names, fault.alias("fault"))
+        .select(*lines.columns, *added)
     )
 
 
@@ -133,29 +137,67 @@ def read_clean_csv(
     return parsed.where(F.isnull("fault")).select(*schema.names)
 
 
+def find_header(
+    lines: DataFrame, known: Sequence[str], dialect: Dialect = Dialect()
+) -> tuple[str, list[str]] | None:
+    """The header line and its columns, of which the `known` ones are spelled as they are here.
+
+    It is the line that starts with a known column and names most of them, so that neither the order
+    of the lines nor a cut-off header matters. If no column is known, it is the first line.
+    """
+    spellings = {_bare(name): name for name in known}
+    if known:
+        fields = F.split(F.lower(F.translate("line", '_"', "")), ",")
+        first = F.lower(F.translate(F.substring_index("line", ",", 1), '_"', ""))
+        named = F.size(F.array_intersect(fields, F.lit(list(spellings))))
+        candidates = lines.where(first.isin(list(spellings))).groupBy("line").count()
+        lines = candidates.orderBy(named.desc(), F.size(fields), F.desc("count"), F.desc("line"))
+    columns = F.transform(_split(F.col("line"), dialect), lambda field: _text(field, dialect))
+    found = lines.select("line", columns).first()
+    return found and (found[0], [spellings.get(_bare(name), name) for name in found[1]])
+
+
 def read_inferred_csv(
     spark: SparkSession,
     path: str,
     required: Mapping[str, DataType] | None = None,
     dialect: Dialect = Dialect(),
+    known: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of the well-formed lines of files that all start with the same header.
+    """The rows of the well-formed lines of files that share one header.
 
-    Column names come from the header and types from the data. A column in `required` has the
-    type given there, and a line with another kind of value in it is malformed; without that, one
-    damaged number would turn the whole column into text. The header may spell such a column in
-    another case or without underscores.
+    Column names come from the header and types from the data. Without a header there are neither
+    rows nor columns.
+
+    Args:
+        required: Columns with a fixed type. A line with another kind of value there is malformed,
+            whereas one damaged number turns any other column into text.
+        known: Further columns that the header may spell in another case or without underscores.
     """
-    header = spark.read.csv(path, header=True, escape=dialect.escape).columns
     required = required or {}
-    spellings = {_bare(name): name for name in required}
-    names = [spellings.get(_bare(name), name) for name in header]
+    lines = _read_lines(spark, path)
+    if not (found := find_header(lines, [*required, *known], dialect)):
+        return lines.select().limit(0)
+    header, names = found
     schema = schema_of(**{name: required.get(name, STRING) for name in names})
-    lines = _read_lines(spark, path).where(F.translate("line", '"', "") != ",".join(header))
-    rows = parse_lines(lines, schema, dialect).where(F.isnull("fault")).select(*names)
+    parsed = parse_lines(lines.where(F.col("line") != header), schema, dialect)
+    rows = parsed.where(F.isnull("fault")).select(*names)
     return _narrow(rows, [name for name in names if name not in required])
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows whose values are readable as the types of `schema`. Missing columns are null."""
+    types = {field.name: field.dataType for field in rows.schema}
+    values = []
+    for name, kind in ((field.name, field.dataType) for field in schema):
+        value = F.col(name) if name in types else F.lit(None).cast(kind)
+        if types.get(name, kind) != kind:
+            value = parse_value(value.cast(STRING), kind)
+            rows = rows.where(F.isnull(name) | value.isNotNull())
+        values.append(value.alias(name))
+    return rows.select(*values)
+
+
 def _bare(name: str) -> str:
     return name.replace("_", "").lower()
 
@@ -184,5 +226,6 @@ def write_delimited(
     rows: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (), **options: str
 ) -> None:
     """Write CSV files whose values `LOSSLESS_READ` gives back unchanged."""
-    writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer = arranged(rows, partition_by).write
+    writer.options(maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.save(path, "csv", mode, list(partition_by), **_LOSSLESS_WRITE, **options)

@@ -1,18 +1,33 @@
-"""Read stored outputs that may not have been written yet."""
+"""Lay out stored outputs, and read those that may not have been written yet."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetlake.sources import folders
 
 
+def arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gives each partition a few well-sized files, and spreads a large one over many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls).limit(0)
 
 
+def listed_rows(spark: SparkSession, schema: StructType, rows: Sequence[tuple]) -> DataFrame:
+    """A table of a few rows. They are sent as Arrow data, so that no task has to start Python."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str
 ) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetlake.schemas import DATE, schema_of
 from fleetlake.sources import folders
 from fleetlake.sources.csv_files import LOSSLESS_READ, write_delimited
+from fleetlake.sources.files import arranged
 from fleetlake.sources.scratch import scratch_folder
 
 
@@ -17,11 +20,6 @@ def sql_string(text: str) -> str:
     return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
 
-def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gives each partition a few well-sized files, and spreads a large one over many tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 class Lake:
     """Names the zones' folders and keeps the catalog in step with them."""
 
@@ -57,7 +55,7 @@ class Lake:
         self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Create or replace a curated Parquet table, and return it as stored."""
-        _arranged(rows, partition_by).write.saveAsTable(
+        arranged(rows, partition_by).write.saveAsTable(
             self.table_name(name),
             format="parquet",
             mode="overwrite",
@@ -80,7 +78,14 @@ class Lake:
     def append_table(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a curated Parquet table. Partitions without new rows are not touched."""
         columns = self.open_table(name, rows.schema, partition_by).columns
-        _arranged(rows.select(*columns), partition_by).write.insertInto(self.table_name(name))
+        arranged(rows.select(*columns), partition_by).write.insertInto(self.table_name(name))
+
+    def replace_partition(self, rows: DataFrame, name: str, column: str, day: date) -> None:
+        """Make `rows` the rows of one date, in a Parquet table that `column` partitions by date."""
+        self.open_table(name, schema_of(*rows.schema, **{column: DATE}), [column])
+        rows.write.parquet(f"{self.table_path(name)}/{column}={day}", "overwrite")
+        table = self.table_name(name)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({column} = '{day}')")
 
     def ensure_table(
         self,

@@ -86,6 +86,7 @@ def _texts(values: tuple) -> list[str]:
 def _event_lines(rng: random.Random, events: list[tuple]) -> list[tuple]:
     header = ",".join(TABLES["truck_events"].names)
     lines = ["", "   ", "\t", "gateway restarted", ",,,,,,,", header]
+    lines += ['1,2,a"b' + "," * 30_000 + 'c"d', '1,2,x,3,4,"a, b",,5' + " " * 21_000]
     for event in events[:300] + events[:40]:
         fields = _texts(event)
         if time := event[6]:
@@ -158,7 +159,7 @@ def _trucks(rng: random.Random) -> list[tuple]:
 def _truck_lines(rng: random.Random, trucks: list[tuple]) -> list[tuple]:
     lines = ["", "1,2", "1,2,3,4,5,6,7", "9,+2,Diesel,4,m,6", "9, 2,Diesel,4,m,6"]
     lines += ['9,2,"a""b",4,m,6', "9,2147483648,Diesel,4,m,6", "9,2.0,Diesel,4,m,6"]
-    lines += ["9,2,na,4, m ,6"]
+    lines += ["9,2,na,4, m ,6", '1,2,a"b' + "," * 30_000 + 'c"d']
     for row in trucks:
         lines.append(",".join(f'"{text}"' if "," in text else text for text in _texts(row)))
     rng.shuffle(lines)

@@ -55,6 +55,31 @@ def test_enormous_lines_are_rejected_without_failing(spark):
     assert bag(parsed, "fault") == Counter(["field_count", "too_long"])
 
 
+@pytest.mark.parametrize("padding", [0, 10, 21_000])
+def test_padding_never_changes_a_verdict(spark, padding):
+    lines = {
+        '1,"a-"b,c,d"{},2': (1, 'a"b,c,d', 2, None),
+        '1,{}"a-"bcdefghijk",2': (1, 'a"bcdefghijk', 2, "too_long"),
+        '1,a"b,{}c"d': (1, 'a"b', None, "bad_value"),
+        '1,a"b' + "," * 30_000 + 'c"d{}': (1, 'a"b', None, "field_count"),
+    }
+    padded = frame(spark, "line string", [(line.format(" " * padding),) for line in lines])
+    assert bag(csv_files.parse_lines(padded, SCHEMA, PADDED).drop("line")) == Counter(lines.values())
+
+
+def test_text_inside_quotes_keeps_its_spaces(spark, tmp_path):
+    (tmp_path / "part.csv").write_text('1, "Elm, ""Old"" Road" ,2')
+    raw = csv_files.read_raw_csv(spark, str(tmp_path), SCHEMA)
+    assert bag(raw) == Counter([(1, 'Elm, "Old" Road', 2)])
+
+
+def test_inferred_columns_are_conformed_to_a_schema(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("579,1\nText,ID\n389,x\n12,3000000000\n7,\n")
+    inferred = csv_files.read_inferred_csv(spark, str(tmp_path), known=SCHEMA.names)
+    assert inferred.dtypes == [("text", "int"), ("id", "string")]
+    assert bag(csv_files.conform(inferred, SCHEMA)) == Counter([(1, "579", None), (None, "7", None)])
+
+
 def test_names_come_from_the_header_and_types_from_the_data(spark, tmp_path):
     header = "TruckId,small,large,share,code,name\n"
     (tmp_path / "a.csv").write_text(f"{header}1,5,5000000000,0.5,007,a\nT2,x,x,x,x,x\n")
