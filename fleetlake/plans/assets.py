@@ -1,24 +1,34 @@
 """The trucks as assets: changes in the register, how much each is used, and faulty units."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import DAY, SECOND, elapsed, utc_date, within
 from fleetlake.functions.columns import summed
-from fleetlake.plans.curation import cleanse_trucks, stored_truck_files
+from fleetlake.plans.curation import parse_truck_lines
 from fleetlake.plans.movement import find_trips
 from fleetlake.plans.vehicles import truck_records
+from fleetlake.schemas import TRUCKS
+from fleetlake.sources.csv_files import conform
 from fleetlake.sources.messages import parse_messages
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import load_table, load_tables
 
+# A unit that loses its clock starts again in 1970 or 2000. No true report is older than this.
+FIRST_TRUE_DATE = date(2001, 1, 1)
 
-def compare_registers(earlier: DataFrame, later: DataFrame) -> DataFrame:
+
+def compare_registers(earlier: DataFrame, later: DataFrame, rejected: DataFrame) -> DataFrame:
     """Each truck in either register, with its two odometer readings and the gravest `change`.
 
     An `odometer_rollback` or a `respecified` truck, whose fuel, model or year differs, needs a look
     before the maintenance rule can be trusted. A value that one register lacks is no difference.
+
+    Args:
+        rejected: The `truck_id` of each line of the later export that cleansing dropped. A truck
+            that has only such lines is `unreadable`, not `removed`.
     """
     old, new = F.col("old"), F.col("new")
     specification = ("product", "model", "model_year")
@@ -32,15 +42,18 @@ def compare_registers(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     change = (
         F.when(old.isNull(), "added")
+        .when(new.isNull() & F.col("was_rejected"), "unreadable")
         .when(new.isNull(), "removed")
         .when(new.odometer < old.odometer, "odometer_rollback")
         .when(F.greatest(*map(differs, specification)), "respecified")
         .when(new.odometer > old.odometer, "driven")
         .otherwise("unchanged")
     )
+    mentioned = rejected.select("truck_id", F.lit(True).alias("was_rejected")).distinct()
     return (
         records(earlier, "old")
         .join(records(later, "new"), "truck_id", "full")
+        .join(mentioned, "truck_id", "left")
         .select(
             "truck_id",
             change.alias("change"),
@@ -51,16 +64,19 @@ def compare_registers(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def utilization(events: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Each registered truck's trips, time on them, miles and share of idle reports.
+    """Each registered truck's trips, days in use, time on trips, miles and share of idle reports.
 
-    A truck that never reported has zeros, and no `idle_share` or `last_seen`.
+    A day in use is a UTC date with a report, unless the date comes from a reset clock. A truck that
+    never reported has zeros, and no `idle_share` or `last_seen`.
     """
+    day = utc_date("event_ts")
+    dated = events.where(day >= FIRST_TRUE_DATE)
+    days = dated.groupBy("truck_id").agg(F.count_distinct(day).alias("days_used"))
     usage = (
         find_trips(events)
         .groupBy("truck_id")
         .agg(
             F.count("*").alias("trip_count"),
-            F.count_distinct(utc_date("trip_start")).alias("days_used"),
             F.sum(elapsed("trip_start", "trip_end", SECOND)).alias("trip_seconds"),
             *summed("trip_miles"),
             (F.sum("idle_count") / F.sum("event_count")).alias("idle_share"),
@@ -69,7 +85,8 @@ def utilization(events: DataFrame, trucks: DataFrame) -> DataFrame:
     )
     registered = truck_records(trucks).select("truck_id")
     amounts = ["trip_count", "days_used", "trip_seconds", "trip_miles"]
-    return registered.join(usage, "truck_id", "left").fillna(0, amounts)
+    joined = registered.join(usage, "truck_id", "left").join(days, "truck_id", "left")
+    return joined.fillna(0, amounts).select("truck_id", *amounts, "idle_share", "last_seen")
 
 
 def clock_faults(messages: DataFrame, reset_after: timedelta = 365 * DAY) -> DataFrame:
@@ -98,8 +115,11 @@ def clock_faults(messages: DataFrame, reset_after: timedelta = 365 * DAY) -> Dat
 
 def truck_register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the vehicle register and its later export, rollbacks included."""
-    later = cleanse_trucks(spark, stored_truck_files(spark, data_dir))
-    return compare_registers(load_table(spark, data_dir, "trucks"), later)
+    earlier, lines = load_tables(spark, data_dir, "trucks", "truck_lines")
+    export = materialize(parse_truck_lines(lines).drop(*lines.columns), "export")
+    is_sound = F.isnull("fault")
+    later = conform(export.where(is_sound), TRUCKS)
+    return compare_registers(earlier, later, export.where(~is_sound))
 
 
 def truck_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

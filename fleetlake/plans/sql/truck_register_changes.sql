@@ -7,6 +7,8 @@ WITH exported AS (
 )
 SELECT coalesce(earlier.truck_id, later.truck_id) AS truck_id,
        CASE WHEN earlier.truck_id IS NULL THEN 'added'
+            WHEN later.truck_id IS NULL AND earlier.truck_id::VARCHAR IN (
+                SELECT trim(split_part(line, ',', 1), '"') FROM truck_lines) THEN 'unreadable'
             WHEN later.truck_id IS NULL THEN 'removed'
             WHEN later.odometer < earlier.odometer THEN 'odometer_rollback'
             WHEN lower(trim(earlier.product, ' ')) <> lower(trim(later.product, ' '))
