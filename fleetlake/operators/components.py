@@ -3,15 +3,18 @@
 Each pass merges every node into the member of its neighbourhood with the lowest hash, which removes
 a constant share of the nodes on any graph, long chains included (Bögeholz, Brand and Todor,
 "In-database connected component analysis", 2020). Before that, every task replaces the edges it
-holds by stars, as a combiner would, so most graphs need very few passes.
+holds by stars, as a combiner would. The number of tasks follows the edges that are left, and the
+passes end when these fit the bounded share of one task, so most graphs need very few.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.joins import lookup_join
+from fleetlake.settings import EDGES_PER_TASK
 from fleetlake.sources.scratch import materialize
 
 
@@ -20,31 +23,37 @@ def _rank(node: str, salt: int) -> Column:
 
 
 def _local_stars(edges: DataFrame, salt: int) -> DataFrame:
-    """Edges that connect the same nodes, with each Arrow batch reduced to stars."""
+    """Edges that connect the same nodes, with each partition reduced to stars around `b`."""
 
     # Nested, so that it is sent to executors by value and they need not have this package.
     def reduce_batches(batches):
         import numpy as np
         import pyarrow as pa
 
-        for batch in batches:
-            columns = [column.to_numpy() for column in batch.columns]
-            nodes, first, places = np.unique(columns[:2], return_index=True, return_inverse=True)
-            by_rank = np.argsort(np.concatenate(columns[2:])[first])
-            nodes, ends = nodes[by_rank], np.argsort(by_rank)[places].reshape(2, -1)
-            # Hook the higher-ranked root of each edge to the lower, then flatten the trees.
-            centre = np.arange(len(nodes))
-            while not np.array_equal(*(roots := centre[ends])):
-                np.minimum.at(centre, roots.max(axis=0), roots.min(axis=0))
-                while not np.array_equal(centre, centre[centre]):
-                    centre = centre[centre]
-            leaves = np.flatnonzero(centre != np.arange(len(nodes)))
-            yield pa.record_batch([nodes[leaves], nodes[centre[leaves]]], ["a", "b"])
+        if not (held := list(batches)):
+            return
+        columns = [column.to_numpy() for column in pa.concat_batches(held).columns]
+        nodes, first, places = np.unique(columns[:2], return_index=True, return_inverse=True)
+        by_rank = np.argsort(np.concatenate(columns[2:])[first])
+        nodes, ends = nodes[by_rank], np.argsort(by_rank)[places].reshape(2, -1)
+        # Hook the higher-ranked root of each edge to the lower, then flatten the trees.
+        centre = np.arange(len(nodes))
+        while not np.array_equal(*(roots := centre[ends])):
+            np.minimum.at(centre, roots.max(axis=0), roots.min(axis=0))
+            while not np.array_equal(centre, centre[centre]):
+                centre = centre[centre]
+        leaves = np.flatnonzero(centre != np.arange(len(nodes)))
+        yield pa.record_batch([nodes[leaves], nodes[centre[leaves]]], ["a", "b"])
 
     ranked_edges = edges.select("a", "b", _rank("a", salt), _rank("b", salt))
     return ranked_edges.mapInArrow(reduce_batches, "a bigint, b bigint")
 
 
+def _distinct_links(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
     """For every node of an edge, the lowest-ranked among itself and its neighbours."""
     lower = F.when(_rank("a", salt) <= _rank("b", salt), F.col("a")).otherwise(F.col("b"))
@@ -59,32 +68,41 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give every `node` its `component`, named by the lowest node in it, and the `node_count`.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """The `leader` that stands for the component of each `node`. A node without a row leads itself.
 
     Args:
-        nodes: One row per node, in a bigint column `node`.
-        edges: Undirected links between these nodes, in columns `a` and `b`.
+        edges: Undirected links in bigint columns `a` and `b`. They are read twice, so should be
+            stored, and should hardly repeat.
     """
-    between_nodes = F.col("a") != F.col("b")
+    per_task = EDGES_PER_TASK.value(edges.sparkSession)
     passes = []
     for salt in count():
-        links = edges.where(between_nodes).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        )
-        edges = materialize(_local_stars(links.distinct(), salt), "edges")
-        if edges.isEmpty():
+        tasks = math.ceil(edges.count() / per_task)
+        if tasks <= 1:
             break
-        leaders = materialize(_choose_leaders(edges, salt), "leaders")
-        passes.append(leaders)
-        edges = _follow(_follow(edges, "a", leaders), "b", leaders)
+        stars = materialize(_local_stars(edges.repartition(tasks, "a", "b"), salt), "stars")
+        passes.append(leaders := materialize(_choose_leaders(stars, salt), "leaders"))
+        contracted = _follow(_follow(stars, "a", leaders), "b", leaders)
+        edges = materialize(_distinct_links(contracted), "edges")
 
     # Going from the last pass to the first joins the small tables before the large ones.
-    passes.insert(0, nodes.select("node", F.col("node").alias("leader")))
-    roots = passes.pop()
+    roots = _local_stars(edges.coalesce(1), salt).toDF("node", "leader")
     while passes:
         roots = _follow(passes.pop(), "leader", roots)
-    roots = materialize(roots, "roots")
+    return materialize(roots, "roots")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give every `node` its `component`, named by the lowest node in it, and the `node_count`.
+
+    Args:
+        nodes: One row per node, in a bigint column `node`.
+        edges: Undirected links between these nodes, in columns `a` and `b`.
+    """
+    leaders = component_leaders(materialize(_distinct_links(edges), "edges"))
+    alone = nodes.select("node", F.col("node").alias("leader"))
+    roots = materialize(_follow(alone, "leader", leaders), "members")
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("node_count")
     )

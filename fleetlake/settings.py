@@ -20,8 +20,12 @@ class Setting:
 # A key with fewer rows is never cut into slices for a window calculation.
 MIN_SLICE_ROWS = Setting("spark.fleetlake.minSliceRows", 5000)
 
+# A task holds about this many edges of a graph at most.
+EDGES_PER_TASK = Setting("spark.fleetlake.edgesPerTask", 500_000)
+
 # A recorded feed is played in at least this many batches.
 REPLAY_BATCHES = Setting("spark.fleetlake.replayBatches", 3)
 
-# How far one partition of the queue may lag behind another. Watermarks wait this much longer.
+# How far one partition of the queue usually lags behind another. Watermarks wait this much longer.
+# Messages that lag further take a slower path to the same result.
 ARRIVAL_JITTER_SECONDS = Setting("spark.fleetlake.arrivalJitterSeconds", 60)

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from fleetlake.session import build_session
-from fleetlake.settings import MIN_SLICE_ROWS
+from fleetlake.settings import EDGES_PER_TASK, MIN_SLICE_ROWS
 from fleetlake.sources.lake import Lake
 from tests.awkward import awkward_fleet, write_tables
 
@@ -13,7 +13,7 @@ QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session with an odd time zone, and with slices so small that ordinary keys are cut."""
+    """A session with an odd time zone, in which even small keys and graphs are divided."""
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "fleetlake tests",
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             MIN_SLICE_ROWS.key: "12",
+            EDGES_PER_TASK.key: "30",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -34,14 +35,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def fleet_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_fleet_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
