@@ -1,12 +1,17 @@
-"""Route corridors, learned from where trucks drive, and the trips that leave them."""
+"""Route corridors, learned from where trucks have driven, and the trips that leave them.
+
+A route's corridor consists of the map cells that enough of its trips came near. It grows with every
+trip that ends, and each trip is judged by the corridor as it stood when the trip began. So no trip
+vouches for itself, and a later one never changes an earlier verdict.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import time_slot
-from fleetlake.functions.columns import summed
 from fleetlake.functions.geo import cell_id, grid_cell, has_valid_position, surrounding_cells
-from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.ordered import OrderedGroups, RunningSum
 from fleetlake.operators.selection import complete
 from fleetlake.operators.sessions import with_session_start
 from fleetlake.plans.movement import TRIP_GAP
@@ -16,81 +21,80 @@ from fleetlake.sources.tables import load_table
 # Cells of about two miles, the distance that a truck covers between two reports.
 CELLS_PER_DEGREE = 32
 
-# Sketches of this size count a few dozen trucks exactly, and any more to within about 3%.
-_REGISTER_BITS = 10
+_TRIP = ["truck_id", "route", "trip_start"]
 
 
-def _route_positions(events: DataFrame) -> DataFrame:
+def _visits(events: DataFrame) -> DataFrame:
+    """One row per trip and `cell`, with the number and times of its positions there."""
+    route = F.lower(F.trim(F.coalesce("route_name", F.lit(""))))
     located = events.where(has_valid_position()).withColumns(
-        {"route": F.lower(F.trim("route_name")), "cell": cell_id(*grid_cell(CELLS_PER_DEGREE))}
+        {"route": route, "cell": cell_id(*grid_cell(CELLS_PER_DEGREE))}
+    )
+    positions = complete(located, "route", "cell", "truck_id", "event_ts", "latitude", "longitude")
+    times = ("event_ts", "event_ts", TRIP_GAP, "trip_start")
+    return (
+        with_session_start(positions.distinct(), ["truck_id", "route"], *times)
+        .groupBy(*_TRIP, "cell")
+        .agg(
+            F.count("*").alias("positions"),
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+        )
     )
-    return complete(located, "route", "cell", "truck_id", "event_ts", "latitude", "longitude")
-
 
-def learn_corridors(history: DataFrame, fewest_trucks: int = 5, share: float = 0.05) -> DataFrame:
-    """Each `route`'s usual path, as one row per map `cell`.
 
-    It consists of the cells from which at least `share` of the route's trucks reported, and of the
-    cells next to them. It takes at least two trucks, so none can vouch for itself. Case and padding
-    of route names are ignored, and a route with fewer than `fewest_trucks` has no corridor yet.
-    """
-    # Sketches of trucks merge, so one pass gives the counts of both cells and routes.
-    sketches = (
-        _route_positions(history)
-        .groupBy("route", "cell")
-        .agg(F.hll_sketch_agg("truck_id", _REGISTER_BITS).alias("trucks"))
-    )
-    cells = materialize(sketches, "cells")
-    fleet = F.col("route_trucks")
-    fleets = cells.groupBy("route").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("trucks")).alias("route_trucks")
-    )
-    return (
-        lookup_join(cells, fleets.where(fleet >= fewest_trucks), ["route"])
-        .where(F.hll_sketch_estimate("trucks") >= F.greatest(share * fleet, F.lit(2)))
-        .select("route", F.explode(surrounding_cells(F.col("cell"))).alias("cell"))
-        .distinct()
+def _with_count_of_past(
+    rows: DataFrame, past: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """Add how many rows of `past` have the same keys and a `trip_end` before the `trip_start`."""
+    endings = past.groupBy(*keys, (F.unix_micros("trip_end") + 1).alias("time"))
+    timeline = rows.withColumn("time", F.unix_micros("trip_start")).unionByName(
+        endings.agg(F.count("*").alias("ended")), allowMissingColumns=True
     )
+    timeline = materialize(timeline, "timeline")
+    running = {name: RunningSum(F.zeroifnull("ended"))}
+    counted = OrderedGroups(timeline, keys, ["time"]).scan(timeline, **running)
+    return counted.where(F.isnull("ended")).select(*rows.columns, name)
 
 
-def find_deviations(events: DataFrame, corridors: DataFrame, detour_from: int = 3) -> DataFrame:
-    """The trips with positions outside their route's corridor, and when they were outside.
+def judge_trips(events: DataFrame, share: float = 0.15, detour_from: int = 3) -> DataFrame:
+    """Every trip with its positions outside the corridor, and its `kind`.
 
-    A trip with `detour_from` or more such positions is a `detour`. With fewer it is a `stray_fix`,
-    which points at the truck's unit more than at its driver.
+    Case and padding of route names are ignored, and trips without a name form one route. A trip is
+    `no_corridor` if none on its route had ended before it, and `on_route` if it stayed inside. With
+    `detour_from` or more positions outside it is a `detour`. With fewer it is a `stray_fix`, which
+    points at the truck's unit more than at its driver. `past_trips` tells how firm the verdict is.
+
+    Args:
+        share: A cell is in the corridor if this share of the past trips reached it or one beside it.
     """
-    positions = _route_positions(events).distinct()
-    off_ts = F.when(F.isnull("inside"), F.col("event_ts"))
-    trip = ["truck_id", "route"]
-    legs = (
-        positions.join(corridors.withColumn("inside", F.lit(True)), ["route", "cell"], "left")
-        .groupBy(*trip, time_slot("event_ts", TRIP_GAP).alias("slot"))
-        .agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("position_count"),
-            F.count(off_ts).alias("off_count"),
-            F.min(off_ts).alias("first_off_ts"),
-            F.max(off_ts).alias("last_off_ts"),
-        )
+    visits = materialize(_visits(events), "visits")
+    trips = visits.groupBy(*_TRIP).agg(F.max("last_ts").alias("trip_end"))
+    trips = materialize(_with_count_of_past(trips, trips, ["route"], "past_trips"), "trips")
+    visits = visits.join(trips, _TRIP)
+    near = F.explode(surrounding_cells(F.col("cell"))).alias("cell")
+    passed = visits.select(*_TRIP, "trip_end", near).distinct()
+
+    is_off = F.col("passed_by") < F.greatest(share * F.col("past_trips"), F.lit(1))
+    kind = (
+        F.when(F.col("past_trips") == 0, "no_corridor")
+        .when(F.col("off_count") >= detour_from, "detour")
+        .when(F.col("off_count") > 0, "stray_fix")
+        .otherwise("on_route")
     )
-    trips = (
-        with_session_start(legs, trip, "first_ts", "last_ts", TRIP_GAP, "trip_start")
-        .groupBy(*trip, "trip_start")
+    return (
+        _with_count_of_past(visits, passed, ["route", "cell"], "passed_by")
+        .groupBy(*_TRIP, "trip_end", "past_trips")
         .agg(
-            F.max("last_ts").alias("trip_end"),
-            *summed("position_count", "off_count"),
-            F.min("first_off_ts").alias("first_off_ts"),
-            F.max("last_off_ts").alias("last_off_ts"),
+            F.sum("positions").alias("position_count"),
+            F.sum(F.when(is_off, F.col("positions")).otherwise(0)).alias("off_count"),
+            F.min(F.when(is_off, F.col("first_ts"))).alias("first_off_ts"),
+            F.max(F.when(is_off, F.col("last_ts"))).alias("last_off_ts"),
         )
-        .where(F.col("off_count") > 0)
+        .withColumn("kind", kind)
     )
-    kind = F.when(F.col("off_count") >= detour_from, "detour").otherwise("stray_fix")
-    learned = corridors.select("route").distinct()
-    return lookup_join(trips, learned, ["route"]).select(*trips.columns, kind.alias("kind"))
 
 
 def route_corridor_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each route's usual path from the stored events and report the trips that leave it."""
-    events = load_table(spark, data_dir, "truck_events")
-    return find_deviations(events, materialize(learn_corridors(events), "corridors"))
+    """The trips that leave their route's usual path, and those whose route had none yet."""
+    return judge_trips(load_table(spark, data_dir, "truck_events")).where("kind != 'on_route'")

@@ -2,21 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.sources.scratch import cached
+from fleetlake.functions.vectors import sparse_vector_sql
+from fleetlake.sources.scratch import materialize
 
-# A rarer word is noise and gets no weight of its own. That also bounds the solver's matrix.
-_VOCABULARY = {"minDF": 0.002, "vocabSize": 2000}
+# Words are hashed to this many weights, so there is no vocabulary to cut and no word is dropped.
+_WORD_WEIGHTS = 1 << 16
 
 
 def _words(column: str) -> str:
-    """SQL for the lower-case words of a text column, each marked with the column's name."""
-    return rf"transform(split(lower(trim(ifnull({column}, ''))), '[\\s,]+'), w -> '{column}:' || w)"
+    """SQL for a text column's lower-case words and its whole value, marked with its name.
+
+    Two values differ in a word and as a whole, so one clash of hashes does not confuse them.
+    """
+    text = f"lower(trim(ifnull({column}, '')))"
+    words = rf"transform(split({text}, '[\\s,]+'), word -> '{column}:' || word)"
+    return f"array_append({words}, '{column}=' || {text})"
+
+
+def _features(numbers: Sequence[str], texts: Sequence[str]) -> str:
+    """A statement that adds `features`: the given expressions, then a 1 for each hashed word."""
+    words, first = f"concat({', '.join(map(_words, texts))})", len(numbers)
+    slots = f"transform({words}, word -> {first} + pmod(hash(word), {_WORD_WEIGHTS}))"
+    vector = sparse_vector_sql(
+        first + _WORD_WEIGHTS,
+        f"concat(array({', '.join(map(str, range(first)))}), _slots)",
+        f"concat(array({', '.join(numbers)}), array_repeat(1D, size(_slots)))",
+    )
+    hashed = f"SELECT *, sort_array(array_distinct({slots})) AS _slots FROM __THIS__"
+    return f"SELECT *, {vector} AS features FROM ({hashed})"
 
 
 def fit_linear(
@@ -27,34 +48,39 @@ def fit_linear(
     family: str,
     penalty: float,
 ) -> PipelineModel:
-    """Fit a generalised linear model that adds a `prediction` to any rows with these columns.
+    """Fit a linear model with which `estimate` can score any rows that have these columns.
 
-    A missing number is replaced by the examples' mean, and a text counts by its words. If the
-    examples have no two different labels, the model predicts their one label, or null without any.
+    A missing number is replaced by the examples' mean, and a text counts by its words, however rare.
+    If the examples have no two different labels, the model gives their one label, or else null.
 
     Args:
         family: `gaussian` for a quantity, `binomial` for a probability.
-        penalty: The strength of the ridge penalty.
+        penalty: The ridge penalty on the summed loss. It holds back a word that few examples have.
     """
-    varies, constant, *means = examples.agg(
-        F.min(label) < F.max(label), F.max(label), *map(F.avg, numbers)
+    moments = (F.array(F.avg(name), F.stddev_pop(name)) for name in numbers)
+    count, varies, constant, *scales = examples.agg(
+        F.count("*"), F.min(label) < F.max(label), F.max(label), *moments
     ).first()
     if not varies:
         value = "NULL" if constant is None else constant
         statement = f"SELECT *, CAST({value} AS DOUBLE) AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
 
-    filled = [f"ifnull({name}, {mean or 0}D) AS _{name}" for name, mean in zip(numbers, means)]
-    words = f"concat({', '.join(map(_words, texts))}) AS _words"
-    encoder = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {', '.join(filled)}, {words} FROM __THIS__"),
-            CountVectorizer(inputCol="_words", outputCol="_terms", binary=True, **_VOCABULARY),
-            VectorAssembler(
-                inputCols=[*(f"_{name}" for name in numbers), "_terms"], outputCol="features"
-            ),
-        ]
-    ).fit(examples)
-    regression = GeneralizedLinearRegression(family=family, labelCol=label, regParam=penalty)
-    with cached(encoder.transform(examples).select("features", label)) as encoded:
-        return PipelineModel([*encoder.stages, regression.fit(encoded)])
+    scaled = [
+        f"ifnull(({name} - {mean or 0}D) / {spread or 1}D, 0D)"
+        for name, (mean, spread) in zip(numbers, scales)
+    ]
+    encoder = SQLTransformer(statement=_features(scaled, texts))
+    regression = {"gaussian": LinearRegression, "binomial": LogisticRegression}[family](
+        labelCol=label, regParam=penalty / count, standardization=False, maxIter=60
+    )
+    encoded = encoder.transform(examples).select("features", label).hint("rebalance")
+    return PipelineModel([encoder, regression.fit(materialize(encoded, "examples"))])
+
+
+def estimate(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the quantity or probability that a model from `fit_linear` expects, as `prediction`."""
+    scored = model.transform(rows)
+    if "probability" in scored.columns:
+        return scored.withColumn("prediction", vector_to_array("probability")[1])
+    return scored

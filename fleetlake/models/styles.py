@@ -1,20 +1,17 @@
 """Driving styles: groups of drivers with a similar mix of violations."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import sum_if
 from fleetlake.functions.events import is_violation
+from fleetlake.functions.vectors import sparse_vector_sql
+from fleetlake.operators.ordered import number_rows
 from fleetlake.operators.selection import distinct_with
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import load_table
 
-# Types beyond the most common are misspellings, and share one dimension of the mix.
-_OWN_DIMENSIONS = 32
-
 # K-means can settle on a poor grouping, so the best of a few starts is kept.
 _STARTS = 3
 
@@ -26,15 +23,23 @@ def violation_tallies(events: DataFrame) -> DataFrame:
 
 
 def _mixes(tallies: DataFrame, fewest: int) -> DataFrame:
-    by_type = tallies.groupBy("event_type").agg(F.sum("count").alias("count"))
-    common = by_type.orderBy(F.desc("count"), "event_type").take(_OWN_DIMENSIONS)
-    kind, names = F.col("event_type"), [row.event_type for row in common]
-    dimensions = [*(kind == name for name in names), ~kind.isin(names)]
-    mix = F.array(*(sum_if(matches, "count") / F.sum("count") for matches in dimensions))
+    """Each driver's `violation_count`, and as `features` their share of every type there is."""
+    types = tallies.select(F.lit(True).alias("all"), "event_type").distinct()
+    types = materialize(number_rows(types, ["all"], ["event_type"], "place"), "types")
+    features = sparse_vector_sql(
+        types.count(),
+        "transform(tallies, tally -> tally.place - 1)",
+        "transform(tallies, tally -> tally.count / violation_count)",
+    )
     return (
-        tallies.groupBy("driver_id")
-        .agg(F.sum("count").alias("violation_count"), mix.alias("mix"))
+        tallies.join(types, "event_type")
+        .groupBy("driver_id")
+        .agg(
+            F.sum("count").alias("violation_count"),
+            F.sort_array(F.collect_list(F.struct("place", "count"))).alias("tallies"),
+        )
         .where(F.col("violation_count") >= fewest)
+        .selectExpr("driver_id", "violation_count", f"{features} AS features")
     )
 
 
@@ -43,11 +48,10 @@ def cluster_drivers(tallies: DataFrame, clusters: int = 4, fewest: int = 10) ->
     mixes = materialize(_mixes(tallies, fewest), "mixes")
     if mixes.isEmpty():
         return mixes.select("driver_id", "violation_count", F.lit(0).alias("cluster"))
-    points = mixes.withColumn("features", array_to_vector("mix"))
     k_means = KMeans(k=clusters, predictionCol="cluster")
-    fits = (k_means.fit(points, {k_means.seed: seed}) for seed in range(_STARTS))
+    fits = (k_means.fit(mixes, {k_means.seed: seed}) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("driver_id", "violation_count", "cluster")
+    return best.transform(mixes).select("driver_id", "violation_count", "cluster")
 
 
 def mean_mixes(tallies: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.events import event_counts, is_idle
-from fleetlake.models.linear import fit_linear
+from fleetlake.models.linear import estimate, fit_linear
+from fleetlake.models.store import ModelStore
 from fleetlake.operators.selection import distinct_with
 from fleetlake.plans.vehicles import truck_records
-from fleetlake.sources.scratch import materialize, scratch_folder
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import load_table, load_tables
 
+BREAKDOWN_MODEL = "breakdown_risk"
+
 # Shares of few events are mostly noise, so each is damped as if this many more had been uneventful.
 _DAMPING_EVENTS = 20
 
@@ -54,13 +57,18 @@ def fit_breakdown_model(features: DataFrame, breakdowns: DataFrame) -> PipelineM
     """Logistic regression of `broke_down` on the `wear_features` of trucks not held out."""
     examples = features.where(~F.col("held_out")).join(breakdowns, "truck_id")
     numbers = ["odometer", "mpg", "model_year", "violation_share", "idle_share", "evidence"]
-    return fit_linear(examples, "broke_down", numbers, ["product", "model"], "binomial", 0.05)
+    return fit_linear(examples, "broke_down", numbers, ["product", "model"], "binomial", 20.0)
+
+
+def saved_breakdown_model(spark: SparkSession) -> PipelineModel:
+    """The model that `breakdown_risk_model` last saved, in this or in an earlier application."""
+    return PipelineModel.load(ModelStore(spark, BREAKDOWN_MODEL).newest())
 
 
 def score_breakdown_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each truck's probability of a breakdown; even odds if there was nothing to learn from."""
     risk = F.round(F.coalesce("prediction", F.lit(0.5)), _SCORE_PLACES)
-    return model.transform(features).select("truck_id", "held_out", risk.alias("risk"))
+    return estimate(model, features).select("truck_id", "held_out", risk.alias("risk"))
 
 
 def predict_mpg(trucks: DataFrame) -> DataFrame:
@@ -68,10 +76,10 @@ def predict_mpg(trucks: DataFrame) -> DataFrame:
     register = materialize(_register(trucks), "register")
     examples = register.where(~F.col("held_out") & F.isnotnull("mpg"))
     model = fit_linear(
-        examples, "mpg", ["odometer", "model_year"], ["product", "model"], "gaussian", 0.02
+        examples, "mpg", ["odometer", "model_year"], ["product", "model"], "gaussian", 1.0
     )
     predicted = F.round(F.greatest("prediction", F.lit(_LOWEST_MPG)), _SCORE_PLACES)
-    return model.transform(register).select(
+    return estimate(model, register).select(
         "truck_id", "mpg", "held_out", predicted.alias("predicted_mpg")
     )
 
@@ -81,14 +89,17 @@ def breakdown_risk_model(
 ) -> DataFrame:
     """Learn which trucks are likely to fail, save the model, and score every truck.
 
-    `PipelineModel.load(model_path)` gives the model back for `score_breakdown_risk`.
+    It goes to `model_path` or else to the `ModelStore`, where `saved_breakdown_model` finds it.
     """
     trucks, events, breakdowns = load_tables(
         spark, data_dir, "trucks", "truck_events", "truck_breakdowns"
     )
     features = materialize(wear_features(trucks, events), "features")
     model = fit_breakdown_model(features, breakdowns)
-    model.save(model_path or scratch_folder(spark, "breakdown-model"))
+    if model_path:
+        model.save(model_path)
+    else:
+        ModelStore(spark, BREAKDOWN_MODEL).save(model.save)
     return score_breakdown_risk(model, features)
 
 

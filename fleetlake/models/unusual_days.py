@@ -22,15 +22,28 @@ CONCERNS = {
     "extra_logged_hours": "fatigue",
     "violation_share": "misuse",
     "miles_per_report": "misuse",
+    "long_report_share": "faulty_unit",
     "truck_count": "stolen_login",
 }
 
+# The least spread of each measure. However regular a driver is, a change of this size is ordinary:
+# one swap of trucks raises no concern.
+_LEAST_SPREADS = {
+    "active_hours": 1.0,
+    "night_hours": 1.0,
+    "extra_logged_hours": 5.0,
+    "violation_share": 0.05,
+    "miles_per_report": 0.25,
+    "long_report_share": 0.05,
+    "truck_count": 0.5,
+}
+
 # The 48 slots of a day fit the bits of one number.
 _SLOT = 30 * MINUTE
 
 _DAYTIME_HOURS = (5, 21)
 
-# More miles than this in one report are a fault of the unit.
+# Reports of more miles than this would swamp the mean, so they have a measure of their own.
 _PLAUSIBLE_MILES = 10
 
 # A share of few events is mostly noise, so it is damped as if this many more had been safe.
@@ -45,10 +58,14 @@ def driver_days(events: DataFrame, timesheet: DataFrame) -> DataFrame:
     slot = F.pmod(time_slot("event_ts", _SLOT), F.lit(DAY // _SLOT)).cast("int")
     slot_bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
     is_night = ~local_hour("event_ts", FLEET_TIME_ZONE).between(*_DAYTIME_HOURS)
+    is_plausible = F.col("miles").between(0, _PLAUSIBLE_MILES)
 
     def hours_in(slots: str) -> Column:
         return F.bit_count(F.bit_or(slots)) * (_SLOT / HOUR)
 
+    def share_of(count: str) -> Column:
+        return F.sum(count) / (F.sum("event_count") + _DAMPING_EVENTS)
+
     days = (
         distinct_with(events, "driver_id", "event_ts")
         .groupBy("driver_id", event_date(), "truck_id")
@@ -56,14 +73,18 @@ def driver_days(events: DataFrame, timesheet: DataFrame) -> DataFrame:
             *event_counts(),
             F.bit_or(slot_bit).alias("slots"),
             F.bit_or(F.when(is_night, slot_bit).otherwise(0)).alias("night_slots"),
-            sum_if(F.col("miles").between(0, _PLAUSIBLE_MILES), "miles").alias("miles"),
+            sum_if(is_plausible, "miles").alias("miles"),
+            F.count_if(is_plausible).alias("plausible_count"),
+            F.count_if(F.col("miles") > _PLAUSIBLE_MILES).alias("long_count"),
         )
         .groupBy("driver_id", "event_date")
         .agg(
-            *summed("event_count", "violation_count"),
+            *summed("event_count"),
+            share_of("violation_count").alias("violation_share"),
+            share_of("long_count").alias("long_report_share"),
             hours_in("slots").alias("active_hours"),
             hours_in("night_slots").alias("night_hours"),
-            (F.sum("miles") / F.sum("event_count")).alias("miles_per_report"),
+            F.try_divide(F.sum("miles"), F.sum("plausible_count")).alias("miles_per_report"),
             F.count("truck_id").alias("truck_count"),
         )
     )
@@ -71,15 +92,30 @@ def driver_days(events: DataFrame, timesheet: DataFrame) -> DataFrame:
     weeks = weekly_totals(timesheet.distinct()).select(
         "driver_id", "week", (F.col("hours_logged") - usual_hours).alias("extra_logged_hours")
     )
-    share = F.col("violation_count") / (F.col("event_count") + _DAMPING_EVENTS)
     return (
-        days.withColumns({"week": F.weekofyear("event_date"), "violation_share": share})
+        days.withColumn("week", F.weekofyear("event_date"))
         .join(weeks, ["driver_id", "week"], "left")
-        .fillna(0, "extra_logged_hours")
+        .fillna(0, ["extra_logged_hours", "miles_per_report"])
         .select("driver_id", "event_date", "event_count", *CONCERNS)
     )
 
 
+def _fleet_norms(days: DataFrame) -> list[tuple[float, float]]:
+    """For each measure, the median driver's mean, and mean squared distance from that.
+
+    Every login has one vote, so a shared one that is on half the fleet moves neither.
+    """
+
+    def medians(values: list[Column]) -> list[float]:
+        means = (F.avg(value).alias(name) for value, name in zip(values, CONCERNS))
+        middles = (F.percentile_approx(name, 0.5) for name in CONCERNS)
+        return [value or 0.0 for value in days.groupBy("driver_id").agg(*means).agg(*middles).first()]
+
+    centres = medians([F.col(name) for name in CONCERNS])
+    variances = medians([(F.col(name) - centre) ** 2 for name, centre in zip(CONCERNS, centres)])
+    return list(zip(centres, variances))
+
+
 def _excess(measure: str, fleet_mean: float, fleet_variance: float) -> Column:
     """By how many standard deviations a day lies above the norm learned from the driver's others.
 
@@ -89,7 +125,7 @@ def _excess(measure: str, fleet_mean: float, fleet_variance: float) -> Column:
     weight = F.count("*").over(history) - 1 + _FLEET_DAYS
     mean = (F.sum(value).over(history) - value) / weight
     squares = F.sum(value * value).over(history) - value * value + _FLEET_DAYS * fleet_variance
-    spread = F.sqrt(F.greatest(squares / weight - mean * mean, F.lit(1e-9)))
+    spread = F.sqrt(F.greatest(squares / weight - mean * mean, F.lit(_LEAST_SPREADS[measure] ** 2)))
     return F.greatest((value - mean) / spread, F.lit(0.0))
 
 
@@ -99,11 +135,8 @@ def score_days(days: DataFrame, threshold: float = 4.0) -> DataFrame:
     The score is the length of the vector of all excesses. A driver with few days is judged mostly
     by the fleet's norm, and one with many by their own.
     """
-    fleet = days.agg(*(F.array(F.avg(name), F.var_pop(name)) for name in CONCERNS)).first()
-    excesses = [
-        _excess(name, mean or 0.0, variance or 0.0).alias(name)
-        for name, (mean, variance) in zip(CONCERNS, fleet)
-    ]
+    norms = _fleet_norms(days)
+    excesses = [_excess(name, *norm).alias(name) for name, norm in zip(CONCERNS, norms)]
     excess = F.col("excess")
     score = F.round(F.sqrt(reduce(add, (excess[name] ** 2 for name in CONCERNS))), 4)
     strongest = F.greatest(
