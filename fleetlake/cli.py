@@ -1,4 +1,4 @@
-"""Run the nightly job, a streaming job or a single query."""
+"""Run a batch job, a streaming job, a single query, or SQL over the lake."""
 
 import argparse
 import inspect
@@ -10,10 +10,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlake import queries
+from fleetlake.plans.catalog import open_catalog
 from fleetlake.plans.dimensions import CurrentDrivers
 from fleetlake.plans.driver_feeds import SourceTable
+from fleetlake.plans.ledger import LEDGER
 from fleetlake.plans.nightly import NightlySources, measure_outputs, run_nightly
+from fleetlake.plans.payroll_run import run_payroll
+from fleetlake.plans.resync import resync_drivers
+from fleetlake.queries import QUERIES
 from fleetlake.schemas import DRIVERS, TIMESHEET
 from fleetlake.session import build_session
 from fleetlake.sources.documents import ElasticsearchIndexes
@@ -28,6 +32,7 @@ from fleetlake.streaming.feed import DistinctViolations, EventLog, FeedHealth
 from fleetlake.streaming.job import BATCH_INTERVAL, StreamJob
 from fleetlake.streaming.live import LiveViolations, Lookups
 from fleetlake.streaming.profiles import ProfiledViolations
+from fleetlake.streaming.relay import FileRelay, read_line_folder
 
 # The streaming jobs that need nothing but the queue.
 MONITORS = {
@@ -52,24 +57,29 @@ def _json_file(path: str) -> dict:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = getattr(queries, args.name)(spark, args.data)
+    result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
-def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    database = Database(**args.jdbc)
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    open_catalog(spark, args.lake, args.database)
+    spark.sql(args.statement).show(truncate=40)
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace, schema: StructType) -> DataFrame:
+    table = args.driver_table if schema is DRIVERS else args.timesheet_table
+    return Database(**args.jdbc).read_table(spark, table, args.split_by).toDF(*schema.names)
 
-    def extract(table: str, schema: StructType) -> DataFrame:
-        return database.read_table(spark, table, args.split_by).toDF(*schema.names)
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     sources = NightlySources(
         event_files=args.events,
         truck_files=args.trucks,
-        timesheet=extract(args.timesheet_table, TIMESHEET),
-        drivers=SourceTable(extract(args.driver_table, DRIVERS)),
+        timesheet=_extract(spark, args, TIMESHEET),
+        drivers=SourceTable(_extract(spark, args, DRIVERS)),
     )
     lake = Lake(spark, args.lake, args.database)
     try:
@@ -78,6 +88,28 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
         # Intermediate copies of driver rows are not masked, so they must not outlive the run.
         discard_scratch(spark)
     measure_outputs(outputs).show()
+    entries = lake.read_table(LEDGER)
+    entries.where(entries.run_date == args.run_date).groupBy("source").sum().show()
+
+
+def _payroll(spark: SparkSession, args: argparse.Namespace) -> None:
+    timesheet, drivers = (_extract(spark, args, schema) for schema in (TIMESHEET, DRIVERS))
+    run_payroll(Lake(spark, args.lake, args.database), timesheet, drivers).orderBy("week").show(53)
+
+
+def _resync(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = Lake(spark, args.lake, args.database)
+    CurrentDrivers(lake).table.require_loaded()
+    resync_drivers(lake, _extract(spark, args, DRIVERS)).groupBy("finding").count().show()
+
+
+def _run_stream(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None:
+    job.start(stream, None if args.once else timedelta(seconds=args.interval)).awaitTermination()
+    job.result().show(truncate=40)
+
+
+def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
+    _run_stream(FileRelay(spark, args.root), read_line_folder(spark, args.events), args)
 
 
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
@@ -87,8 +119,7 @@ def _follow(job: StreamJob, args: argparse.Namespace) -> None:
         messages = read_message_folder(job.spark, args.messages)
     else:
         messages = read_payload_folder(job.spark, args.payloads)
-    job.start(messages, None if args.once else timedelta(seconds=args.interval)).awaitTermination()
-    job.result().show(truncate=40)
+    _run_stream(job, messages, args)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,46 +141,71 @@ def _lake_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--lake", required=True, help="root folder of the raw and curated zones")
     options.add_argument("--database", default="fleet", help="catalog database of its tables")
+    options.add_argument("--metastore", help="URI of a Hive metastore that also lists the tables")
     return options
 
 
-def _stream_options() -> argparse.ArgumentParser:
+def _source_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False, parents=[_lake_options()])
+    options.add_argument("--jdbc", required=True, type=_json_file, help="JSON file with the url")
+    options.add_argument("--timesheet-table", default="timesheet")
+    options.add_argument("--driver-table", default="drivers")
+    options.add_argument("--split-by", default="driver_id", help="their driver id column")
+    return options
+
+
+def _job_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--root", required=True, help="folder for the checkpoint and output")
+    seconds = BATCH_INTERVAL.total_seconds()
+    options.add_argument("--interval", type=float, default=seconds, help="seconds between batches")
+    options.add_argument("--once", action="store_true", help="work off the backlog, then stop")
+    return options
+
+
+def _stream_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False, parents=[_job_options()])
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", type=_json_file, help="JSON file with servers and topics")
     source.add_argument("--messages", help="folder that receives Parquet files of messages")
     source.add_argument("--payloads", help="folder that receives text files of payloads")
-    seconds = BATCH_INTERVAL.total_seconds()
-    options.add_argument("--interval", type=float, default=seconds, help="seconds between batches")
-    options.add_argument("--once", action="store_true", help="work off the backlog, then stop")
     return options
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    lake, stream = _lake_options(), _stream_options()
+    lake, source, stream = _lake_options(), _source_options(), _stream_options()
 
     commands.add_parser("list", help="name and describe all queries")
 
     query = commands.add_parser("query", help="run one query over a folder of input tables")
-    query.add_argument("name", choices=queries.__all__, metavar="name")
+    query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result; otherwise a few rows are shown")
     query.set_defaults(run=_query)
 
-    nightly = commands.add_parser("nightly", parents=[lake], help="run the nightly load")
+    sql = commands.add_parser("sql", parents=[lake], help="run SQL over the nightly job's tables")
+    sql.add_argument("statement")
+    sql.set_defaults(run=_sql)
+
+    nightly = commands.add_parser("nightly", parents=[source], help="run the nightly load")
     nightly.add_argument("--events", required=True, help="path of the event CSV files")
     nightly.add_argument("--trucks", required=True, help="path of the register's CSV files")
-    nightly.add_argument("--jdbc", required=True, type=_json_file, help="JSON file with the url")
-    nightly.add_argument("--timesheet-table", default="timesheet")
-    nightly.add_argument("--driver-table", default="drivers")
-    nightly.add_argument("--split-by", default="driver_id", help="their driver id column")
     nightly.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
     nightly.add_argument("--clear-ssn", action="store_true", help="leave the risk report unmasked")
     nightly.set_defaults(run=_nightly)
 
+    payroll = commands.add_parser("payroll", parents=[source], help="publish the weekly pay")
+    payroll.set_defaults(run=_payroll)
+
+    resync = commands.add_parser("resync", parents=[source], help="repair the current drivers")
+    resync.set_defaults(run=_resync)
+
+    relay = commands.add_parser("relay", parents=[_job_options()], help="send files as messages")
+    relay.add_argument("--events", required=True, help="folder that receives event CSV files")
+    relay.set_defaults(run=_relay)
+
     live = commands.add_parser("live", parents=[lake, stream], help="publish violation indexes")
     live.add_argument("--elasticsearch", type=_json_file, help="JSON file with the nodes")
     live.set_defaults(run=_live)
@@ -169,7 +225,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run a command, in the given session or in a new one."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name in queries.__all__:
-            print(f"{name}: {inspect.getdoc(getattr(queries, name)).splitlines()[0]}")
-    else:
-        args.run(spark or build_session(f"fleetlake {args.command}"), args)
+        for name, query in QUERIES.items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return
+    settings = {}
+    if uri := getattr(args, "metastore", None):
+        settings["spark.sql.catalogImplementation"] = "hive"
+        settings["spark.hadoop.hive.metastore.uris"] = uri
+    args.run(spark or build_session(f"fleetlake {args.command}", settings), args)

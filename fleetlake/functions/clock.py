@@ -74,9 +74,18 @@ def local_weekday(instant: Column | str, zone: str) -> Column:
     return F.weekday(utc_date(F.from_utc_timestamp(instant, zone)))
 
 
-def unpadded_text(instant: Column | str) -> Column:
-    """`instant` in UTC without zero padding or fraction, like `2024-3-5 7:4:0`."""
+def _formatted(instant: Column | str, layout: str) -> Column:
     day = [part(utc_date(instant)) for part in (F.year, F.month, F.dayofmonth)]
     hands = {HOUR: 24, MINUTE: 60, SECOND: 60}
     clock = [F.pmod(time_slot(instant, unit), F.lit(turn)) for unit, turn in hands.items()]
-    return F.when(F.isnotnull(instant), F.format_string("%d-%d-%d %d:%d:%d", *day, *clock))
+    return F.when(F.isnotnull(instant), F.format_string(layout, *day, *clock))
+
+
+def utc_text(instant: Column | str) -> Column:
+    """`instant` in UTC without its fraction, like `2024-03-05 07:04:00`."""
+    return _formatted(instant, "%04d-%02d-%02d %02d:%02d:%02d")
+
+
+def unpadded_text(instant: Column | str) -> Column:
+    """`instant` in UTC without zero padding or fraction, like `2024-3-5 7:4:0`."""
+    return _formatted(instant, "%d-%d-%d %d:%d:%d")

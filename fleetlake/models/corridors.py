@@ -66,7 +66,8 @@ def judge_trips(events: DataFrame, share: float = 0.15, detour_from: int = 3) ->
     points at the truck's unit more than at its driver. `past_trips` tells how firm the verdict is.
 
     Args:
-        share: A cell is in the corridor if this share of the past trips reached it or one beside it.
+        share: A cell is in the corridor if this share of the past trips reached it or one beside
+            it.
     """
     visits = materialize(_visits(events), "visits")
     trips = visits.groupBy(*_TRIP).agg(F.max("last_ts").alias("trip_end"))

@@ -50,8 +50,9 @@ def fit_linear(
 ) -> PipelineModel:
     """Fit a linear model with which `estimate` can score any rows that have these columns.
 
-    A missing number is replaced by the examples' mean, and a text counts by its words, however rare.
-    If the examples have no two different labels, the model gives their one label, or else null.
+    A missing number is replaced by the examples' mean, and a text counts by its words, however
+    rare. If the examples have no two different labels, the model gives their one label, or else
+    null.
 
     Args:
         family: `gaussian` for a quantity, `binomial` for a probability.

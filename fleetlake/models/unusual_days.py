@@ -108,8 +108,9 @@ def _fleet_norms(days: DataFrame) -> list[tuple[float, float]]:
 
     def medians(values: list[Column]) -> list[float]:
         means = (F.avg(value).alias(name) for value, name in zip(values, CONCERNS))
-        middles = (F.percentile_approx(name, 0.5) for name in CONCERNS)
-        return [value or 0.0 for value in days.groupBy("driver_id").agg(*means).agg(*middles).first()]
+        drivers = days.groupBy("driver_id").agg(*means)
+        middles = drivers.agg(*(F.percentile_approx(name, 0.5) for name in CONCERNS))
+        return [value or 0.0 for value in middles.first()]
 
     centres = medians([F.col(name) for name in CONCERNS])
     variances = medians([(F.col(name) - centre) ** 2 for name, centre in zip(CONCERNS, centres)])

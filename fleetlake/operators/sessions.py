@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import time_slot, within
@@ -11,6 +11,16 @@ from fleetlake.operators.joins import lookup_join
 from fleetlake.sources.scratch import materialize
 
 
+def session_start(keys: Sequence[str], first: str, last: str, gap: timedelta) -> Column:
+    """The start of the session of each row that covers the times from `first` to `last`.
+
+    Rows may overlap. All rows of a key are put in order in one task, so they must be few.
+    """
+    in_time = Window.partitionBy(*keys).orderBy(first)
+    reached = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return F.max(F.when(within(reached, first, gap), None).otherwise(F.col(first))).over(in_time)
+
+
 def with_session_start(
     rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: timedelta, name: str
 ) -> DataFrame:
@@ -24,8 +34,5 @@ def with_session_start(
     slots = slotted.groupBy(*keys, "_slot").agg(
         F.min(first).alias("_first"), F.max(last).alias("_last")
     )
-    in_time = Window.partitionBy(*keys).orderBy("_slot")
-    continues = within(F.lag("_last").over(in_time), "_first", gap)
-    starts = slots.withColumn("_start", F.when(continues, None).otherwise(F.col("_first")))
-    sessions = starts.select(*keys, "_slot", F.max("_start").over(in_time).alias(name))
+    sessions = slots.select(*keys, "_slot", session_start(keys, "_first", "_last", gap).alias(name))
     return lookup_join(slotted, sessions, [*keys, "_slot"], "left").select(*rows.columns, name)

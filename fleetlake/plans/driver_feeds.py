@@ -1,15 +1,16 @@
 """Where the driver dimensions get their rows: one full extract, then the changes of each night."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import DAY, SECOND, start_of_day
-from fleetlake.operators.scd import changed_since
+from fleetlake.functions.clock import DAY, SECOND, start_of_day, within
+from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.scd import changed_since, merge_current
 from fleetlake.schemas import DRIVERS
 from fleetlake.sources.files import read_files
 from fleetlake.sources.lake import Lake
@@ -22,32 +23,43 @@ FIRST_LOAD_DATE = date(2024, 3, 20)
 
 @dataclass(frozen=True)
 class LoadId:
-    """Names a load. As text, the full load sorts first and the nightly ones follow by date."""
+    """Names a load. As text, the full load sorts first and the nightly ones follow by date.
+
+    A repair sorts right after the load whose result it mends.
+    """
 
     load_date: date
     is_full: bool = False
+    repair: int = 0
 
     def __str__(self) -> str:
-        return f"{'full' if self.is_full else 'nightly'}-{self.load_date.isoformat()}"
+        name = f"{'full' if self.is_full else 'nightly'}-{self.load_date.isoformat()}"
+        return f"{name}-repair{self.repair:04d}" if self.repair else name
 
     @classmethod
     def parse(cls, text: str) -> Self:
         """The id that `str` turned into `text`."""
-        kind, _, day = text.partition("-")
-        return cls(date.fromisoformat(day), kind == "full")
+        name, _, repair = text.partition("-repair")
+        kind, _, day = name.partition("-")
+        return cls(date.fromisoformat(day), kind == "full", int(repair or 0))
+
+    def next_repair(self) -> Self:
+        """The id for a repair of what this load left."""
+        return replace(self, repair=self.repair + 1)
 
 
 @dataclass(frozen=True)
 class DriverLoad:
-    """The driver rows that one load takes from the source."""
+    """The driver rows that one load takes from the source, and their number if it is known."""
 
     load_id: LoadId
     rows: DataFrame
+    row_count: int | None = None
 
     @cached_property
     def is_empty(self) -> bool:
         """Whether the load found nothing."""
-        return self.rows.isEmpty()
+        return self.rows.isEmpty() if self.row_count is None else not self.row_count
 
 
 class DriverFeed(Protocol):
@@ -56,6 +68,9 @@ class DriverFeed(Protocol):
     def loads(self, after: LoadId | None, through: date) -> list[DriverLoad]:
         """The loads that follow the last one taken, up to a date, oldest first."""
 
+    def skipped_rows(self, load: LoadId) -> int:
+        """How many rows were read for a load but were too old to belong to it."""
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -78,6 +93,10 @@ class SourceTable:
         changes = changed_since(self.drivers, "updated_at", start_of_day(through), look_back)
         return [DriverLoad(LoadId(through), changes)]
 
+    def skipped_rows(self, load: LoadId) -> int:
+        """None, since the database does not send the rows that are too old."""
+        return 0
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -94,9 +113,28 @@ class ChangeLog:
         return cls(*load_tables(spark, data_dir, "drivers", "driver_updates"))
 
     @cached_property
+    def _nights(self) -> dict[date, Row]:
+        """How many rows each night `found`, and how many of them its load has `taken`."""
+        counts = self.updates.groupBy("run_date").agg(
+            F.count("*").alias("found"), F.count_if(_is_taken(self.look_back)).alias("taken")
+        )
+        return {night.run_date: night for night in counts.collect()}
+
+    @property
     def run_dates(self) -> list[date]:
         """The nights that the log covers, in order."""
-        return sorted(row.run_date for row in self.updates.select("run_date").distinct().collect())
+        return sorted(self._nights)
+
+    def skipped_rows(self, load: LoadId) -> int:
+        """The rows that a night found although they were not changed within its look-back."""
+        night = None if load.is_full else self._nights.get(load.load_date)
+        return night.found - night.taken if night else 0
+
+    def source_rows(self) -> DataFrame:
+        """The source table as it is now: each driver's rows of the last night that found any."""
+        last_nights = self.updates.groupBy("driver_id").agg(F.max("run_date").alias("run_date"))
+        newest = lookup_join(self.updates, last_nights, ["driver_id", "run_date"]).drop("run_date")
+        return merge_current(self.drivers, newest, ["driver_id"])
 
     def loads(self, after: LoadId | None = None, through: date = date.max) -> list[DriverLoad]:
         """The full load and one load per logged night."""
@@ -104,10 +142,15 @@ class ChangeLog:
         for day in (day for day in self.run_dates if day <= through):
             logged = self.updates.where(F.col("run_date") == day).drop("run_date")
             changes = changed_since(logged, "updated_at", start_of_day(day), self.look_back)
-            found.append(DriverLoad(LoadId(day), changes))
+            found.append(DriverLoad(LoadId(day), changes, self._nights[day].taken))
         return [load for load in found if after is None or str(load.load_id) > str(after)]
 
 
+def landed_extracts(lake: Lake) -> LoadFolders:
+    """The driver loads in the raw zone."""
+    return LoadFolders(lake.spark, lake.raw_path("drivers"))
+
+
 def land_extracts(
     lake: Lake, feed: DriverFeed, through: date, applied: str = ""
 ) -> list[DriverLoad]:
@@ -115,7 +158,7 @@ def land_extracts(
 
     Every dimension and every rerun thus sees the same rows, even if the source has moved on.
     """
-    extracts = LoadFolders(lake.spark, lake.raw_path("drivers"))
+    extracts = landed_extracts(lake)
     last = extracts.last()
     for load in feed.loads(LoadId.parse(last) if last else None, through):
         load.rows.to(DRIVERS).write.parquet(extracts.path(str(load.load_id)), "overwrite")
@@ -127,11 +170,14 @@ def land_extracts(
     ]
 
 
+def _is_taken(look_back: timedelta) -> Column:
+    run_clock = F.timestamp_seconds(F.unix_date("run_date").cast("long") * (DAY // SECOND))
+    return within("updated_at", run_clock, look_back)
+
+
 def nightly_deltas(updates: DataFrame, look_back: timedelta = DAY) -> DataFrame:
     """The logged rows that their night's load takes, with its date as `load_date`."""
-    run_clock = F.timestamp_seconds(F.unix_date("run_date").cast("long") * (DAY // SECOND))
-    changes = changed_since(updates, "updated_at", run_clock, look_back)
-    return changes.withColumnRenamed("run_date", "load_date")
+    return updates.where(_is_taken(look_back)).withColumnRenamed("run_date", "load_date")
 
 
 def driver_delta_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def driver_profiles(drivers: DataFrame) -> DataFrame:
     return drivers.select("driver_id", "name", "ssn", "location", "certified", wage)
 
 
-def _is_certified() -> Column:
+def is_paid_hourly() -> Column:
+    """Whether the driver is certified. All others are paid by the mile."""
     return F.col("certified").eqNullSafe("Y")
 
 
@@ -58,7 +59,7 @@ def _earned(hours: Column, miles: Column, hourly: Decimal, per_mile: Decimal) ->
 
 
 def _pay(hours: Column, miles: Column, hourly: Decimal, per_mile: Decimal) -> Column:
-    by_hour = _is_certified().cast("int")
+    by_hour = is_paid_hourly().cast("int")
     return _earned(hours * by_hour, miles * (1 - by_hour), hourly, per_mile)
 
 
@@ -99,8 +100,8 @@ def overpayments(
         F.sum(F.col("miles_logged") * F.col("copies")).alias("miles_claimed"),
     )
     profiles = drivers.groupBy("driver_id").agg(
-        F.count_if(_is_certified()).alias("hourly_rows"),
-        F.count_if(~_is_certified()).alias("mileage_rows"),
+        F.count_if(is_paid_hourly()).alias("hourly_rows"),
+        F.count_if(~is_paid_hourly()).alias("mileage_rows"),
         F.max(F.struct("updated_at", "certified")).certified.alias("certified"),
     )
     paid_hours = F.col("hours_claimed") * F.col("hourly_rows")

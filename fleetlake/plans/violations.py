@@ -21,10 +21,14 @@ def unsafe_events(events: DataFrame) -> DataFrame:
     return events.where(is_violation())
 
 
-def offenders_in(lookup: DataFrame, violations: DataFrame) -> DataFrame:
-    """The lookup's rows for the violations' drivers, who in a micro-batch are few of the fleet."""
-    ids = violations.select("driver_id").distinct()
-    return lookup_join(lookup, ids, ["driver_id"], "left_semi")
+def offenders(violations: DataFrame) -> DataFrame:
+    """The ids of the violations' drivers, who in a micro-batch are few of the fleet."""
+    return violations.select("driver_id").distinct()
+
+
+def rows_of(driver_ids: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The lookup's rows for the given drivers."""
+    return lookup_join(lookup, driver_ids, ["driver_id"], "left_semi")
 
 
 def average_driven() -> Column:
@@ -47,8 +51,8 @@ def violation_details(violations: DataFrame, totals: DataFrame, drivers: DataFra
     tallies = violations.groupBy(*PATTERN).agg(
         F.count("*").alias("events"), F.sum("miles").alias("miles")
     )
-    profiles = offenders_in(drivers, violations).groupBy("driver_id", *PROFILE).count()
-    context = offenders_in(totals, violations).join(profiles, "driver_id", "left")
+    profiles = drivers.groupBy("driver_id", *PROFILE).count()
+    context = totals.join(profiles, "driver_id", "left")
     copies = F.coalesce("count", F.lit(1))
     return (
         lookup_join(tallies, context, ["driver_id"])
@@ -67,7 +71,7 @@ def violation_details(violations: DataFrame, totals: DataFrame, drivers: DataFra
 
 def violation_locations(violations: DataFrame, drivers: DataFrame) -> DataFrame:
     """Each distinct violation of a known driver, shaped for a map, once per name of the driver."""
-    names = offenders_in(drivers, violations).select("driver_id", "name").distinct()
+    names = drivers.select("driver_id", "name").distinct()
     return lookup_join(violations.select(*EVENTS.names).distinct(), names, ["driver_id"]).select(
         *PATTERN,
         "longitude",

@@ -1,200 +1,143 @@
 """All ready-made queries. Each takes a session and the folder of input tables."""
 
-from fleetlake.models.corridors import route_corridor_deviations
-from fleetlake.models.forecast import violation_rate_forecast
-from fleetlake.models.styles import driver_style_clusters
-from fleetlake.models.trucks import breakdown_risk_model, fuel_economy_model
-from fleetlake.models.unusual_days import unusual_driver_days
-from fleetlake.plans.assets import truck_clock_faults, truck_register_changes, truck_utilization
-from fleetlake.plans.curation import (
-    archive_raw_events,
-    curate_events,
-    curate_timesheet,
-    curate_trucks,
-    event_line_quarantine,
-)
-from fleetlake.plans.dashboards import (
-    multi_truck_incidents,
-    violation_dashboard_totals,
-    violation_hotspots,
-    violations_by_hour_of_week,
-)
-from fleetlake.plans.dimensions import driver_scd1_load, driver_scd2_load, masked_driver_dimension
-from fleetlake.plans.drill import driver_load_restart
-from fleetlake.plans.driver_feeds import driver_delta_extract
-from fleetlake.plans.driver_history import (
-    driver_change_audit,
-    driver_text_export,
-    driver_validity_periods,
-    violations_with_driver_version,
-)
-from fleetlake.plans.estimates import (
-    approx_active_drivers,
-    approx_delivery_delay,
-    approx_frequent_offenders,
-    violation_audit_sample,
-)
-from fleetlake.plans.movement import (
-    concurrent_driver_logins,
-    driver_truck_stints,
-    gps_jumps,
-    idle_spells,
-    speed_state_report,
-    truck_trips,
-)
-from fleetlake.plans.networks import (
-    driver_truck_pools,
-    duplicate_driver_identities,
-    fastest_travel_times,
-    stop_sites,
-)
-from fleetlake.plans.nightly import daily_batch_load
-from fleetlake.plans.privacy import (
-    address_hash_collisions,
-    digest_ages,
-    mask_emails,
-    mask_phone_suffix,
-    normalize_phones,
-    sql_masked_view,
-)
-from fleetlake.plans.quality import (
-    batch_stream_reconciliation,
-    daily_event_quality,
-    load_stage_counts,
-    orphan_ids,
-    preview_events,
-)
-from fleetlake.plans.repair import late_event_backfill, violation_index_rebuild
-from fleetlake.plans.safety import (
-    certification_safety_comparison,
-    driver_safety_scorecard,
-    event_type_transitions,
-    rolling_violation_rate,
-    top_offenders_per_route,
-    violations_by_hours_worked,
-)
-from fleetlake.plans.timesheets import (
-    driver_totals,
-    payroll_overpayment,
-    timesheet_telemetry_check,
-    weekly_hours_breaches,
-    weekly_payroll,
-)
-from fleetlake.plans.vehicles import (
-    driver_risk_report,
-    maintenance_by_main_truck,
-    maintenance_report,
-    route_fuel_use,
-)
-from fleetlake.plans.violations import stored_violation_counts
-from fleetlake.streaming.activity import stream_driver_shifts, stream_silent_trucks
-from fleetlake.streaming.alerts import stream_overspeed_follow_ups, stream_violation_bursts
-from fleetlake.streaming.boards import (
-    stream_driver_scoreboard,
-    stream_route_windows,
-    stream_truck_positions,
-)
-from fleetlake.streaming.drill import stream_restart_recovery
-from fleetlake.streaming.feed import (
-    stream_distinct_violations,
-    stream_feed_health,
-    stream_parse_messages,
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetlake.models import arrivals, corridors, forecast, styles, trucks, unusual_days
+from fleetlake.plans import (
+    assets,
+    curation,
+    dashboards,
+    dimensions,
+    drill,
+    driver_feeds,
+    driver_history,
+    estimates,
+    movement,
+    networks,
+    nightly,
+    payroll_run,
+    privacy,
+    quality,
+    repair,
+    resync,
+    safety,
+    timesheets,
+    unassigned,
+    vehicles,
+    violations,
 )
-from fleetlake.streaming.live import (
-    live_violation_job,
-    stream_violation_counts,
-    stream_violation_details,
-    stream_violation_locations,
+from fleetlake.streaming import activity, alerts, boards, feed, handover, live, profiles, relay
+from fleetlake.streaming import drill as stream_drill
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_LISTED = (
+    arrivals.trip_arrival_model,
+    corridors.route_corridor_deviations,
+    forecast.violation_rate_forecast,
+    styles.driver_style_clusters,
+    trucks.breakdown_risk_model,
+    trucks.fuel_economy_model,
+    unusual_days.unusual_driver_days,
+    assets.truck_clock_faults,
+    assets.truck_register_changes,
+    assets.truck_utilization,
+    curation.archive_raw_events,
+    curation.curate_events,
+    curation.curate_timesheet,
+    curation.curate_trucks,
+    curation.event_line_quarantine,
+    dashboards.multi_truck_incidents,
+    dashboards.violation_dashboard_totals,
+    dashboards.violation_hotspots,
+    dashboards.violations_by_hour_of_week,
+    dimensions.driver_scd1_load,
+    dimensions.driver_scd2_load,
+    dimensions.masked_driver_dimension,
+    drill.driver_load_restart,
+    driver_feeds.driver_delta_extract,
+    driver_history.driver_change_audit,
+    driver_history.driver_text_export,
+    driver_history.driver_validity_periods,
+    driver_history.violations_with_driver_version,
+    estimates.approx_active_drivers,
+    estimates.approx_delivery_delay,
+    estimates.approx_frequent_offenders,
+    estimates.violation_audit_sample,
+    movement.concurrent_driver_logins,
+    movement.driver_truck_stints,
+    movement.gps_jumps,
+    movement.idle_spells,
+    movement.speed_state_report,
+    movement.truck_trips,
+    networks.driver_truck_pools,
+    networks.duplicate_driver_identities,
+    networks.fastest_travel_times,
+    networks.stop_sites,
+    nightly.daily_batch_load,
+    nightly.nightly_load_ledger,
+    payroll_run.source_payroll_job,
+    privacy.address_hash_collisions,
+    privacy.digest_ages,
+    privacy.mask_emails,
+    privacy.mask_phone_suffix,
+    privacy.normalize_phones,
+    privacy.sql_masked_view,
+    quality.batch_stream_reconciliation,
+    quality.daily_event_quality,
+    quality.load_stage_counts,
+    quality.orphan_ids,
+    quality.preview_events,
+    repair.late_event_backfill,
+    repair.violation_index_rebuild,
+    resync.driver_dimension_resync,
+    safety.certification_safety_comparison,
+    safety.driver_safety_scorecard,
+    safety.event_type_transitions,
+    safety.rolling_violation_rate,
+    safety.top_offenders_per_route,
+    safety.violations_by_hours_worked,
+    timesheets.driver_totals,
+    timesheets.payroll_overpayment,
+    timesheets.timesheet_telemetry_check,
+    timesheets.weekly_hours_breaches,
+    timesheets.weekly_payroll,
+    unassigned.unassigned_driving_review,
+    vehicles.driver_risk_report,
+    vehicles.maintenance_by_main_truck,
+    vehicles.maintenance_report,
+    vehicles.route_fuel_use,
+    violations.stored_violation_counts,
+    activity.stream_driver_shifts,
+    activity.stream_silent_trucks,
+    alerts.stream_overspeed_follow_ups,
+    alerts.stream_violation_bursts,
+    boards.stream_driver_scoreboard,
+    boards.stream_route_windows,
+    boards.stream_truck_positions,
+    stream_drill.stream_restart_recovery,
+    feed.stream_distinct_violations,
+    feed.stream_feed_health,
+    feed.stream_parse_messages,
+    handover.nightly_live_handover,
+    live.live_violation_job,
+    live.stream_violation_counts,
+    live.stream_violation_details,
+    live.stream_violation_locations,
+    profiles.stream_lookup_refresh,
+    profiles.stream_masked_driver_upserts,
+    relay.stream_file_relay,
 )
-from fleetlake.streaming.profiles import stream_lookup_refresh, stream_masked_driver_upserts
 
-__all__ = [
-    "address_hash_collisions",
-    "approx_active_drivers",
-    "approx_delivery_delay",
-    "approx_frequent_offenders",
-    "archive_raw_events",
-    "batch_stream_reconciliation",
-    "breakdown_risk_model",
-    "certification_safety_comparison",
-    "concurrent_driver_logins",
-    "curate_events",
-    "curate_timesheet",
-    "curate_trucks",
-    "daily_batch_load",
-    "daily_event_quality",
-    "digest_ages",
-    "driver_change_audit",
-    "driver_delta_extract",
-    "driver_load_restart",
-    "driver_risk_report",
-    "driver_safety_scorecard",
-    "driver_scd1_load",
-    "driver_scd2_load",
-    "driver_style_clusters",
-    "driver_text_export",
-    "driver_totals",
-    "driver_truck_pools",
-    "driver_truck_stints",
-    "driver_validity_periods",
-    "duplicate_driver_identities",
-    "event_line_quarantine",
-    "event_type_transitions",
-    "fastest_travel_times",
-    "fuel_economy_model",
-    "gps_jumps",
-    "idle_spells",
-    "late_event_backfill",
-    "live_violation_job",
-    "load_stage_counts",
-    "maintenance_by_main_truck",
-    "maintenance_report",
-    "mask_emails",
-    "mask_phone_suffix",
-    "masked_driver_dimension",
-    "multi_truck_incidents",
-    "normalize_phones",
-    "orphan_ids",
-    "payroll_overpayment",
-    "preview_events",
-    "rolling_violation_rate",
-    "route_corridor_deviations",
-    "route_fuel_use",
-    "speed_state_report",
-    "sql_masked_view",
-    "stop_sites",
-    "stored_violation_counts",
-    "stream_distinct_violations",
-    "stream_driver_scoreboard",
-    "stream_driver_shifts",
-    "stream_feed_health",
-    "stream_lookup_refresh",
-    "stream_masked_driver_upserts",
-    "stream_overspeed_follow_ups",
-    "stream_parse_messages",
-    "stream_restart_recovery",
-    "stream_route_windows",
-    "stream_silent_trucks",
-    "stream_truck_positions",
-    "stream_violation_bursts",
-    "stream_violation_counts",
-    "stream_violation_details",
-    "stream_violation_locations",
-    "timesheet_telemetry_check",
-    "top_offenders_per_route",
-    "truck_clock_faults",
-    "truck_register_changes",
-    "truck_trips",
-    "truck_utilization",
-    "unusual_driver_days",
-    "violation_audit_sample",
-    "violation_dashboard_totals",
-    "violation_hotspots",
-    "violation_index_rebuild",
-    "violation_rate_forecast",
-    "violations_by_hour_of_week",
-    "violations_by_hours_worked",
-    "violations_with_driver_version",
-    "weekly_hours_breaches",
-    "weekly_payroll",
-]
+QUERIES: dict[str, Query] = dict(sorted((query.__name__, query) for query in _LISTED))
+
+__all__ = list(QUERIES)
+
+
+def __getattr__(name: str) -> Query:
+    """Offer each query as an attribute of this module."""
+    if name not in QUERIES:
+        raise AttributeError(f"there is no query named {name}")
+    return QUERIES[name]

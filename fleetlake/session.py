@@ -17,11 +17,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this encoding lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state grows with the fleet, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -47,9 +42,14 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def side_by_side(spark: SparkSession, *stages: Callable[[], None]) -> None:
+def side_by_side(spark: SparkSession, *stages: Callable[[], object]) -> list:
     """Run independent Spark actions at once. When all have ended, raise the first failure."""
+
+    def in_session(stage: Callable[[], object]) -> object:
+        # Spark looks up registered data sources in the active session of the calling thread.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return stage()
+
     with ThreadPoolExecutor(len(stages)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
-    for run in runs:
-        run.result()
+        runs = [pool.submit(inheritable_thread_target(spark)(in_session), each) for each in stages]
+    return [run.result() for run in runs]

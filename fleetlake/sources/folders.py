@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     files, location = locate(spark, source)
     if not files.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolders:
+    """Folders that their holder has made in this run. These are the only ones that it removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, path: str) -> None:
+        """Note a folder that is about to be made. One that is there already is not the holder's."""
+        if not exists(self._spark, path):
+            self._made.add(path)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of `paths` that were claimed."""
+        for path in self._made.intersection(paths):
+            files, location = locate(self._spark, path)
+            files.delete(location, True)
+            self._made.remove(path)

@@ -5,6 +5,8 @@ that stops before its marker is invisible and is simply written again. The marke
 data, so a restart needs nothing but the lake's root folder.
 """
 
+from collections import Counter
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,19 @@ class LoadFolders:
         """The ids of the complete loads, oldest first."""
         return folders.names_in(self._spark, f"{self._root}/_finished")
 
+    def present(self) -> list[str]:
+        """The ids of the complete loads whose folders have not been expired, oldest first."""
+        names = set(folders.names_in(self._spark, self._root))
+        return [load_id for load_id in self.finished() if f"load_id={load_id}" in names]
+
+    def row_counts(self, load_ids: Collection[str]) -> Counter[str]:
+        """The number of rows in each of some Parquet loads."""
+        if not load_ids:
+            return Counter()
+        reader = self._spark.read.schema(schema_of(load_id=STRING)).option("basePath", self._root)
+        counts = reader.parquet(*map(self.path, load_ids)).groupBy("load_id").count()
+        return Counter(dict(counts.collect()))
+
     def last(self) -> str:
         """The id of the newest complete load, or empty text, which sorts before any id."""
         return max(self.finished(), default="")
@@ -55,8 +70,8 @@ class SnapshotTable:
         self._schema = schema
         self.loads = LoadFolders(lake.spark, lake.table_path(name))
         lake.ensure_table(name, schema, path=f"{lake.table_path(name)}/empty")
-        if newest := self.loads.last():
-            self._show(newest)
+        self._shown = ""
+        self._show(self.loads.last())
 
     def require_loaded(self) -> Self:
         """This table, or an error if nothing was ever published, as under a mistyped lake root."""
@@ -71,6 +86,11 @@ class SnapshotTable:
             return no_rows(self._lake.spark, self._schema)
         return self._lake.spark.read.schema(self._schema).parquet(self.loads.path(load_id))
 
+    def read_by_name(self) -> DataFrame:
+        """The newest contents, through the catalog, also if another application published them."""
+        self._show(self.loads.last())
+        return self._lake.read_table(self._name)
+
     def stage(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Write the next contents without showing them yet, and return them as stored."""
         return snapshot(rows.to(self._schema), self.loads.path(load_id))
@@ -88,8 +108,11 @@ class SnapshotTable:
         return stored
 
     def _show(self, load_id: str) -> None:
+        if load_id == self._shown:
+            return
         table, location = self._lake.table_name(self._name), sql_string(self.loads.path(load_id))
         self._lake.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        self._shown = load_id
 
 
 class AppendTable:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The uniquely named folders that this process has made.
 _own_folders: list[str] = []
+# Those of the innermost `temporary_scratch` block of this thread.
+_block_folders: ContextVar[list[str]] = ContextVar("block_folders")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,15 +33,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that nothing else uses, grouped with the application's others."""
     application = spark.sparkContext.applicationId
     folder = f"{_shared_folder(spark)}/fleetlake-{application}/{label}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    _block_folders.get(_own_folders).append(folder)
     return folder
 
 
+def _remove_all(spark: SparkSession, made: list[str]) -> None:
+    while made:
+        files, location = folders.locate(spark, made.pop())
+        files.delete(location, True)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Results that read them become invalid."""
-    while _own_folders:
-        files, location = folders.locate(spark, _own_folders.pop())
-        files.delete(location, True)
+    _remove_all(spark, _own_folders)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside a `with` block when it ends."""
+    token = _block_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _block_folders.reset(token)
+        _remove_all(spark, made)
 
 
 def snapshot(rows: DataFrame, path: str) -> DataFrame:

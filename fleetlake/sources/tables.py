@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.schemas import TABLES
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table. The declared schema saves a job to discover it."""
@@ -15,6 +17,14 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table's own files as a stream, for jobs to which the order makes no difference."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # A stream takes a single file only as the match of a pattern.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.load(pattern, "parquet", TABLES[name], maxBytesPerTrigger=batch_bytes)
+
+
 def register_views(**tables: DataFrame) -> None:
     """Expose each table to the session's SQL under its keyword."""
     for name, rows in tables.items():

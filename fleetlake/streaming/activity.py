@@ -1,130 +1,164 @@
-"""Stretches of activity in the live feed: drivers' shifts and trucks' silences."""
+"""Stretches of activity in the live feed: drivers' shifts and trucks' silences.
 
-from abc import abstractmethod
-from typing import ClassVar
+Both jobs store pieces of sessions, which reading joins up. A message that comes in late is one more
+piece, so it extends or bridges sessions however long ago they seemed to end.
+"""
+
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fleetlake.functions.clock import HOUR, MINUTE, duration_text, within
+from fleetlake.functions.clock import DAY, HOUR, MINUTE, duration_text, time_slot, truncate, within
+from fleetlake.operators.sessions import session_start
 from fleetlake.schemas import BIGINT, TIMESTAMP, schema_of
 from fleetlake.sources import folders
 from fleetlake.sources.files import no_rows
 from fleetlake.sources.messages import decode_messages
 from fleetlake.streaming.job import StreamJob, arrival_jitter, timely_events
 from fleetlake.streaming.replay import replay_messages
-from fleetlake.streaming.sinks import BatchLog
+from fleetlake.streaming.sinks import MergeTable
 
 REST_BETWEEN_SHIFTS = 10 * HOUR
 SHIFT_LIMIT = 14 * HOUR
 SILENCE = 30 * MINUTE
 
 
-class SessionJob(StreamJob):
-    """A job on Spark's session windows.
-
-    A session is appended to the output once the watermark shows that it has ended. Until then it
-    is only in the job's state, which `sessions` reads as well.
-    """
-
-    # One key, then plain minimums, maximums or counts, whose state is their value.
-    SCHEMA: ClassVar[StructType]
+class SessionPieces:
+    """Stored pieces of sessions that pauses of more than `gap` separate.
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.ended = BatchLog(spark, self.output, self.SCHEMA)
+    Pieces that start in one time slot of that width are merged when they are stored. A key thus has
+    no more pieces than the calendar has slots, however busy it is.
 
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """Group the stream by a key and a session window, with the aggregates in schema order."""
+    Args:
+        schema: The key, a piece's first and last time, and further columns.
+        combine: The aggregate that merges each further column.
+    """
 
-    def plan(self, stream: DataFrame) -> DataStreamWriter:
-        return self.aggregate(stream).writeStream.foreachBatch(self.ended.append)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        gap: timedelta,
+        **combine: Callable[[str], Column],
+    ):
+        key, first, last, *_ = schema.names
+        functions = {first: F.min, last: F.max, **combine}
+        self._key = key
+        self._aggregates = [function(name).alias(name) for name, function in functions.items()]
+        self._start = session_start([key], first, last, gap)
+        slot = truncate(first, gap)
+        self.table = MergeTable(
+            spark,
+            path,
+            schema,
+            lambda pieces: pieces.groupBy(key, slot).agg(*self._aggregates),
+            part=time_slot(slot, DAY),
+        )
 
-    def sessions(self) -> DataFrame:
-        """The ended sessions and those still open, both as of the last committed batch."""
-        commits = folders.names_in(self.spark, f"{self.checkpoint}/commits")
-        batch_id = max((int(name) for name in commits if name.isdigit()), default=None)
-        if batch_id is None:
-            return no_rows(self.spark, self.SCHEMA)
-        # Reading state needs Spark's state coordinator, which starts on first use of `streams`.
-        _ = self.spark.streams.active
-        state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch_id)
-        # The state names each aggregate after its function, so its fields are taken by position.
-        key, *aggregates = self.SCHEMA
-        layout = schema_of(key, state.schema["value"].dataType["session_window"], *aggregates)
-        still_open = state.select(F.col("value").cast(layout).alias("session"))
-        return self.ended.read(batch_id).unionByName(still_open.select("session.*").to(self.SCHEMA))
+    def sessions(self, further: DataFrame | None = None) -> DataFrame:
+        """The whole sessions that the stored pieces and any `further` ones form."""
+        pieces = self.table.read() if further is None else self.table.read().unionByName(further)
+        grouped = pieces.withColumn("session", self._start).groupBy(self._key, "session")
+        return grouped.agg(*self._aggregates).drop("session")
 
 
-class DriverShifts(SessionJob):
+class DriverShifts(StreamJob):
     """Builds drivers' shifts, which rests of over ten hours separate, and flags overlong ones."""
 
     SCHEMA = schema_of(
         driver_id=BIGINT, shift_start=TIMESTAMP, shift_end=TIMESTAMP, message_count=BIGINT
     )
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        shift = F.session_window("event_ts", duration_text(REST_BETWEEN_SHIFTS))
-        return (
-            timely_events(stream)
-            .groupBy("driver_id", shift)
-            .agg(
-                F.min("event_ts").alias("shift_start"),
-                F.max("event_ts").alias("shift_end"),
-                F.count("*").alias("message_count"),
-            )
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._pieces = SessionPieces(
+            spark, self.output, self.SCHEMA, REST_BETWEEN_SHIFTS, message_count=F.sum
         )
 
+    def plan(self, stream: DataFrame) -> DataStreamWriter:
+        pieces = timely_events(stream).select("driver_id", "event_ts", "event_ts", F.lit(1))
+        return pieces.toDF(*self.SCHEMA.names).writeStream.foreachBatch(self._pieces.table.add)
+
     def result(self) -> DataFrame:
         over_limit = ~within("shift_start", "shift_end", SHIFT_LIMIT)
-        return self.sessions().withColumn("over_limit", over_limit)
+        return self._pieces.sessions().withColumn("over_limit", over_limit)
 
 
-class SilentTrucks(SessionJob):
+class SilentTrucks(StreamJob):
     """Reports trucks that were last heard moving and then sent nothing for over half an hour.
 
     The clock is the feed's own: every message moves it, so a silence shows without waiting for the
     truck, and a stopped job raises no false alarms. Invalid messages count under a null truck.
+
+    A session is stored when the watermark passes its end, and until then is only in the job's
+    state. Messages behind the watermark are stored directly, and withdraw a silence that they
+    disprove.
     """
 
     SCHEMA = schema_of(
         truck_id=BIGINT, first_heard=TIMESTAMP, last_heard=TIMESTAMP, last_moving=TIMESTAMP
     )
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return (
-            decode_messages(stream)
-            .withColumn("truck_id", F.when(F.col("is_valid"), F.col("truck_id")))
-            .withWatermark("received_at", duration_text(arrival_jitter(self.spark)))
-            .groupBy("truck_id", F.session_window("received_at", duration_text(SILENCE)))
-            .agg(
-                F.min("received_at").alias("first_heard"),
-                F.max("received_at").alias("last_heard"),
-                F.max(F.when(F.col("miles") > 0, F.col("received_at"))).alias("last_moving"),
-            )
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._pieces = SessionPieces(spark, self.output, self.SCHEMA, SILENCE, last_moving=F.max)
+
+    def plan(self, stream: DataFrame) -> DataStreamWriter:
+        heard = F.col("received_at")
+        contacts = decode_messages(stream).select(
+            F.when(F.col("is_valid"), F.col("truck_id")).alias("truck_id"),
+            heard.alias("first_heard"),
+            heard.alias("last_heard"),
+            F.when(F.col("miles") > 0, heard).alias("last_moving"),
         )
+        ended = (
+            contacts.withWatermark("last_heard", duration_text(arrival_jitter(self.spark)))
+            .groupBy("truck_id", F.session_window("last_heard", duration_text(SILENCE)))
+            .agg(F.min("first_heard"), F.max("last_heard"), F.max("last_moving"), F.lit(True))
+            .drop("session_window")
+        )
+        both = contacts.withColumn("has_ended", F.lit(False)).union(ended)
+        return both.writeStream.foreachBatch(self._store)
 
     def alerts(self) -> DataFrame:
         """The silences that the running job has stored, each as soon as the watermark showed it."""
-        return self.ended.read().where(self._ends_moving()).select("truck_id", "last_heard")
+        silence = ["truck_id", "last_heard"]
+        return self.result().join(self._pieces.table.read(), silence, "left_semi").select(*silence)
 
     def result(self) -> DataFrame:
-        sessions = self.sessions()
+        sessions = self._pieces.sessions(self._open_sessions())
         now = sessions.agg(F.max("last_heard")).scalar()
-        # Sessions lie over half an hour apart, so a truck has fewer than 48 a day.
         in_time = Window.partitionBy("truck_id").orderBy("last_heard")
+        ends_moving = F.isnotnull("truck_id") & (F.col("last_moving") == F.col("last_heard"))
         return (
             sessions.withColumn("resumed_at", F.lead("first_heard").over(in_time))
-            .where(self._ends_moving() & ~within("last_heard", now, SILENCE))
+            .where(ends_moving & ~within("last_heard", F.coalesce("resumed_at", now), SILENCE))
             .select("truck_id", "last_heard", "resumed_at")
         )
 
-    @staticmethod
-    def _ends_moving() -> Column:
-        return F.isnotnull("truck_id") & (F.col("last_moving") == F.col("last_heard"))
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        is_late = F.col("last_heard") <= self.watermark(batch_id)
+        self._pieces.table.add(batch.where(F.col("has_ended") | is_late), batch_id)
+
+    def _open_sessions(self) -> DataFrame:
+        """The sessions in the state of the last committed batch."""
+        commits = folders.names_in(self.spark, f"{self.checkpoint}/commits")
+        batch_id = max((int(name) for name in commits if name.isdigit()), default=None)
+        if batch_id is None:
+            return no_rows(self.spark, self.SCHEMA)
+        # Reading state needs Spark's state coordinator, which starts on first use of `streams`.
+        _ = self.spark.streams.active
+        state = self.spark.read.load(self.checkpoint, "statestore", batchId=batch_id)
+        # The state names each aggregate after its function, so its fields are taken by position.
+        key, *aggregates = self.SCHEMA
+        layout = schema_of(key, state.schema["value"].dataType["session_window"], *aggregates)
+        still_open = state.select(F.col("value").cast(layout).alias("session"))
+        return still_open.select("session.*").to(self.SCHEMA)
 
 
 def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,113 +1,149 @@
 """Alerts on violations that follow each other closely, raised in the batch that shows them.
 
 Alerts are only ever appended, so a batch costs the same however long the job has run. A further
-violation nearby appends an alert again, and reading merges these.
+violation nearby may append an alert again, and reading merges these.
 """
 
-from collections.abc import Sequence
+from abc import abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from fleetlake.functions.clock import MINUTE, SECOND, duration_text, shift, within
+from fleetlake.functions.clock import HOUR, MINUTE, SECOND, duration_text, shift, time_slot, within
 from fleetlake.functions.events import is_violation
-from fleetlake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
-from fleetlake.streaming.job import StreamJob, timely_events
+from fleetlake.schemas import BIGINT, EVENTS, STRING, TIMESTAMP, schema_of
+from fleetlake.sources.scratch import cached
+from fleetlake.streaming.job import CLOCK_TOLERANCE, StreamJob, arrival_jitter, timely_events
 from fleetlake.streaming.replay import replay_messages
-from fleetlake.streaming.sinks import BatchLog
+from fleetlake.streaming.sinks import BatchLog, MergeTable
 
 ALERT_SPAN = 10 * MINUTE
 BURST_SIZE = 3
 SPEEDING_TYPE = "Overspeed"
 
 
-def _recent_violations(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and span from `span_start`, the distinct `violations` of it and of the span before.
+class AlertJob(StreamJob):
+    """Raises alerts from each key's recent violations, which it keeps as state.
 
-    Message times are whole seconds, so a set has at most one entry per second and type, however
-    many messages its key sends. Sets are built before the shuffle and dropped by the watermark.
+    The watermark drops old state. Violations are therefore also stored by the hour, and one that
+    comes in behind the watermark is matched with those stored around its time.
     """
-    two_spans = F.window("event_ts", duration_text(2 * ALERT_SPAN), duration_text(ALERT_SPAN))
-    return (
-        timely_events(messages)
-        .where(is_violation())
-        .groupBy(*keys, two_spans)
-        .agg(F.collect_set(F.struct("event_ts", "event_type")).alias("violations"))
-        .select(*keys, shift("window.start", ALERT_SPAN).alias("span_start"), "violations")
-    )
-
-
-class ViolationBursts(StreamJob):
-    """Alerts on each violation that is at least a driver's third in one truck in ten minutes."""
 
-    SCHEMA = schema_of(
-        driver_id=BIGINT, truck_id=BIGINT, alert_ts=TIMESTAMP, violation_count=BIGINT
-    )
+    KEYS: ClassVar[tuple[str, ...]]
+    SCHEMA: ClassVar[StructType]
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._alerts = BatchLog(spark, self.output, self.SCHEMA)
+        self._columns = [*self.KEYS, "event_ts", "event_type"]
+        schema = schema_of(*(EVENTS[name] for name in self._columns))
+        hour = time_slot("event_ts", HOUR)
+        self._stored = MergeTable(spark, f"{root}/violations", schema, DataFrame.distinct, hour)
+
+    @abstractmethod
+    def alerts_in(self, spans: DataFrame) -> DataFrame:
+        """The alerts of changed spans, given their `violations` and the batch's `fresh` ones."""
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
-        spans = _recent_violations(stream, ["driver_id", "truck_id"])
-        busy = spans.where(F.size("violations") >= BURST_SIZE)
-        return busy.writeStream.outputMode("update").foreachBatch(self._raise_alerts)
+        violations = timely_events(stream).where(is_violation()).select(*self._columns)
+        # The newest time seen is at most one tolerance ahead of the feed, and a timely event at
+        # most one behind it. Only a feed that lags can fall behind a watermark of two.
+        patience = duration_text(2 * CLOCK_TOLERANCE + arrival_jitter(self.spark))
+        spans = self._spans(violations.withWatermark("event_ts", patience))
+        both = spans.unionByName(violations, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._raise_alerts)
+
+    def _spans(self, violations: DataFrame) -> DataFrame:
+        """Per key and span from `span_start`, the distinct `violations` of it and the span before.
+
+        Message times are whole seconds, so a set has at most one entry per second and type, however
+        many messages its key sends. Sets are built before the shuffle.
+        """
+        two_spans = F.window("event_ts", duration_text(2 * ALERT_SPAN), duration_text(ALERT_SPAN))
+        return (
+            violations.groupBy(*self.KEYS, two_spans)
+            .agg(F.collect_set(F.struct("event_ts", "event_type")).alias("violations"))
+            .select(*self.KEYS, shift("window.start", ALERT_SPAN).alias("span_start"), "violations")
+        )
+
+    def _raise_alerts(self, batch: DataFrame, batch_id: int) -> None:
+        span = [*self.KEYS, "span_start"]
+        is_expired = shift("span_start", ALERT_SPAN) <= self.watermark(batch_id)
+        with cached(batch):
+            violations = batch.where(F.isnull("span_start")).select(*self._columns)
+            self._stored.add(violations, batch_id)
+            fresh = self._spans(violations).withColumnRenamed("violations", "fresh")
+            spans = batch.where(~is_expired).select(*span, "violations")
+
+            ends = (time_slot(shift("span_start", side * ALERT_SPAN), HOUR) for side in (-1, 1))
+            late_hours = fresh.where(is_expired).select(F.explode(F.array(*ends))).distinct()
+            if hours := [hour for (hour,) in late_hours.collect()]:
+                spans = spans.union(self._spans(self._stored.read(hours)).where(is_expired))
+            self._alerts.append(self.alerts_in(spans.join(fresh, span)), batch_id)
 
-    def result(self) -> DataFrame:
-        alerts = self._alerts.read().groupBy("driver_id", "truck_id", "alert_ts")
-        return alerts.agg(F.max("violation_count").alias("violation_count"))
 
-    def _raise_alerts(self, spans: DataFrame, batch_id: int) -> None:
-        span = ["driver_id", "truck_id", "span_start"]
+class ViolationBursts(AlertJob):
+    """Alerts on each violation that is at least a driver's third in one truck in ten minutes."""
+
+    KEYS = ("driver_id", "truck_id")
+    SCHEMA = schema_of(
+        driver_id=BIGINT, truck_id=BIGINT, alert_ts=TIMESTAMP, violation_count=BIGINT
+    )
+
+    def alerts_in(self, spans: DataFrame) -> DataFrame:
+        span = [*self.KEYS, "span_start"]
         in_time = Window.partitionBy(*span).orderBy(F.unix_seconds("event_ts"))
         recent = F.count("*").over(in_time.rangeBetween(-ALERT_SPAN // SECOND, 0))
-        alerts = (
-            spans.select(*span, F.inline("violations"))
+        return (
+            spans.where(F.size("violations") >= BURST_SIZE)
+            .select(*span, F.inline("violations"))
             .withColumns({"violation_count": recent, "alert_ts": F.col("event_ts")})
             .where(F.col("violation_count") >= BURST_SIZE)
             .where(F.col("alert_ts") >= F.col("span_start"))
         )
-        self._alerts.append(alerts, batch_id)
+
+    def result(self) -> DataFrame:
+        alerts = self._alerts.read().groupBy(*self.KEYS, "alert_ts")
+        return alerts.agg(F.max("violation_count").alias("violation_count"))
 
 
-class OverspeedFollowUps(StreamJob):
+class OverspeedFollowUps(AlertJob):
     """Links speeding to each other violation on the same truck in the ten minutes after it."""
 
+    KEYS = ("truck_id",)
     SCHEMA = schema_of(
         truck_id=BIGINT, overspeed_ts=TIMESTAMP, follow_up_type=STRING, follow_up_ts=TIMESTAMP
     )
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._links = BatchLog(spark, self.output, self.SCHEMA)
+    def alerts_in(self, spans: DataFrame) -> DataFrame:
+        follow_up = F.col("follow_up")
 
-    def plan(self, stream: DataFrame) -> DataStreamWriter:
         def may_follow(violation: Column) -> Column:
             in_span = violation.event_ts >= F.col("span_start")
             return in_span & (violation.event_type != SPEEDING_TYPE)
 
         def led_to_it(violation: Column) -> Column:
-            start, end = violation.event_ts, F.col("follow_up.event_ts")
+            start, end = violation.event_ts, follow_up.event_ts
             is_shortly_before = (start < end) & within(start, end, ALERT_SPAN)
-            return is_shortly_before & (violation.event_type == SPEEDING_TYPE)
+            is_news = F.arrays_overlap("fresh", F.array(violation, follow_up))
+            return is_shortly_before & (violation.event_type == SPEEDING_TYPE) & is_news
 
         return (
-            _recent_violations(stream, ["truck_id"])
-            .withColumn("follow_up", F.explode(F.filter("violations", may_follow)))
+            spans.withColumn("follow_up", F.explode(F.filter("violations", may_follow)))
             .withColumn("overspeed", F.explode(F.filter("violations", led_to_it)))
             .select(
                 "truck_id",
                 F.col("overspeed.event_ts").alias("overspeed_ts"),
-                F.col("follow_up.event_type").alias("follow_up_type"),
-                F.col("follow_up.event_ts").alias("follow_up_ts"),
+                follow_up.event_type.alias("follow_up_type"),
+                follow_up.event_ts.alias("follow_up_ts"),
             )
-            .writeStream.outputMode("update")
-            .foreachBatch(self._links.append)
         )
 
     def result(self) -> DataFrame:
-        return self._links.read().distinct()
+        return self._alerts.read().distinct()
 
 
 def stream_violation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

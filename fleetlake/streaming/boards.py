@@ -4,60 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetlake.functions.clock import HOUR, MINUTE, time_slot, truncate
 from fleetlake.functions.columns import summed
-from fleetlake.functions.events import driven_miles, is_idle, is_violation
+from fleetlake.functions.events import is_idle, is_violation
 from fleetlake.functions.geo import has_valid_position
-from fleetlake.schemas import BIGINT, DOUBLE, EVENTS, STRING, TIMESTAMP, schema_of
+from fleetlake.schemas import BIGINT, EVENTS, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.messages import parse_messages
-from fleetlake.sources.scratch import cached
-from fleetlake.streaming.job import StreamJob, timely_events
+from fleetlake.streaming.job import StreamJob, first_sightings, timely_events
 from fleetlake.streaming.replay import replay_messages
-from fleetlake.streaming.sinks import UpsertTable
+from fleetlake.streaming.sinks import MergeTable, UpsertTable
 
 
 class DriverScoreboard(StreamJob):
     """Keeps one cumulative safety record per driver.
 
-    State is held per driver and truck. That makes the number of trucks exact without a set of them
-    per driver, which for the shared login would hold much of the fleet.
+    A batch adds its increments to the records of its drivers and reads nothing back. The state
+    tells which pairs of driver and truck are new. That makes the number of trucks exact without a
+    set of them per driver, which for the shared login would hold much of the fleet.
     """
 
+    AMOUNTS = ("message_count", "violation_count", "truck_count", "driven_miles")
+    SCHEMA = schema_of(
+        driver_id=BIGINT, **dict.fromkeys(AMOUNTS, BIGINT), last_violation_ts=TIMESTAMP
+    )
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        counts = {"message_count": BIGINT, "violation_count": BIGINT}
-        driving = {"driven_miles": BIGINT, "last_violation_ts": TIMESTAMP}
-        per_truck = schema_of(driver_id=BIGINT, truck_id=BIGINT, **counts, **driving)
-        per_driver = schema_of(driver_id=BIGINT, **counts, truck_count=BIGINT, **driving)
-        self._per_truck = UpsertTable(spark, f"{root}/per_truck", per_truck, per_truck.names[:2])
-        self._board = UpsertTable(spark, self.output, per_driver, ["driver_id"])
+        self._board = MergeTable(spark, self.output, self.SCHEMA, self._add_up)
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            parse_messages(stream)
-            .groupBy("driver_id", "truck_id")
-            .agg(
-                F.count("*").alias("message_count"),
-                F.count_if(is_violation()).alias("violation_count"),
-                driven_miles().alias("driven_miles"),
-                F.max(F.when(is_violation(), F.col("event_ts"))).alias("last_violation_ts"),
-            )
-            .writeStream.outputMode("update")
-            .foreachBatch(self._update)
+        events = parse_messages(stream)
+        messages = events.select(
+            "driver_id",
+            F.lit(1).alias("message_count"),
+            is_violation().cast("int").alias("violation_count"),
+            F.greatest("miles", F.lit(0)).alias("driven_miles"),
+            F.when(is_violation(), F.col("event_ts")).alias("last_violation_ts"),
         )
+        pairs = first_sightings(events, ["driver_id", "truck_id"])
+        trucks = pairs.select("driver_id", F.lit(1).alias("truck_count"))
+        increments = messages.unionByName(trucks, allowMissingColumns=True).fillna(0)
+        return increments.writeStream.outputMode("update").foreachBatch(self._board.add)
 
     def result(self) -> DataFrame:
         return self._board.read()
 
-    def _update(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            self._per_truck.upsert(changes, batch_id)
-            records = self._per_truck.read(matching=changes.select("driver_id"))
-            scores = records.groupBy("driver_id").agg(
-                *summed("message_count", "violation_count", "driven_miles"),
-                F.count("*").alias("truck_count"),
-                F.max("last_violation_ts").alias("last_violation_ts"),
-            )
-            self._board.upsert(scores, batch_id)
+    def _add_up(self, increments: DataFrame) -> DataFrame:
+        newest = F.max("last_violation_ts").alias("last_violation_ts")
+        return increments.groupBy("driver_id").agg(*summed(*self.AMOUNTS), newest)
 
 
 class TruckPositions(StreamJob):
@@ -72,7 +66,7 @@ class TruckPositions(StreamJob):
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
         reports = parse_messages(stream).where(F.isnotnull("event_ts") & has_valid_position())
-        return reports.writeStream.foreachBatch(self._table.upsert_winners)
+        return reports.writeStream.foreachBatch(self._table.upsert)
 
     def result(self) -> DataFrame:
         shown = ["truck_id", "driver_id", "longitude", "latitude", "route_name", "event_ts"]
@@ -80,38 +74,41 @@ class TruckPositions(StreamJob):
 
 
 class RouteWindows(StreamJob):
-    """Keeps each route's violation rate for hour-long windows that start every quarter hour."""
+    """Keeps each route's violation rate for hour-long windows that start every quarter hour.
 
-    SCHEMA = schema_of(
-        window_start=TIMESTAMP,
-        route_name=STRING,
-        message_count=BIGINT,
-        violation_count=BIGINT,
-        violation_rate=DOUBLE,
-    )
+    Each batch adds its counts per quarter hour, and a window is the sum of four. That needs no
+    state and no watermark, so a message counts however late it comes. Past hours are not rewritten.
+    """
+
+    COUNTS = ("message_count", "violation_count")
+    QUARTERS = schema_of(quarter=TIMESTAMP, route_name=STRING, **dict.fromkeys(COUNTS, BIGINT))
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = UpsertTable(spark, self.output, self.SCHEMA, ["window_start", "route_name"])
+        self._quarters = MergeTable(
+            spark,
+            self.output,
+            self.QUARTERS,
+            lambda counts: counts.groupBy("quarter", "route_name").agg(*summed(*self.COUNTS)),
+            part=time_slot("quarter", HOUR),
+        )
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
-        messages, violations = F.count("*"), F.count_if(is_violation())
-        return (
-            timely_events(stream)
-            .groupBy(F.window("event_ts", "1 hour", "15 minutes"), "route_name")
-            .agg(
-                messages.alias("message_count"),
-                violations.alias("violation_count"),
-                (violations / messages).alias("violation_rate"),
-            )
-            .where(F.col("violation_count") > 0)
-            .withColumn("window_start", F.col("window.start"))
-            .writeStream.outputMode("update")
-            .foreachBatch(self._table.upsert)
+        counts = timely_events(stream).select(
+            truncate("event_ts", 15 * MINUTE), "route_name", F.lit(1), is_violation().cast("int")
         )
+        return counts.toDF(*self.QUARTERS.names).writeStream.foreachBatch(self._quarters.add)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        window = F.window("quarter", "1 hour", "15 minutes")
+        return (
+            self._quarters.read()
+            .withColumn("window_start", window.start)
+            .groupBy("window_start", "route_name")
+            .agg(*summed(*self.COUNTS))
+            .where(F.col("violation_count") > 0)
+            .withColumn("violation_rate", F.col("violation_count") / F.col("message_count"))
+        )
 
 
 def stream_driver_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:

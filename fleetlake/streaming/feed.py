@@ -10,8 +10,9 @@ from fleetlake.functions.events import is_violation
 from fleetlake.schemas import BIGINT, EVENTS, MESSAGES, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.files import read_files
 from fleetlake.sources.messages import decode_messages, parse_messages
-from fleetlake.sources.scratch import cached
-from fleetlake.streaming.job import StreamJob
+from fleetlake.sources.scratch import cached, scratch_folder
+from fleetlake.sources.tables import stream_table
+from fleetlake.streaming.job import StreamJob, first_sightings
 from fleetlake.streaming.replay import replay_messages
 from fleetlake.streaming.sinks import BatchLog
 
@@ -46,18 +47,8 @@ class DistinctViolations(StreamJob):
         self._log = BatchLog(spark, self.output, self.SCHEMA)
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
-        # Unlike `dropDuplicates`, an aggregate merges a flood of copies before the shuffle. A
-        # violation is new if the first and the last batch that saw it are the same.
-        return (
-            parse_messages(stream)
-            .where(is_violation())
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self.SCHEMA.names)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .writeStream.outputMode("update")
-            .foreachBatch(self._log.append)
-        )
+        new = first_sightings(parse_messages(stream).where(is_violation()), self.SCHEMA.names)
+        return new.writeStream.outputMode("update").foreachBatch(self._log.append)
 
     def result(self) -> DataFrame:
         return self._log.read()
@@ -101,7 +92,8 @@ class FeedHealth(StreamJob):
 
 def stream_parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events of the recorded queue, without its malformed messages."""
-    return replay_messages(EventLog, spark, data_dir)
+    job = EventLog(spark, scratch_folder(spark, "job"))
+    return job.work_off(stream_table(spark, data_dir, "event_messages"))
 
 
 def stream_distinct_violations(spark: SparkSession, data_dir: str) -> DataFrame:

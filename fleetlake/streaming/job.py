@@ -1,9 +1,11 @@
 """What all streaming jobs have in common."""
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,6 +26,14 @@ _SKEW_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# State grows with the fleet, so it is kept on disk and not on the heap, unless the session chooses.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming job with stored output, which resumes without losing or doubling anything.
@@ -56,25 +66,41 @@ class StreamJob(ABC):
             else {"processingTime": duration_text(interval)}
         )
         writer = self.plan(stream).trigger(**trigger)
-        with using_settings(self.spark, _SKEW_SETTINGS):
+        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        with using_settings(self.spark, _SKEW_SETTINGS | state):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def work_off(self, stream: DataFrame) -> DataFrame:
+        """Process all that a stream holds now, and return the result."""
+        self.start(stream, interval=None).awaitTermination()
+        return self.result()
+
+    def watermark(self, batch_id: int) -> Column:
+        """The watermark of a batch that has begun. State may have ignored any row up to it."""
+        _, settings = self.spark.read.text(f"{self.checkpoint}/offsets/{batch_id}").take(2)
+        return F.timestamp_millis(F.lit(json.loads(settings.value)["batchWatermarkMs"]))
+
 
 def arrival_jitter(spark: SparkSession) -> timedelta:
-    """How much earlier than the newest message seen a later batch's messages may have arrived."""
+    """How much earlier than the newest message seen a later batch's messages usually arrived."""
     return max(ARRIVAL_JITTER_SECONDS.value(spark), 1) * SECOND
 
 
 def timely_events(messages: DataFrame) -> DataFrame:
-    """The events whose time is within the clock tolerance of their arrival, with a watermark.
+    """The events whose time is within the clock tolerance of their arrival."""
+    delay = elapsed("event_ts", "received_at")
+    return parse_messages(messages).where(F.abs(delay) <= CLOCK_TOLERANCE // MICROSECOND)
+
 
-    The newest time seen is at most one tolerance ahead of the feed, and a timely event at most one
-    behind it. A watermark of two tolerances therefore bounds state without dropping any of them.
+def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of `columns` once, in the batch that first has it. Needs update mode.
+
+    Unlike `dropDuplicates`, an aggregate merges a flood of copies before the shuffle.
     """
-    delay = elapsed("event_ts", "received_at")
-    patience = 2 * CLOCK_TOLERANCE + arrival_jitter(messages.sparkSession)
     return (
-        parse_messages(messages)
-        .where(F.abs(delay) <= CLOCK_TOLERANCE // MICROSECOND)
-        .withWatermark("event_ts", duration_text(patience))
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )

@@ -1,6 +1,7 @@
 """The live job: parse queue messages, enrich the violations and publish them to search indexes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from typing import Self
@@ -36,12 +37,12 @@ class Lookups:
 
     @classmethod
     def in_lake(cls, lake: Lake) -> Self:
-        """Whatever the nightly job has last published.
+        """Whatever the nightly job has last published, taken from the catalog by name.
 
         It must have run before, or every message would be consumed as one from an unknown driver.
         """
         tables = (CurrentDrivers(lake).table, totals_table(lake))
-        return cls(*(table.require_loaded().read for table in tables))
+        return cls(*(table.require_loaded().read_by_name for table in tables))
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -54,6 +55,21 @@ class Lookups:
 
         return cls(partial(load_table, spark, data_dir, "drivers"), totals)
 
+    @contextmanager
+    def narrowed_to(self, batch: DataFrame) -> Iterator["Lookups"]:
+        """The rows for a batch's drivers. All indexes share one scan and one version of a table."""
+        with ExitStack() as stack:
+            ids = stack.enter_context(cached(violations.offenders(batch)))
+
+            def narrowed(table: Callable[[], DataFrame], columns: Sequence[str]) -> DataFrame:
+                rows = violations.rows_of(ids, table().select("driver_id", *columns))
+                return stack.enter_context(cached(rows))
+
+            yield Lookups(
+                cache(partial(narrowed, self.drivers, PROFILE)),
+                cache(partial(narrowed, self.totals, LIFETIME)),
+            )
+
 
 @dataclass(frozen=True)
 class ViolationIndex:
@@ -70,6 +86,16 @@ class ViolationIndex:
     build: Callable[[DataFrame, Lookups], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
 
+    def documents(self, batch: DataFrame, lookups: Lookups, batch_id: int) -> DataFrame:
+        """A batch's documents with their ids."""
+        return (
+            self.build(batch, lookups)
+            .withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
+            .withColumn("doc_id", document_id(["batch_id", *self.keys]))
+            # Miles tell two reports of one instant apart, but no document shows them.
+            .drop("miles")
+        )
+
 
 def _add_up(documents: DataFrame, keys: Sequence[str], *amounts: str) -> DataFrame:
     newest_totals = (F.max_by(name, "batch_id").alias(name) for name in LIFETIME)
@@ -126,7 +152,7 @@ class LiveViolations(StreamJob):
         self.indexes = indexes
         # Planning an empty batch also shows at once if a lookup is missing.
         nothing = no_rows(spark, EVENTS)
-        self._schemas = {index.name: self._documents(index, nothing, 0).schema for index in indexes}
+        self._schemas = {each.name: each.documents(nothing, lookups, 0).schema for each in indexes}
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
         unsafe = violations.unsafe_events(parse_messages(stream)).select(*EVENTS.names)
@@ -153,24 +179,16 @@ class LiveViolations(StreamJob):
             )
         return reduce(DataFrame.unionByName, summaries)
 
-    def _documents(self, index: ViolationIndex, batch: DataFrame, batch_id: int) -> DataFrame:
-        return (
-            index.build(batch, self.lookups)
-            .withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
-            .withColumn("doc_id", document_id(["batch_id", *index.keys]))
-            # Miles tell two reports of one instant apart, but no document shows them.
-            .drop("miles")
-        )
-
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        def write(index: ViolationIndex) -> None:
-            documents = self._documents(index, batch, batch_id)
-            self.target.publish(documents, index.name, f"batch-{batch_id:012d}")
+        def prepare(index: ViolationIndex, lookups: Lookups) -> Callable[[], None]:
+            documents = index.documents(batch, lookups, batch_id)
+            return partial(self.target.publish, documents, index.name, f"batch-{batch_id:012d}")
 
         with cached(batch):
             # Counting also tells the planner the batch's true size, which decides each join.
             if batch.count():
-                side_by_side(self.spark, *(partial(write, index) for index in self.indexes))
+                with self.lookups.narrowed_to(batch) as lookups:
+                    side_by_side(self.spark, *(prepare(index, lookups) for index in self.indexes))
 
 
 def _replayed(spark: SparkSession, data_dir: str, *indexes: ViolationIndex) -> LiveViolations:

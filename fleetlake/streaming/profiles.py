@@ -14,14 +14,14 @@ from fleetlake.functions.masks import ssn_mask
 from fleetlake.operators.joins import lookup_join
 from fleetlake.plans.dimensions import CurrentDrivers
 from fleetlake.plans.driver_feeds import ChangeLog, LoadId
-from fleetlake.plans.violations import PROFILE, offenders_in
+from fleetlake.plans.violations import PROFILE, offenders, rows_of
 from fleetlake.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from fleetlake.sources.files import no_rows
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.load_tables import SnapshotTable
 from fleetlake.sources.messages import parse_messages
 from fleetlake.sources.scratch import cached, scratch_folder
-from fleetlake.sources.tables import load_table, load_tables
+from fleetlake.sources.tables import load_table, stream_table
 from fleetlake.streaming.job import StreamJob
 from fleetlake.streaming.replay import Replay
 from fleetlake.streaming.sinks import BatchLog, UpsertTable
@@ -64,7 +64,7 @@ class ProfiledViolations(StreamJob):
 
     def _with_profiles(self, violations: DataFrame, load_id: str | None) -> DataFrame:
         drivers = self._dimension.read(load_id) if load_id else no_rows(self.spark, self.SCHEMA)
-        profiles = offenders_in(drivers, violations).select("driver_id", *PROFILE).distinct()
+        profiles = rows_of(offenders(violations), drivers).select("driver_id", *PROFILE).distinct()
         return lookup_join(violations, profiles, ["driver_id"], "left")
 
     def _enrich(self, batch: DataFrame, batch_id: int) -> None:
@@ -100,10 +100,10 @@ class MaskedDrivers(StreamJob):
 
     def seed(self, drivers: DataFrame) -> None:
         """Fill the table with the records that exist before the stream starts."""
-        self._table.upsert_winners(self._masked(drivers), 0)
+        self._table.upsert(self._masked(drivers), -1)
 
     def plan(self, stream: DataFrame) -> DataStreamWriter:
-        return self._masked(stream).writeStream.foreachBatch(self._table.upsert_winners)
+        return self._masked(stream).writeStream.foreachBatch(self._table.upsert)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -130,8 +130,6 @@ def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_masked_driver_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked driver table after starting from `drivers` and streaming in all updates."""
-    drivers, updates = load_tables(spark, data_dir, "drivers", "driver_updates")
     job = MaskedDrivers(spark, scratch_folder(spark, "job"))
-    job.seed(drivers)
-    Replay.in_order_of(updates, F.unix_date("run_date")).play(job)
-    return job.result()
+    job.seed(load_table(spark, data_dir, "drivers"))
+    return job.work_off(stream_table(spark, data_dir, "driver_updates"))

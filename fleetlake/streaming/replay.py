@@ -36,11 +36,12 @@ class Replay:
     Args:
         clock: A number that rises with the order of arrival.
         cuts: The clock values at which a new delivery begins. Delivery `n` follows `n` cuts.
+        root: A new folder for the deliveries; by default, one in the session's scratch folder.
     """
 
-    def __init__(self, rows: DataFrame, clock: Column, cuts: Sequence[int]):
+    def __init__(self, rows: DataFrame, clock: Column, cuts: Sequence[int], root: str = ""):
         self._spark = rows.sparkSession
-        root = scratch_folder(self._spark, "replay")
+        root = root or scratch_folder(self._spark, "replay")
         self._pending, self._inbox = f"{root}/pending", f"{root}/inbox"
         passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= clock)
         numbered = rows.withColumn("delivery", F.size(passed))
@@ -52,7 +53,7 @@ class Replay:
         )
 
     @classmethod
-    def in_order_of(cls, rows: DataFrame, clock: Column) -> Self:
+    def in_order_of(cls, rows: DataFrame, clock: Column, root: str = "") -> Self:
         """Cut rows into deliveries of about equal size, more of them the more rows there are."""
         spark = rows.sparkSession
         shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
@@ -60,13 +61,13 @@ class Replay:
         batch_rows = _ROWS_PER_CORE * spark.sparkContext.defaultParallelism
         batches = max(REPLAY_BATCHES.value(spark), total // batch_rows)
         places = {n * _QUANTILES // batches for n in range(1, batches)} if quantiles else ()
-        return cls(rows, clock, sorted({quantiles[place] for place in places}))
+        return cls(rows, clock, sorted({quantiles[place] for place in places}), root)
 
     @classmethod
-    def of_messages(cls, spark: SparkSession, data_dir: str) -> Self:
+    def of_messages(cls, spark: SparkSession, data_dir: str, root: str = "") -> Self:
         """The queue as recorded in the `event_messages` input table."""
         messages = load_table(spark, data_dir, "event_messages")
-        return cls.in_order_of(messages, F.unix_micros("received_at"))
+        return cls.in_order_of(messages, F.unix_micros("received_at"), root)
 
     @contextmanager
     def running(self, job: StreamJob) -> Iterator[StreamingQuery]:

@@ -1,83 +1,168 @@
 """Parquet sinks for `foreachBatch`. Writing a batch again, as a restart does, changes nothing."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.selection import greatest_per_key
 from fleetlake.schemas import BIGINT, schema_of
-from fleetlake.sources.files import read_files
+from fleetlake.sources import folders
+from fleetlake.sources.files import arranged, no_rows
+from fleetlake.sources.load_tables import LoadFolders
+
+COMPACT_EVERY = 60
+
+
+class MergeTable:
+    """A table to which each batch adds partial rows, at a cost that follows the batch alone.
+
+    Readers merge the partial rows. A *turn* is `compact_every` batches. After each, its batches are
+    merged into a new generation of those parts that they touch, and all other parts stay as they
+    are. Nothing is rewritten in place, and what a generation replaces is kept for one more turn, so
+    a reader is not disturbed. The table then removes it, if it made that folder in this run.
+
+    Args:
+        merge: Combines rows into fewer of the same schema. Merging in steps must equal merging
+            once.
+        part: A whole number, such as a day, that rows share if they merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._merge = merge
+        self._part = F.lit(0) if part is None else part
+        self._compact_every = compact_every
+        self._generations = LoadFolders(spark, f"{path}/merged")
+        self._own = folders.OwnFolders(spark)
+        self._replaced: list[str] = []
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Negative ids are for rows that exist before the stream starts."""
+        turn = f"{max(batch_id, 0) // self._compact_every:08d}"
+        if int(turn) and self._generations.is_due(turn):
+            self._compact(turn)
+        self._own.claim(self._turn_folder(turn))
+        batches = LoadFolders(self._spark, self._turn_folder(turn))
+        if (name := str(batch_id)) in batches.finished():
+            # A stateful batch saves its state only if it is computed.
+            rows.write.save(format="noop", mode="append")
+        else:
+            self._merged(rows.to(self._schema)).write.parquet(batches.path(name), "overwrite")
+            batches.finish(name)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The merged rows of all complete batches, or only those in the given parts."""
+        generation = self._generations.last()
+        stored = self._parts(generation)
+        chosen = [path for part, path in stored.items() if parts is None or part in parts]
+        rows = self._files([*chosen, *self._batches(self._turns_since(generation))])
+        return self._merged(rows if parts is None else rows.where(self._part.isin(list(parts))))
+
+    def _turn_folder(self, turn: str) -> str:
+        return f"{self._path}/batches/{turn}"
+
+    def _turns_since(self, generation: str) -> list[str]:
+        turns = folders.names_in(self._spark, f"{self._path}/batches")
+        return [self._turn_folder(turn) for turn in turns if turn >= generation]
+
+    def _batches(self, turns: list[str]) -> list[str]:
+        listed = (LoadFolders(self._spark, turn) for turn in turns)
+        return [batches.path(name) for batches in listed for name in batches.finished()]
+
+    def _parts(self, generation: str) -> dict[int, str]:
+        """The newest folder of each part, as of a generation."""
+        paths = (self._generations.path(n) for n in self._generations.present() if n <= generation)
+        return {
+            int(name.removeprefix("part=")): f"{path}/{name}"
+            for path in paths
+            for name in folders.names_in(self._spark, path)
+            if name.startswith("part=")
+        }
+
+    def _files(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*self._schema.names)
+
+    def _compact(self, turn: str) -> None:
+        """Write the generation that holds everything before `turn`."""
+        generation = self._generations.last()
+        turns, stored = self._turns_since(generation), self._parts(generation)
+        changes = self._files(self._batches(turns))
+        touched = [part for (part,) in changes.select(self._part).distinct().collect()]
+        outdated = [stored.pop(part) for part in touched if part in stored]
+        rows = self._merged(changes.union(self._files(outdated))).withColumn("part", self._part)
+        self._own.claim(self._generations.path(turn))
+        arranged(rows, ["part"]).write.parquet(self._generations.path(turn), "overwrite", "part")
+        self._generations.finish(turn)
+
+        def generations_of(paths: Collection[str]) -> set[str]:
+            return {path.rpartition("/")[0] for path in paths}
+
+        self._own.remove(self._replaced)
+        self._replaced = [*turns, *generations_of(outdated) - generations_of(stored.values())]
 
 
-@dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with one folder per batch."""
+    """An append-only table. Each turn's batches are compacted once and never touched again."""
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        turn = F.floor(F.col("batch_id") / COMPACT_EVERY)
+        stored = schema_of(*schema, batch_id=BIGINT)
+        self._table = MergeTable(spark, path, stored, lambda rows: rows, turn)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""
-        rows.to(self.schema).write.parquet(f"{self.path}/batch_id={batch_id}", "overwrite")
+        self._table.add(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those up to a given one."""
-        rows = read_files(self.spark, self.path, schema_of(*self.schema, batch_id=BIGINT))
-        wanted = rows if through is None else rows.where(F.col("batch_id") <= through)
-        return wanted.drop("batch_id")
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._table.read().drop("batch_id")
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, in which an upsert costs only as much as the rows it changes.
 
-    Changes are appended and readers take each key's winning row. Two folders take turns: every
-    `compact_every` batches, the idle one is replaced by the winners of the other and receives the
-    changes from then on. That bounds the table's size, and one folder is whole at every moment.
-
-    Attributes:
+    Args:
         winner_by: The greatest row by these columns wins. By default the newest batch does.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    winner_by: Sequence[str] = ("batch_id",)
-    compact_every: int = 60
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changed rows. Call it for every batch, even for an empty one."""
-        turn, place = divmod(batch_id, self.compact_every)
-        rows = changes.to(self.schema).withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
-        if turn and not place:
-            merged = self._winners(self._stored(self._folder(turn - 1)).unionByName(rows))
-            merged.write.parquet(self._folder(turn), "overwrite")
-        else:
-            rows.write.parquet(self._folder(turn), "append")
-
-    def upsert_winners(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert a batch that may hold many rows per key, storing only its winners."""
-        self.upsert(self._winners(rows.to(self.schema)), batch_id)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that agree with a row of some key columns."""
-        rows = self._stored(self.path)
-        if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._winners(rows).select(*self.schema.names)
-
-    def _folder(self, turn: int) -> str:
-        return f"{self.path}/turn-{turn % 2}"
-
-    def _stored(self, path: str) -> DataFrame:
-        schema = schema_of(*self.schema, batch_id=BIGINT)
-        return read_files(self.spark, path, schema, recursiveFileLookup="true")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self.keys, self.winner_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        winner_by: Sequence[str] = ("batch_id",),
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self._table = MergeTable(
+            spark,
+            path,
+            schema_of(*schema, batch_id=BIGINT),
+            lambda rows: greatest_per_key(rows, keys, winner_by),
+            compact_every=compact_every,
+        )
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the winning row of each key in a batch."""
+        self._table.add(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._table.read().drop("batch_id")

@@ -1,6 +1,9 @@
 """Database extracts and the command line, against a Derby database embedded in Spark's process."""
 
 import json
+import os
+import subprocess
+import sys
 import uuid
 from collections import Counter
 from datetime import date
@@ -55,9 +58,9 @@ def test_credentials_stay_out_of_logs():
     assert "sesame" not in repr(Database("jdbc:x?password=sesame", {"password": "sesame"}))
 
 
-def test_two_nights_and_the_live_job_between_them(spark, database, tmp_path):
+def test_two_nights_and_the_live_job_between_them(spark, database, tmp_path, pytestconfig):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "events.csv").write_text(VIOLATION)
+    (tmp_path / "events.csv").write_text(f"{VIOLATION}junk\n{VIOLATION}")
     (tmp_path / "trucks.csv").write_text("truckid,odometer,product,mpg\n1,200000,Gasoline,31\n")
     (tmp_path / "jdbc.json").write_text(json.dumps({"url": database.url}))
     store(database, "timesheet", frame(spark, TIMESHEET, [(1, 12, 50, 10_001)]))
@@ -80,6 +83,36 @@ def test_two_nights_and_the_live_job_between_them(spark, database, tmp_path):
     details = bag(spark.read.json(f"{tmp_path}/live/output/details/*"), "batch_id", "location")
     assert details == Counter([(0, "1 Elm St"), (1, "5, Elm St, Salem")])
 
+    second_night = spark.table("two_nights.load_ledger").where("run_date = '2024-03-22'")
+    assert set(bag(second_night.drop("run_date"))) == {
+        ("event_lines", "events.csv", 3, 1, 1, 1, None),
+        ("truck_lines", "trucks.csv", 1, 0, 0, 1, None),
+        ("timesheet", "all", 1, 0, 0, 1, None),
+        ("driver_updates", "2024-03-22", 1, 0, 0, 1, 2),
+    }
+    assert bag(spark.table("two_nights.line_quarantine"), "line", "reason") == {
+        ("junk", "field_count"): 2
+    }
+
+    tables = "two_nights.driver_scd1 JOIN two_nights.driver_risk USING (driver_id)"
+    command = [sys.executable, "-m", "fleetlake", "sql", *lake, f"SELECT location FROM {tables}"]
+    environment = {**os.environ, "PYTHONPATH": str(pytestconfig.rootpath)}
+    assert b"Salem" in subprocess.check_output(command, cwd=tmp_path, env=environment, timeout=300)
+
+
+def test_payroll_from_the_database_replaces_the_last_run(spark, database, lake, tmp_path):
+    (tmp_path / "jdbc.json").write_text(json.dumps({"url": database.url}))
+    store(database, "drivers", frame(spark, DRIVERS, [driver(1), driver(2, certified="N")]))
+    for hours in (99, 10):
+        rows = [(1, 1, hours, 0), (2, 1, 0, 7), (9, 1, 3, 4), (9, 2, 1, 1)]
+        store(database, "timesheet", frame(spark, TIMESHEET, rows))
+        options = [f"--lake={lake.root}", f"--database={lake.database}"]
+        main(["payroll", *options, f"--jdbc={tmp_path}/jdbc.json"], spark)
+    assert bag(spark.table("payroll"), "driver_id", "pay") == Counter([(1, 250), (2, 3.5)])
+    assert bag(lake.read_table("payroll_weeks")) == Counter(
+        [(1, 2, 2, 250, 3.5, 1, 3, 4), (2, 0, 0, 0, 0, 1, 1, 1)]
+    )
+
 
 @pytest.mark.parametrize("command", ["live", "profiles"])
 def test_no_message_is_consumed_before_the_first_nightly_load(spark, lake, tmp_path, command):

@@ -1,12 +1,15 @@
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlake.operators.scd import merge_current
 from fleetlake.plans.dimensions import DriverVersions, GovernedDrivers, LoadFailed, run_loads
 from fleetlake.plans.driver_feeds import DriverLoad, LoadId, SourceTable, land_extracts
+from fleetlake.plans.resync import resync_drivers
 from fleetlake.schemas import DRIVERS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.load_tables import LoadFolders
@@ -121,3 +124,34 @@ def test_a_rerun_sees_the_extract_of_the_first_attempt(spark, lake):
         (load,) = land_extracts(lake, source, DAYS[0])
         assert bag(load.rows, "name") == Counter(["first"])
     assert land_extracts(lake, source, DAYS[0], applied=str(load.load_id)) == []
+
+
+def test_a_load_scans_the_history_once_and_leaves_no_scratch_copy(spark, lake, loads, monkeypatch):
+    versions = DriverVersions(lake, skip_replayed=True)
+    run_loads(versions, loads[:1])
+    scratch = Path(lake.root.removeprefix("file:")).parent
+    before, plans, make_writer = set(scratch.iterdir()), [], DataFrameWriter.__init__
+
+    def record_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_plan)
+    run_loads(versions, loads[:2])
+    assert "".join(plans).count("FileScan csv") == 1
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_resync_repairs_both_dimensions_once_and_later_loads_go_on(spark, lake, loads):
+    governed = GovernedDrivers(lake)
+    run_loads(governed, loads[:1])
+    source = frame(spark, DRIVERS, [driver(1), driver(2, name=None), driver(4), driver(4)])
+    assert bag(resync_drivers(lake, source), "driver_id", "name", "finding") == Counter(
+        [(2, None, "stale"), (4, "Jo Doe", "missing")]
+    )
+    assert bag(lake.read_table("driver_scd1_masked"), "name") == {"Jo Doe": 2, None: 1}
+    published = governed.table.loads.finished()
+    assert resync_drivers(lake, source).isEmpty()
+    assert governed.table.loads.finished() == published
+    run_loads(governed, loads[:2])
+    assert bag(governed.table.read(), "driver_id") == Counter([1, 2, 3, 4, None])

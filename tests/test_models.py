@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fleetlake import queries
-from fleetlake.models import corridors, forecast, styles, trucks, unusual_days
+from fleetlake.models import arrivals, corridors, forecast, styles, trucks, unusual_days
 from fleetlake.schemas import EVENTS, TIMESHEET, TRUCKS
 from fleetlake.sources.tables import load_table, load_tables
 from fleetlake.specs import spec_sql
@@ -30,6 +30,7 @@ DAY = 24 * 60
         (queries.violation_rate_forecast, "predicted_rate BETWEEN 0 AND 1"),
         (queries.unusual_driver_days, "score BETWEEN 0 AND 1000"),
         (queries.route_corridor_deviations, "off_count BETWEEN 1 AND position_count"),
+        (queries.trip_arrival_model, "predicted_seconds BETWEEN 0 AND 1e9"),
     ],
 )
 def test_models_cope_with_any_input(spark, request, query, is_sound, fleet):
@@ -103,6 +104,28 @@ def test_styles_are_tight_and_their_mean_mixes_stored(spark, lake, request, flee
         assert row.mean_share == pytest.approx(means.loc[row.cluster, row.event_type])
 
 
+def test_styles_tell_rare_types_apart(spark):
+    common = [(0, f"common {number}", 1000) for number in range(32)]
+    rare = [(driver_id, f"rare {driver_id % 4}", 10) for driver_id in range(1, 41)]
+    tallies = frame(spark, "driver_id bigint, event_type string, count bigint", common + rare)
+    members = styles.cluster_drivers(tallies).where("driver_id > 0")
+    groups = bag(members.selectExpr("driver_id % 4", "cluster"))
+    assert len(groups) == len({cluster for _, cluster in groups}) == 4
+
+
+def test_mpg_is_learned_from_every_model_name_however_rare(spark):
+    register = [(n, 1000, "CNG", 10 + n % 701 % 30, f"model{n % 701}", 2020) for n in range(3505)]
+    unseen = trucks.predict_mpg(frame(spark, TRUCKS, register)).where("held_out").toPandas()
+    assert (unseen.mpg - unseen.predicted_mpg).abs().mean() < 0.5
+
+
+def test_a_later_run_finds_the_breakdown_model(spark, awkward_dir):
+    scores = bag(queries.breakdown_risk_model(spark, awkward_dir))
+    later = spark.newSession()
+    features = trucks.wear_features(*load_tables(later, awkward_dir, "trucks", "truck_events"))
+    assert bag(trucks.score_breakdown_risk(trucks.saved_breakdown_model(later), features)) == scores
+
+
 def test_the_forecast_beats_the_fleet_rate_and_ignores_the_future(spark, large_fleet_dir):
     events = load_table(spark, large_fleet_dir, "truck_events")
     predicted = forecast.forecast_rates(events)
@@ -151,19 +174,69 @@ def test_planted_days_stand_out_for_the_right_reason(spark):
     assert unusual.where("driver_id = 0 AND concern = 'fatigue'").isEmpty()
 
 
-def test_planted_detours_and_stray_fixes_are_reported(spark):
+def test_a_stolen_login_is_found_beside_the_shared_one_and_a_swap_is_not(spark):
+    def day_on(driver_id, day, truck_count, **values):
+        trucks_used = range(driver_id, driver_id + truck_count)
+        return [
+            event(day * DAY + minute, driver_id=driver_id, truck_id=truck_id, **values)
+            for truck_id in trucks_used
+            for minute in range(0, 20, 2)
+        ]
+
+    usual = [(who, day, 1) for who in range(2, 12) for day in range(23)]
+    shared = [(99, day, 40 + day % 7 * 5) for day in range(24)]
+    planted = [(2, 23, 4), (3, 23, 2)]
+    events = [row for case in [*usual, *shared, *planted] for row in day_on(*case)]
+    events += day_on(4, 23, 1, miles=255)
+    days = unusual_days.driver_days(frame(spark, EVENTS, events), frame(spark, TIMESHEET, []))
+    unusual = unusual_days.score_days(days).where("is_unusual")
+    assert bag(unusual, "driver_id", "concern") == {(2, "stolen_login"): 1, (4, "faulty_unit"): 1}
+
+
+def test_every_trip_is_judged_by_the_trips_before_it(spark):
     def trip(truck_id, route="A to B", off=()):
         places = [(40.3 if step in off else 40.0, -96 + step * 0.03) for step in range(20)]
+        values = {"truck_id": truck_id, "route_name": route}
         return [
-            event(2 * step, truck_id=truck_id, route_name=route, latitude=north, longitude=east)
+            event(60 * truck_id + 2 * step, latitude=north, longitude=east, **values)
             for step, (north, east) in enumerate(places)
         ]
 
     events = [row for truck_id in range(6) for row in trip(truck_id)]
     events += trip(10, " a TO b", off=range(5, 11)) * 2 + trip(11, off=[15])
-    events += trip(12, "rarely driven", off=[3]) + [event(latitude=np.nan, route_name="A to B")]
-    events = frame(spark, EVENTS, events)
-    found = corridors.find_deviations(events, corridors.learn_corridors(events))
-    assert bag(found, "truck_id", "position_count", "off_count", "first_off_ts", "kind") == Counter(
-        [(10, 20, 6, at(10), "detour"), (11, 20, 1, at(30), "stray_fix")]
+    events += trip(12, "two trucks") + trip(13, "two trucks", off=range(3)) + trip(14, None)
+    # The detour becomes usual later on, which does not excuse the first truck that took it.
+    events += [row for truck_id in (20, 21, 22) for row in trip(truck_id, off=range(5, 11))]
+    events += [event(latitude=np.nan, route_name="A to B")]
+    trips = corridors.judge_trips(frame(spark, EVENTS, events))
+    assert bag(trips, "truck_id", "position_count", "off_count", "first_off_ts", "kind") == Counter(
+        [
+            *((truck_id, 20, 20, at(60 * truck_id), "no_corridor") for truck_id in (0, 12, 14)),
+            *((truck_id, 20, 0, None, "on_route") for truck_id in (1, 2, 3, 4, 5, 21, 22)),
+            (10, 20, 6, at(610), "detour"),
+            (11, 20, 1, at(690), "stray_fix"),
+            (13, 20, 3, at(780), "detour"),
+            (20, 20, 6, at(1210), "detour"),
+        ]
     )
+
+
+def test_arrival_times_beat_the_median_and_the_model_can_be_reloaded(spark, large_fleet_dir):
+    rows = queries.trip_arrival_model(spark, large_fleet_dir).toPandas()
+    guesses = (rows.predicted_seconds, rows.remaining_seconds.median())
+    error, baseline = ((rows.remaining_seconds - guess).abs() for guess in guesses)
+    assert error.mean() <= 0.85 * baseline.mean()
+    assert error.median() <= 0.5 * baseline.median()
+    assert arrivals.saved_arrival_model(spark.newSession()).where("route IS NULL").count() > 0
+
+
+def test_an_arrival_estimate_uses_no_later_row(spark):
+    def predicted(last_minute):
+        past = [event(day * DAY + minute) for day in range(3) for minute in range(0, 61, 2)]
+        today = [event(3 * DAY + minute) for minute in range(0, last_minute + 1, 2)]
+        progress = arrivals.trip_progress(frame(spark, EVENTS, past + today))
+        model = arrivals.fit_arrivals(progress, at(3 * DAY + 10))
+        asked = progress.where(F.col("event_ts") == at(3 * DAY + 20))
+        return bag(arrivals.predict_arrivals(model, asked), "predicted_seconds")
+
+    assert predicted(20) == predicted(200) == Counter([2400.0])

@@ -64,7 +64,8 @@ def test_padding_never_changes_a_verdict(spark, padding):
         '1,a"b' + "," * 30_000 + 'c"d{}': (1, 'a"b', None, "field_count"),
     }
     padded = frame(spark, "line string", [(line.format(" " * padding),) for line in lines])
-    assert bag(csv_files.parse_lines(padded, SCHEMA, PADDED).drop("line")) == Counter(lines.values())
+    parsed = csv_files.parse_lines(padded, SCHEMA, PADDED)
+    assert bag(parsed.drop("line")) == Counter(lines.values())
 
 
 def test_text_inside_quotes_keeps_its_spaces(spark, tmp_path):
@@ -77,7 +78,7 @@ def test_inferred_columns_are_conformed_to_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("579,1\nText,ID\n389,x\n12,3000000000\n7,\n")
     inferred = csv_files.read_inferred_csv(spark, str(tmp_path), known=SCHEMA.names)
     assert inferred.dtypes == [("text", "int"), ("id", "string")]
-    assert bag(csv_files.conform(inferred, SCHEMA)) == Counter([(1, "579", None), (None, "7", None)])
+    assert bag(csv_files.conform(inferred, SCHEMA)) == {(1, "579", None): 1, (None, "7", None): 1}
 
 
 def test_names_come_from_the_header_and_types_from_the_data(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Restarts, timing and sinks of the streaming jobs. The payloads are made up for the tests."""
 
+import random
 import subprocess
 import sys
 import textwrap
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from fleetlake import queries
 from fleetlake.plans.timesheets import TOTALS
 from fleetlake.schemas import DRIVERS, EVENTS, INT, MESSAGES, schema_of
-from fleetlake.sources.messages import read_message_folder
+from fleetlake.sources.messages import read_message_folder, read_payload_folder
 from fleetlake.sources.tables import load_tables
 from fleetlake.streaming import activity, alerts, boards, feed
 from fleetlake.streaming.drill import Outage
 from fleetlake.streaming.live import COUNTS, DETAILS, LOCATIONS, LiveViolations, Lookups
 from fleetlake.streaming.profiles import MaskedDrivers
+from fleetlake.streaming.relay import FileRelay, read_line_folder
 from fleetlake.streaming.replay import Replay
-from fleetlake.streaming.sinks import UpsertTable
+from fleetlake.streaming.sinks import MergeTable, UpsertTable
 from tests.compare import assert_matches_spec
 from tests.rows import at, bag, driver, event, frame
 
@@ -75,6 +77,29 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, awkward_dir, tmp_path
     assert_matches_spec(job.result(), spec, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        boards.RouteWindows,
+        alerts.ViolationBursts,
+        alerts.OverspeedFollowUps,
+        activity.DriverShifts,
+        activity.SilentTrucks,
+    ],
+)
+def test_partitions_that_lag_give_the_result_of_one_batch(spark, tmp_path, job_type):
+    rng, kinds = random.Random(0), ["Overspeed", "Tailgating", "Perfect Driving"]
+    minutes = [start + 2 * step for start in range(0, 1500, 130) for step in range(20)]
+    arrivals = [(minute, payload(minute, event_type=rng.choice(kinds))) for minute in minutes]
+    arrivals += [(minute, payload(minute, truck_id=4)) for minute in range(0, 1500, 28)]
+    whole, lagging = (job_type(spark, str(tmp_path / name)) for name in ("whole", "lagging"))
+    send(whole, *arrivals)
+    batches = [min((minute + rng.choice([0, 5, 200, 900])) // 400, 4) for minute, _ in arrivals]
+    for number in range(5):
+        send(lagging, *(each for each, batch in zip(arrivals, batches) if batch == number))
+    assert bag(lagging.result()) == bag(whole.result()) != {}
+
+
 def test_masked_upserts_survive_a_crash_in_any_order_and_store_no_secret(
     spark, awkward_dir, tmp_path
 ):
@@ -168,16 +193,61 @@ def test_a_late_message_joins_two_shifts(spark, tmp_path):
     assert bag(job.result()) == Counter([(7, at(0), at(850), 4, True)])
 
 
-def test_another_application_can_read_open_shifts(spark, tmp_path, pytestconfig):
-    send(activity.DriverShifts(spark, str(tmp_path)), (0, payload(0)), (5, payload(5)))
+def test_another_application_can_read_open_sessions(spark, tmp_path, pytestconfig):
+    send(activity.DriverShifts(spark, f"{tmp_path}/shifts"), (0, payload(0)), (5, payload(5)))
+    send(activity.SilentTrucks(spark, f"{tmp_path}/silences"), (0, payload()), (30.5, "heartbeat"))
     script = f"""
         from fleetlake.session import build_session
-        from fleetlake.streaming.activity import DriverShifts
+        from fleetlake.streaming.activity import DriverShifts, SilentTrucks
 
-        print(DriverShifts(build_session("reader"), "{tmp_path}").result().first().message_count)
+        spark = build_session("reader")
+        print(DriverShifts(spark, "{tmp_path}/shifts").result().first().message_count)
+        print(SilentTrucks(spark, "{tmp_path}/silences").result().first().truck_id)
     """
     command = [sys.executable, "-c", textwrap.dedent(script)]
-    assert subprocess.check_output(command, cwd=pytestconfig.rootpath, timeout=300).strip() == b"2"
+    printed = subprocess.check_output(command, cwd=pytestconfig.rootpath, timeout=300)
+    assert printed.split() == [b"2", b"3"]
+
+
+def test_state_is_on_disk_in_a_session_that_chose_no_store(spark, tmp_path):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    progress = send(feed.DistinctViolations(spark, str(tmp_path)), (0, payload()))
+    assert any(name.startswith("rocksdb") for name in progress.stateOperators[0].customMetrics)
+
+
+def test_a_follow_up_is_stored_once_while_its_span_fills(spark, tmp_path):
+    job = alerts.OverspeedFollowUps(spark, str(tmp_path))
+    send(job, (0, payload(0)), (1, payload(1, event_type="Tailgating")))
+    send(job, (2, payload(2, event_type="Phone use")))
+    assert spark.read.parquet(job.output, recursiveFileLookup=True).count() == 2
+
+
+def test_the_live_job_opens_each_lookup_once_per_batch(live):
+    opened, tables = Counter(), live.lookups
+
+    def counted(name):
+        return lambda: opened.update([name]) or getattr(tables, name)()
+
+    live.lookups = Lookups(counted("drivers"), counted("totals"))
+    send(live, (0, payload()))
+    assert opened == {"drivers": 1, "totals": 1}
+
+
+def test_relayed_files_reach_the_live_job_once(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    relay = FileRelay(spark, f"{tmp_path}/relay")
+    lines = [
+        '07,3,Overspeed,-91.50,39.25,"A, B",2024-03-20T06:00:00.750-06:00,',
+        "7,3,na,1,1,A,,2\njunk\n7,3,x,1,1,,,2\n7,3,x,1,1,,,2",
+    ]
+    for number, text in enumerate(lines):
+        (tmp_path / "files" / f"{number}.csv").write_text(text)
+        sent = relay.work_off(read_line_folder(spark, f"{tmp_path}/files"))
+    rewritten = "07,3,Overspeed,-91.50,39.25,A  B,2024-03-20 12:00:00,na"
+    assert bag(sent) == {rewritten: 1, "7,3,x,1,1,,,2": 2}
+    queue = read_payload_folder(spark, relay.output)
+    events = feed.EventLog(spark, f"{tmp_path}/log").work_off(queue)
+    assert bag(events, "driver_id", "event_ts", "miles") == {(7, at(0), None): 1, (7, None, 2): 2}
 
 
 def test_a_late_message_completes_a_burst_and_old_state_is_dropped(spark, tmp_path):
@@ -204,4 +274,28 @@ def test_compaction_bounds_an_upsert_table_and_survives_repeats(spark, tmp_path)
     for batch_id in [1, 1, 2, 2, 3, 4, 5, 6]:
         table.upsert(frame(spark, schema, [(1, -batch_id)]), batch_id)
         assert bag(table.read()) == Counter([(1, -batch_id), (2, 0)])
-    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 5
+    # Two generations of two rows, and the batches of this turn and of the one before.
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 2 * 2 + 3
+
+
+def test_compaction_disturbs_no_reader_and_rewrites_only_changed_parts(spark, tmp_path):
+    schema = schema_of(day=INT, value=INT)
+
+    def open_table():
+        return MergeTable(spark, str(tmp_path), schema, lambda rows: rows, F.col("day"), 1)
+
+    def closed_files():
+        return sorted(tmp_path.glob("merged/*/part=1/part-*"))
+
+    table = open_table()
+    for batch_id, day in enumerate([1, 2]):
+        table.add(frame(spark, schema, [(day, batch_id)]), batch_id)
+    closed, earlier_run = closed_files(), sorted(tmp_path.rglob("part-*"))
+    table = open_table()
+    for batch_id in range(2, 6):
+        reader = open_table().read()
+        table.add(frame(spark, schema, [(2, batch_id)]), batch_id)
+        assert bag(reader, "value") == Counter(range(batch_id))
+    assert closed and closed_files() == closed
+    assert all(path.exists() for path in earlier_run)
+    assert bag(table.read(parts=[1])) == Counter([(1, 0)])
