@@ -5,8 +5,10 @@
    one edge from its first node to each other one, where all pairs would be the square of that.
 3. Each edge is confirmed or rejected on the two whole sets, and the links form components.
 4. A bucket whose nodes lie in several components is still *open*, since two of them might be alike
-   without being like the centre. Its *strays*, the nodes outside its largest component, become the
-   centres of further stars until no bucket is open. So the stars lose no link that a bucket holds.
+   without being like the centre. These nodes are bucketed again, by their rarest shingles, which
+   similar sets must share (Xiao and others, "Efficient similarity joins for near duplicate
+   detection", 2008). There the *strays*, the nodes outside a bucket's largest component, become the
+   centres of further stars until no bucket is open. So the stars lose no link that a band found.
 """
 
 import math
@@ -16,21 +18,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import lists
 from fleetlake.llm.batches import extend
 from fleetlake.llm.frames import ROW_KEY, row_key, stored, whole_text
 from fleetlake.llm.minhash import band_buckets, shingle_sets, signatures
-from fleetlake.operators.components import connected_components
+from fleetlake.operators.components import component_leaders
 from fleetlake.operators.joins import lookup_join
 
 # The least chance that a pair at the threshold agrees in one band.
 _BAND_CHANCE = 0.25
 # An open bucket gets about so many new centres, then the square of it, and so on. The links of the
 # first ones usually absorb most other strays, which then need no star of their own.
-_CENTRES_PER_STEP = 64
+_CENTRES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -70,18 +72,17 @@ def _sketch(rule: Similarity, texts: pa.Array) -> list:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One `node` for each non-empty set, with the first row that has it."""
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
     firsts = sets.agg(
         F.min(F.struct(*ROW_KEY, "doc_id")).alias("first"), F.first("buckets").alias("buckets")
     )
     node = F.monotonically_increasing_id().alias("node")
-    size = F.col("n_shingles").alias("size")
-    return stored(firsts.select(node, "digest", size, "first.*", "buckets"), "distinct-sets")
+    return stored(firsts.select(node, "digest", "first.*", "buckets"), "distinct-sets")
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of each bucket that has several, with the `centre` of its star."""
-    members = sets.select("node", "row_id", "size", F.explode("buckets").alias("bucket"))
+    members = sets.select("node", "row_id", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.min_by("node", "row_id").alias("centre"), F.count("*").alias("members")
     )
@@ -108,12 +109,42 @@ def _confirmed(edges: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
     pairs = pairs.join(shingles.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
     sizes = F.size("of_a").cast("bigint") + F.size("of_b")
-    return stored(pairs.where((100 + percent) * common >= percent * sizes).select("a", "b"), "links")
+    is_similar = (100 + percent) * common >= percent * sizes
+    return stored(pairs.where(is_similar).select("a", "b"), "links")
 
 
-def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of open buckets, with the bucket's `main` component, `strays` and `smallest` set."""
-    placed = members.join(components.select("node", "component"), "node")
+def _placed(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`."""
+    component = F.coalesce("leader", "node").alias("component")
+    return rows.join(leaders, "node", "left").select(*rows.columns, component)
+
+
+def _spanning(placed: DataFrame) -> DataFrame:
+    """The rows of the buckets that span components, with the number of the bucket's `members`."""
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("members"), (F.min("component") < F.max("component")).alias("is_open")
+    )
+    return lookup_join(placed, buckets.where("is_open").drop("is_open"), ["bucket"])
+
+
+def _rare_shingles(nodes: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Each node in the `bucket` of every shingle that can be the rarest it shares with a partner.
+
+    Only shingles that another component has too can give a new link. The later a shingle comes
+    among those, the fewer are left to share, and the smaller the largest partner in `reach`.
+    """
+    held = shingles.join(nodes, "node").select(
+        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket")
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("members"), "bucket")
+    left, size = F.col("left"), F.col("size").cast("bigint")
+    reach = (F.floor(left * (100 + percent) / percent) - size).alias("reach")
+    ranked = _spanning(held).withColumn("left", F.row_number().over(commonest_first).cast("bigint"))
+    return ranked.where(100 * left >= percent * size).select("bucket", "node", "size", reach)
+
+
+def _open_members(placed: DataFrame) -> DataFrame:
+    """The members that can still find a link, with their bucket's `main` component and `strays`."""
     parts = placed.groupBy("bucket", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("smallest")
     )
@@ -122,52 +153,37 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
         (F.sum("members") - F.max("members")).alias("strays"),
         F.min("smallest").alias("smallest"),
     )
-    return stored(lookup_join(placed, buckets.where(F.col("strays") > 0), ["bucket"]), "open")
+    members = lookup_join(placed, buckets.where(F.col("strays") > 0), ["bucket"])
+    return stored(members.where(F.col("reach") >= F.col("smallest")), "open-members")
 
 
-def _with_reach(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The open members that can have another link, with the `reach`: their largest possible partner.
-
-    A new link can rest only on shingles that another component has too. This exact bound is what
-    keeps the many documents around one shared passage from being compared with each other.
-    """
-    nodes = members.select("node", "component").distinct()
-    held = shingles.join(nodes, "node").select("*", F.explode("shingles").alias("shingle"))
-    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    crossing = lookup_join(held, spread.where("crosses"), ["shingle"], "left_semi")
-    shared, size = F.col("count"), F.col("size")
-    able = members.join(crossing.groupBy("node").count(), "node").where(100 * shared >= percent * size)
-    reach = F.floor(shared * (100 + percent) / percent) - size
-    return able.where(reach >= F.col("smallest")).select("bucket", "node", size, reach.alias("reach"))
-
-
-def _components(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The `component` of each node that shares a bucket."""
+def _leaders(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """The `component_leaders` of all links between the `members` of shared buckets."""
     stars = members.where(F.col("node") != F.col("centre")).select("centre", "node").toDF("a", "b")
-    links = _confirmed(stars, shingles, percent)
-    components = stored(connected_components(shingles.select("node"), links), "components")
-    members = _open_members(members, components)
-    if members.isEmpty():
-        return components
+    leaders = component_leaders(links := _confirmed(stars, shingles, percent))
+    unsettled = _spanning(_placed(members, leaders)).select("node", "component").distinct()
+    if (unsettled := stored(unsettled, "unsettled")).isEmpty():
+        return leaders
 
-    members = stored(_with_reach(members, shingles, percent), "able-members")
+    members = stored(_rare_shingles(unsettled, shingles, percent), "rare-shingles")
     centres = _CENTRES_PER_STEP
-    while not (pending := _open_members(members, components)).isEmpty():
-        has_turn = F.pmod(F.xxhash64("node"), "strays") < centres
-        is_centre = (F.col("component") != F.col("main")) & has_turn
+    while not (pending := _open_members(_placed(members, leaders))).isEmpty():
+        is_stray = F.col("component") != F.col("main")
+        is_centre = is_stray & (F.pmod(F.xxhash64("node"), "strays") < centres)
+        ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
         stars = (
             pending.where(is_centre)
             .alias("a")
             .join(pending.alias("b"), "bucket")
             .where("a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
-            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+            .select(*ends)
         )
-        if not (found := _confirmed(stars, shingles, percent)).isEmpty():
-            links = links.union(found)
-            components = stored(connected_components(shingles.select("node"), links), "components")
+        leaders = component_leaders(links := links.union(_confirmed(stars, shingles, percent)))
+        if pending.where(is_stray & ~is_centre).isEmpty():
+            break
         members = pending.where(~is_centre).select(*members.columns)
         centres *= _CENTRES_PER_STEP
-    return components
+    return leaders
 
 
 def _grouped(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -179,14 +195,12 @@ def _grouped(docs: DataFrame, rule: Similarity) -> DataFrame:
     sets = _distinct_sets(sketches)
     members = _shared_buckets(sets)
     shingles = _full_sets(texts, sets, members, rule.shingle_words)
-    components = _components(members, shingles, rule.min_percent)
+    leaders = _leaders(members, shingles, rule.min_percent)
 
     row = F.struct(*ROW_KEY, "doc_id")
-    placed = sets.join(components, "node", "left").select(
-        "digest", row.alias("row"), F.coalesce("component", "node").alias("group")
-    )
-    firsts = placed.groupBy("group").agg(F.min("row").alias("first"))
-    by_set = lookup_join(placed, firsts, ["group"]).select("digest", "first")
+    placed = _placed(sets.select("node", "digest", row.alias("row")), leaders)
+    firsts = placed.groupBy("component").agg(F.min("row").alias("first"))
+    by_set = lookup_join(placed, firsts, ["component"]).select("digest", "first")
     return sketches.join(by_set, "digest", "left").select(
         *ROW_KEY, "doc_id", "n_shingles", F.coalesce("first", row).alias("first")
     )

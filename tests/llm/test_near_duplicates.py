@@ -77,18 +77,22 @@ def test_the_threshold_is_inclusive(spark):
     )
 
 
-def test_a_bucket_whose_centre_is_like_nobody_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_CENTRES_PER_STEP", 2)
+def test_a_bucket_whose_centre_is_like_nobody_loses_no_link(spark):
     nodes = range(13)
     sets = [(node, [100 * ((node + 1) // 2) + n for n in range(10)]) for node in nodes]
-    members = frame(
-        spark,
-        "bucket bigint, node bigint, size bigint, centre bigint",
-        [(7, node, 10, 0) for node in nodes],
-    )
+    members = frame(spark, "bucket bigint, node bigint, centre bigint", [(7, n, 0) for n in nodes])
     shingles = frame(spark, "node bigint, shingles array<bigint>", sets)
-    found = near_duplicates._components(members, shingles, 85)
-    assert bag(found, "component") == {0: 1, **dict.fromkeys(range(1, 13, 2), 2)}
+    leaders = near_duplicates._leaders(members, shingles, 85)
+    assert sorted(map(sorted, bag(leaders))) == [[node, node + 1] for node in range(1, 13, 2)]
+
+
+def test_strays_that_take_turns_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CENTRES_PER_STEP", 4)
+    rng = random.Random(3)
+    sentences = [prose(rng, 12) for _ in range(24)]
+    kept = (sorted(rng.sample(range(24), 19)) for _ in range(150))
+    docs = numbered(spark, [" ".join(sentences[n] for n in numbers) for numbers in kept])
+    assert bag(group_near_duplicates(docs, STRICT)) == brute_force(docs, STRICT)
 
 
 def test_repeated_and_null_ids_and_extra_columns(spark):
