@@ -8,28 +8,35 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+
+def _names(listed: str) -> frozenset[str]:
+    return frozenset(listed.split())
+
+
 # Elements by what they mean for the text: prose, other blocks, page furniture, never shown, empty.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre caption figcaption".split())
-_LAYOUT_TAGS = frozenset(
+PROSE_TAGS = _names("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre caption figcaption")
+_LAYOUT_TAGS = _names(
     "html body main article section div center address figure details summary hgroup "
-    "ul ol dl table thead tbody tfoot tr hr".split()
+    "ul ol dl table thead tbody tfoot tr hr"
 )
-_FURNITURE_TAGS = frozenset("nav header footer aside form fieldset menu dialog button select".split())
-_UNSEEN_TAGS = frozenset("template svg canvas object video audio datalist".split())
-_EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FURNITURE_TAGS = _names("nav header footer aside form fieldset menu dialog button select")
+_UNSEEN_TAGS = _names("template svg canvas object video audio datalist")
+_EMPTY_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 _BLOCK_TAGS = PROSE_TAGS | _LAYOUT_TAGS | _FURNITURE_TAGS
-_CLOSED_BY_SIBLING = frozenset("li dt dd td th".split())
+_CLOSED_BY_SIBLING = _names("li dt dd td th")
+# Elements that may look like furniture and yet be wrapped around the whole article.
+_WRAPPER_TAGS = _names("form div section article")
 
 # Words in a class, id or role that name page furniture.
-_FURNITURE_WORDS = frozenset(
+_FURNITURE_WORDS = _names(
     "nav navbar navigation menu menubar topbar breadcrumb breadcrumbs pagination pager toolbar "
     "header masthead banner footer contentinfo copyright sidebar complementary widget related "
-    "cookie cookies consent notice alert dialog modal popup newsletter subscribe signup login search "
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing social "
-    "comment comments reply replies respond discussion".split()
+    "cookie cookies consent notice alert dialog modal popup newsletter subscribe signup login "
+    "search ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing "
+    "social comment comments reply replies respond discussion"
 )
 # First words of class names that describe a layout or a topic, as in "has-sidebar".
-_MODIFIERS = frozenset("has with without no tag category".split())
+_MODIFIERS = _names("has with without no tag category")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -49,7 +56,7 @@ class Block(NamedTuple):
     Attributes:
         tag, parent: The name of its element, and a number for the element around that.
         article: A number for the article or main element that holds it, or 0.
-        is_furniture: Whether the markup calls it a menu, advert, comment or the like.
+        furniture: A number for the innermost menu, advert, comment or the like around it, or 0.
         link_share: The share of its text that is in links or in inline furniture.
     """
 
@@ -57,7 +64,7 @@ class Block(NamedTuple):
     tag: str
     parent: int
     article: int
-    is_furniture: bool
+    furniture: int
     link_share: float
 
 
@@ -68,7 +75,7 @@ class _Scope(NamedTuple):
     number: int = 0
     parent: int = 0
     article: int = 0
-    is_furniture: bool = False
+    furniture: int = 0
     is_linked: bool = False
     is_unseen: bool = False
 
@@ -88,32 +95,38 @@ def _is_named_furniture(values: dict[str, str]) -> bool:
 
 def _enter(outer: _Scope, tag: str, values: dict[str, str], number: int) -> _Scope:
     """The scope inside an element with these attribute values."""
-    is_unseen, is_named = outer.is_unseen or tag in _UNSEEN_TAGS, False
-    is_main, article = tag == "main", outer.article
+    is_unseen, is_named, is_main = outer.is_unseen or tag in _UNSEEN_TAGS, False, tag == "main"
     if values:
-        is_unseen |= "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        style = values.get("style", "").replace(" ", "")
+        is_unseen |= "hidden" in values or "display:none" in style
         is_named = tag not in ("html", "body", "h1") and _is_named_furniture(values)
         is_main |= values.get("role") == "main"
     if tag not in _BLOCK_TAGS:
         return _Scope(*outer[:5], outer.is_linked or is_named or "href" in values, is_unseen)
 
-    is_furniture = not is_main and (outer.is_furniture or is_named or tag in _FURNITURE_TAGS)
-    if is_main or (tag == "article" and not is_furniture):
-        article = number
-    elif tag == "h1" and article and outer.tag == "header":
-        is_furniture = False
-    return _Scope(tag, number, outer.number, article, is_furniture, outer.is_linked, is_unseen)
+    furniture = number if is_named or tag in _FURNITURE_TAGS else outer.furniture
+    # An article's headline often stands in a header of the article's own.
+    if is_main or (tag == "h1" and outer.parent == outer.article != 0):
+        furniture = 0
+    article = number if is_main or tag == "article" else outer.article
+    return _Scope(tag, number, outer.number, article, furniture, outer.is_linked, is_unseen)
 
 
 class Page:
-    """The `title`, `links` and text `blocks` of one HTML document."""
+    """The `title`, `links` and text `blocks` of one HTML document.
+
+    Attributes:
+        sections: For each element around several blocks, their places, innermost elements first.
+    """
 
     def __init__(self, html: str) -> None:
         self.title = ""
         self.links: list[str] = []
         self.blocks: list[Block] = []
+        self.sections: list[range] = []
+        self._wrappers: set[int] = set()
         self._scope = _Scope()
-        self._stack: list[tuple[str, _Scope]] = []
+        self._stack: list[tuple[str, _Scope, int]] = []
         self._open = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -132,14 +145,30 @@ class Page:
                 if self._scope.is_linked:
                     self._linked += len(self._pieces[-1].strip())
         self._close_block()
+        while self._stack:
+            self._end(self._stack[-1][0])
+        self._unwrap_article()
+
+    def _unwrap_article(self) -> None:
+        """Clear a supposed piece of furniture that has a headline and more prose than the page."""
+        titled = self._wrappers & {block.furniture for block in self.blocks if block.tag == "h1"}
+        sizes = Counter()
+        for block in self.blocks if titled else ():
+            if block.tag == "p" or not block.furniture:
+                sizes[block.furniture] += len(block.text)
+        if wrapper := max([0, *sorted(titled)], key=lambda number: sizes[number]):
+            self.blocks = [
+                block._replace(furniture=0) if block.furniture == wrapper else block
+                for block in self.blocks
+            ]
 
     def _close_block(self) -> None:
         if not self._pieces:
             return
         if text := _tidy("".join(self._pieces)):
-            tag, _, parent, article, is_furniture, *_ = self._scope
+            tag, _, parent, article, furniture, *_ = self._scope
             share = min(self._linked / len(text), 1.0)
-            self.blocks.append(Block(text, tag, parent, article, is_furniture, share))
+            self.blocks.append(Block(text, tag, parent, article, furniture, share))
         self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str, number: int) -> None:
@@ -156,17 +185,21 @@ class Page:
         values = {name.lower(): double or single or bare for name, double, single, bare in found}
         if "href" in values:
             self.links.append(unescape(values["href"]))
-        self._stack.append((tag, self._scope))
+        self._stack.append((tag, self._scope, len(self.blocks)))
         self._open[tag] += 1
         self._scope = _enter(self._scope, tag, values, number)
+        if tag in _WRAPPER_TAGS:
+            self._wrappers.add(number)
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._close_block()
         closed = None
         while self._open[tag] and closed != tag:
-            closed, outer = self._stack.pop()
+            closed, outer, first_block = self._stack.pop()
             if closed in _BLOCK_TAGS:
                 self._close_block()
+                if len(self.blocks) - first_block > 1:
+                    self.sections.append(range(first_block, len(self.blocks)))
             self._open[closed] -= 1
             self._scope = outer

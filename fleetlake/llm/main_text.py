@@ -9,8 +9,8 @@ reads. The intervals of all parts are then merged by their substring, which give
 for the whole host. The *spread* of a block is the most pages that share a long substring over it.
 """
 
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -67,7 +67,7 @@ def _intervals(
     return order, needed[order], np.flatnonzero(common < needed[order])
 
 
-def _substrings(min_chars: int, batches: Batches):
+def _substrings(min_chars: int, batches: Batches) -> Iterator[list]:
     """For each part of the array, its intervals with their page counts and occurrences."""
     for chunk in chunks(batches, _CHUNK_BYTES):
         ids, hashes, hosts, htmls = chunk.columns
@@ -82,9 +82,8 @@ def _substrings(min_chars: int, batches: Batches):
         offsets = offsets_of(np.array([len(blocks) for blocks in pages]))
 
         # Short blocks at the end of a repeat start no long suffix. Reading backwards covers them.
-        for backwards in (False, True):
-            stream = (tokens[::-1].copy(), sizes[::-1], offsets[-1] - offsets[::-1])
-            stream = stream if backwards else (tokens, sizes, offsets)
+        mirrored = (tokens[::-1].copy(), sizes[::-1], offsets[-1] - offsets[::-1])
+        for backwards, stream in enumerate([(tokens, sizes, offsets), mirrored]):
             starts, lengths, firsts = _intervals(*stream, min_chars, 1 + backwards)
             names = hash_spans(stream[0].view(np.uint8), 8 * starts[firsts], 8 * lengths[firsts])
             starts = len(tokens) - starts - lengths if backwards else starts
@@ -129,45 +128,65 @@ def _repeats(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     return stored(facts, "page-repeats")
 
 
-def _find_article(blocks: Sequence[Block], spreads: Sequence[int]) -> tuple[int, tuple[int, str]]:
-    """The article element, or 0, and the (parent, tag) of the blocks with most text of their own."""
-    weights = Counter()
-    for block, spread in zip(blocks, spreads):
-        if not block.is_furniture:
-            own_text = len(block.text) * (1 - block.link_share) / spread
-            weights[block.article, block.parent, block.tag] += own_text
-    articles = Counter()
-    for (article, *_), weight in weights.items():
-        articles[article] += weight
+def _declared_article(blocks: Sequence[Block], weights: Sequence[float]) -> int:
+    """The article or main element with most text of its own, or 0 if the page names none."""
+    totals = Counter()
+    for block, weight in zip(blocks, weights):
+        totals[block.article] += weight
     # An article element with little text and no headline is a teaser for another page.
-    titled = {block.article for block in blocks if block.tag == "h1"}
-    total = articles.total()
-    declared = [n for n, weight in articles.items() if n and (n in titled or 5 * weight >= total)]
-    article = max(declared, key=articles.get, default=0)
-    places = [place for place in weights if place[0] == article]
-    return article, max(places, key=weights.get, default=(0, 0, ""))[1:]
+    titled = {block.article for block in blocks if block.tag == "h1" and not block.furniture}
+    least = totals.total() / 5
+    declared = (n for n, weight in totals.items() if n and (n in titled or weight >= least))
+    return max(declared, key=totals.get, default=0)
+
+
+def _find_article(page: Page, spreads: Sequence[int]) -> tuple[list[int], set[int] | None]:
+    """The places of the body's paragraphs, and those of the whole article if its extent is known.
+
+    The body is the group of like siblings with most text of the page's own. Where no element is
+    declared as the article, it is the one that holds both the body and its headline.
+    """
+    blocks = page.blocks
+    weights = [
+        0 if block.furniture else len(block.text) * (1 - block.link_share) / spread
+        for block, spread in zip(blocks, spreads)
+    ]
+    article = _declared_article(blocks, weights)
+    inside = [place for place, block in enumerate(blocks) if block.article == article]
+    siblings = defaultdict(list)
+    for place in inside:
+        siblings[blocks[place].parent, blocks[place].tag].append(place)
+    body = max(siblings.values(), key=lambda places: sum(weights[n] for n in places), default=[])
+    if article:
+        return body, set(inside)
+
+    headlines = [n for n in inside if blocks[n].tag == "h1" and weights[n] and n < body[0]]
+    around = (part for part in page.sections if headlines[-1] in part and body[-1] in part)
+    section = next(around, None) if headlines else None
+    return body, section and set(inside).intersection(section)
 
 
 def _select(
-    blocks: Sequence[Block], spreads: Sequence[int], host_pages: int, rules: BoilerplateRules
+    page: Page, spreads: Sequence[int], host_pages: int, rules: BoilerplateRules
 ) -> tuple[str, int]:
     """The main text, and how many blocks were removed as repeats."""
-    article, home = _find_article(blocks, spreads)
+    body, article = _find_article(page, spreads)
     # The least spread in the body is the number of pages that carry this same article.
-    in_body = [(block.parent, block.tag) == home for block in blocks]
-    copies = min((spread for spread, inside in zip(spreads, in_body) if inside), default=1)
+    copies = min((spreads[place] for place in body), default=1)
     template = max(rules.template_pages, rules.template_share * host_pages)
+    prose = {*body, *(place for place in article or () if page.blocks[place].tag in PROSE_TAGS)}
 
     kept, repeats = [], 0
-    for block, spread, is_body in zip(blocks, spreads, in_body):
-        is_prose = is_body or (block.article == article != 0 and block.tag in PROSE_TAGS)
+    for place, (block, spread) in enumerate(zip(page.blocks, spreads)):
         is_template = spread >= template and (spread > copies or not article)
-        if is_template or (spread > copies and not is_prose):
+        if is_template or (spread > copies and place not in prose):
             repeats += 1
             continue
         # Comments and changing adverts are unique to their page. Only the markup gives them away.
-        is_menu = block.link_share > rules.max_link_share and (block.tag == "li" or not is_prose)
-        if not (block.is_furniture or is_menu) and block.article == article:
+        is_listed = block.tag == "li" or place not in prose
+        is_menu = is_listed and block.link_share > rules.max_link_share
+        is_outside = place not in article if article else block.article != 0
+        if not (block.furniture or is_menu or is_outside):
             kept.append(block.text)
     return "\n".join(kept), repeats
 
@@ -175,13 +194,13 @@ def _select(
 def _extract(rules: BoilerplateRules, htmls: pa.Array, repeats: pa.Array, sizes: pa.Array) -> list:
     rows = []
     for html, found, host_pages in zip(htmls.to_pylist(), repeats.to_pylist(), sizes.to_pylist()):
-        blocks = Page(html).blocks
-        spreads = [1] * len(blocks)
+        page = Page(html)
+        spreads = [1] * len(page.blocks)
         for repeat in found or ():
             for place in range(repeat["first"], repeat["first"] + repeat["blocks"]):
                 spreads[place] = max(spreads[place], repeat["spread"])
-        text, removed = _select(blocks, spreads, host_pages or 1, rules)
-        rows.append((text, len(text), len(blocks), removed))
+        text, removed = _select(page, spreads, host_pages or 1, rules)
+        rows.append((text, len(text), len(page.blocks), removed))
     return list(map(list, zip(*rows)))
 
 
@@ -189,9 +208,9 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     """The article of each row of `pages`, which has `page_id`, `url` and `html`.
 
     Blocks under substrings that other pages of the host repeat are removed, except that copies of
-    one article keep it. Of the unique runs, those go that the markup calls furniture or puts outside
-    the article. Character references are decoded, white space in a block becomes one space, and the
-    blocks are joined by line breaks.
+    one article keep it. Of the unique runs, those go that the markup calls furniture or puts
+    outside the article. Character references are decoded, white space in a block becomes one space,
+    and the blocks are joined by line breaks.
 
     Null HTML is empty, broken HTML is read as far as it goes, and long pages are read whole. A page
     without a host is compared with no other. Every row gets a result and counts as a page, also

@@ -58,6 +58,24 @@ def test_a_single_page_is_judged_by_its_markup(spark):
     assert texts_of(spark, [(1, "http://a.test/", MARKED_UP)]) == {1: expected}
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><p>Intro</div><div><h1>Title</h1><div>{}</div></div><div><p>A reader's word</div>",
+        "<form><nav>Menu</nav><h1>Title</h1>{}<div class=comments><p>A reader's word</div></form>",
+        "<div class=content-sidebar-wrap><article><h1>Title</h1>{}</article></div><p>Imprint",
+        "<article><div class=entry-header><h1>Title</h1><p>Share</div>{}</article>",
+        "<h1>Title</h1>{}<article><p>A teaser</article>",
+        "<table><tr><td><a href=/>Home</a><td><h1>Title</h1>{}<td>Offers</table>",
+    ],
+)
+def test_the_article_is_found_in_other_layouts(layout):
+    paragraphs = [prose(random.Random(seed), 20) for seed in range(2)]
+    page = Page(layout.format("".join(f"<p>{text}</p>" for text in paragraphs)))
+    text, _ = main_text._select(page, [1] * len(page.blocks), 1, BoilerplateRules())
+    assert text.split("\n") == ["Title", *paragraphs]
+
+
 def test_a_template_without_any_cue_is_removed_only_within_its_host(spark):
     rng = random.Random(0)
     menu, closing = ["Home", "World news", "Sport", "Weather"], [prose(rng, 40), "Imprint"]
@@ -106,7 +124,7 @@ def test_spreads_equal_brute_force_however_a_host_is_divided(spark):
         for start, end, sharing in found:
             expected |= {(number, at): len(sharing) for at in range(start, end) if len(sharing) > 1}
 
-    rows = [(n, f"x://{host}/", "<p>" + "<p>".join(blocks)) for n, (host, blocks) in enumerate(pages)]
+    rows = [(n, f"x://{host}/", "<p>".join(["", *page])) for n, (host, page) in enumerate(pages)]
     spreads = Counter()
     table = frame(spark, PAGES, rows).repartition(7)
     for page in main_text._repeats(table, BoilerplateRules()).collect():
