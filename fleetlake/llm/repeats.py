@@ -45,6 +45,7 @@ _PLACE = "row_id bigint, row_hash bigint, start int"
 # Sizes at which the working arrays stay in the processor's cache.
 _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 1 << 17
+_PIECES_AT_ONCE = 4096
 
 _BYTE_HASHES = mix(np.arange(1, 257))
 
@@ -89,14 +90,18 @@ def _list_pieces(width: int, ids: pa.Array, hashes: pa.Array, texts: pa.Array) -
     return [ids.take(text), hashes.take(text), starts - offsets[text], windows, anchors]
 
 
-def _cut_pieces(width: int, ids: pa.Array, hashes: pa.Array, texts: pa.Array, wanted: pa.Array):
-    """The wanted pieces of each text, with their bytes."""
-    data, offsets = unpack(texts)
-    text = owners(offsets_of(wanted.value_lengths().to_numpy()))
-    starts, windows, slices, buckets = wanted.flatten().flatten()
-    sizes = windows.to_numpy() + width - 1
-    pieces = pack(data[ranges(offsets[text] + starts.to_numpy(), sizes)], offsets_of(sizes))
-    return [ids.take(text), hashes.take(text), starts, slices, buckets, pieces]
+def _cut_pieces(width: int, batches: Batches) -> Iterator[list]:
+    """The wanted pieces of each text, with their bytes. They overlap, so few are cut at a time."""
+    for chunk in chunks(batches):
+        ids, hashes, texts, wanted = chunk.columns
+        data, offsets = unpack(texts)
+        text = owners(offsets_of(wanted.value_lengths().to_numpy()))
+        columns = [text, *(field.to_numpy() for field in wanted.flatten().flatten())]
+        for first in range(0, len(text), _PIECES_AT_ONCE):
+            row, starts, windows, slices, buckets = (c[first:][:_PIECES_AT_ONCE] for c in columns)
+            sizes = windows + width - 1
+            pieces = pack(data[ranges(offsets[row] + starts, sizes)], offsets_of(sizes))
+            yield [ids.take(row), hashes.take(row), starts, slices, buckets, pieces]
 
 
 def _bucket(content: Column, slices: Column, start: Column) -> Column:
@@ -114,11 +119,11 @@ def _shared_pieces(texts: DataFrame, width: int, slice_pieces: int) -> DataFrame
         lookup_join(pieces, repeated, ["anchor"])
         .repartition(*ROW_KEY)
         .groupBy(*ROW_KEY)
-        .agg(F.collect_list(piece).alias("wanted"))
+        .agg(F.collect_set(piece).alias("wanted"))
     )
     sources = texts.join(stored(wanted, "shared-pieces"), ROW_KEY).dropDuplicates(ROW_KEY)
     schema = f"{_PLACE}, slices bigint, bucket bigint, piece binary"
-    return map_chunks(sources, partial(_cut_pieces, width), schema, _SORT_BYTES * 4)
+    return map_partitions(sources, partial(_cut_pieces, width), schema)
 
 
 def _judge_block(block: pa.RecordBatch, width: int) -> list:
@@ -189,8 +194,9 @@ def _cut_out(texts: pa.Array, copies: pa.Array) -> list:
     span_offsets = np.searchsorted(starts, spaced)
     text = owners(span_offsets)
 
-    is_kept = np.ones(len(data), bool)
-    is_kept[ranges(starts - text, ends - starts)] = False
+    borders = np.column_stack([starts - text, ends - text]).ravel()
+    stretches = np.diff(borders, prepend=0, append=len(data))
+    is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     removed = part_sums(ends - starts, span_offsets)
     spans = lists(structs(start=starts - spaced[text], end=ends - spaced[text]), span_offsets)
     return [np.diff(offsets), removed, spans, pack(data[is_kept], offsets - offsets_of(removed))]
@@ -199,8 +205,8 @@ def _cut_out(texts: pa.Array, copies: pa.Array) -> list:
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, slice_pieces: int = 4096) -> DataFrame:
     """Cut from each `text` every byte inside a string of `min_bytes` that also starts earlier.
 
-    Earlier means in a document with a smaller `doc_id`, or further left in the same one. Strings are
-    compared as UTF-8, may overlap, never cross documents, and are judged on the input.
+    Earlier means in a document with a smaller `doc_id`, or further left in the same one. Strings
+    are compared as UTF-8, may overlap, never cross documents, and are judged on the input.
 
     A null text is empty, and long texts are searched whole. Rows with the same id and text are one
     document and get the same result. Different texts with one id are ordered by a hash, and a null

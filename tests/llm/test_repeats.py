@@ -34,7 +34,7 @@ def brute_force(texts, width):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=20, max_size=90).map(bytes), st.integers(1, 20))
+@given(st.lists(st.sampled_from(b"\0a\xff"), min_size=20).map(bytes), st.integers(1, 20))
 def test_longest_previous_factors(data, depth):
     starts = np.arange(len(data) - depth + 1)
     order, common = sort_byte_suffixes(np.frombuffer(data, np.uint8), starts, depth)
