@@ -29,6 +29,9 @@ END_OF_TEXT = "</S>"
 _ENDING_BYTES = 3
 _ENDING_GROUPS = 2048
 
+# A longer word is treated as a rare one, so that the broadcast is also bounded in bytes.
+_FREQUENT_BYTES = 64
+
 _CHUNK_BYTES = 4 << 20
 
 
@@ -64,8 +67,9 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A trained model. Tokens are the words between ASCII white space, with A-Z in lower case, and
-    one `END_OF_TEXT` after them.
+    """A trained model.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, and one `END_OF_TEXT`.
 
     Attributes:
         counts: Every `word` of the training texts with its `count`.
@@ -97,10 +101,12 @@ class ClassBigramModel:
         counts = _word_counts(texts)
         is_end = F.col("word") == END_OF_TEXT
         total, ends = counts.agg(F.sum("count"), F.sum(F.when(is_end, F.col("count")))).first()
-        is_frequent = F.col("count") >= max(5, min_share * (total or 0))
+        is_short = F.octet_length("word") <= _FREQUENT_BYTES
+        is_frequent = is_short & (F.col("count") >= max(5, min_share * (total or 0)))
         words = counts.where(~is_end)
 
-        top = words.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        by_count = [("count", "descending"), ("word", "ascending")]
+        top = words.where(is_frequent).toArrow().sort_by(by_count)
         frequent = pa.concat_arrays([pa.array([END_OF_TEXT]), *top["word"].chunks])
         shared = share(docs.sparkSession, frequent)
 
@@ -141,20 +147,27 @@ class ClassBigramModel:
                 lists(words.take(places[rare]), np.searchsorted(rare, offsets)),
             ]
 
-        schema = "n_tokens bigint, known bigint, log_counts double, log_steps double, rare array<string>"
-        terms = extend(docs.select("doc_id", "text"), [whole_text()], kernel, schema, ["text"], _CHUNK_BYTES)
+        sums = "n_tokens bigint, known bigint, log_counts double, log_steps double"
+        terms = extend(
+            docs.select("doc_id", "text"),
+            [whole_text()],
+            kernel,
+            f"{sums}, rare array<string>",
+            drop=["text"],
+            max_bytes=_CHUNK_BYTES,
+        )
         return stored(terms.withColumn("row", F.monotonically_increasing_id()), "score-terms")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score the whole `text` of each row.
 
-        A null or empty text has only its end token. Every row gets a result, also where ids are null
-        or repeat. Other columns are ignored, and an empty table gives an empty one. A model that was
-        fitted to no rows knows no word and finds all classes equally likely.
+        A null or empty text has only its end token. Every row gets a result, also where ids are
+        null or repeat. Other columns are ignored, and an empty table gives an empty one. A model
+        that was fitted to no rows knows no word and finds all classes equally likely.
 
         Returns:
-            `doc_id`; `n_tokens`; `n_known`, those seen in training; `train_tokens`; `base_score`, the
-            log10 probability under add-one unigrams; `score`, that under this model; and its
+            `doc_id`; `n_tokens`; `n_known`, those seen in training; `train_tokens`; `base_score`,
+            the log10 probability under add-one unigrams; `score`, that under this model; and its
             `perplexity` per token.
         """
         terms = self._score_in_place(docs)

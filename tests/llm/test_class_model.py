@@ -94,7 +94,8 @@ def test_scores_equal_brute_force(spark, model, training):
         return (steps[source, target] + 1) / (sizes[source] + 8) * emission
 
     for doc_id, text in enumerate(texts):
-        logs = [math.log10(probability(*pair)) for pair in pairwise([END_OF_TEXT, *tokens_of(text)])]
+        pairs = pairwise([END_OF_TEXT, *tokens_of(text)])
+        logs = [math.log10(probability(*pair)) for pair in pairs]
         assert scores[doc_id]["score"] == pytest.approx(sum(logs), rel=1e-10)
         assert scores[doc_id]["perplexity"] == pytest.approx(10 ** -np.mean(logs))
 
@@ -121,4 +122,8 @@ def test_the_report_beats_unigrams_on_held_out_documents(spark, fleet_dir):
     scores = by_id(queries.language_model_scores(spark, fleet_dir))
     assert {doc_id for doc_id, row in scores.items() if row["held_out"]} == held_out
     assert_base_scores(scores, texts, [texts[doc_id] for doc_id in texts.keys() - held_out])
-    assert np.mean([scores[n]["score"] > scores[n]["base_score"] for n in held_out]) > 0.95
+    # Junk has no word order to predict, so only sound documents must all gain from the classes.
+    sound = bag(load_corpus_table(spark, fleet_dir, "labels").where("quality = 1"), "doc_id")
+    gains = {doc_id: scores[doc_id]["score"] - scores[doc_id]["base_score"] for doc_id in held_out}
+    assert min(gains[doc_id] for doc_id in held_out & sound.keys()) > 0
+    assert sum(gains.values()) / sum(scores[n]["n_tokens"] for n in held_out) > math.log10(2)
