@@ -106,7 +106,7 @@ class _Shard:
         self._index = BlockMaxIndex(term, entries, impact)
 
     def _retrieve(self, words: Hashed) -> list[tuple[int, int, int, int]]:
-        """The (text, first word of the passage, item, score) of all segments above the threshold."""
+        """The (text, start of the passage, item, score) of all segments above the threshold."""
         terms = word_grams(words, self._rules.term_words)
         lists = self._index.lookup(terms.hashes.view(np.int64))
         known = np.flatnonzero(lists >= 0)
@@ -133,9 +133,9 @@ class _Shard:
             _overlap(part, nearby, min(rules.gram_words, len(part)))
             for part in np.split(own, [self._splits[item]])
         )
-        if min(question, answer) >= rules.min_overlap or _overlap(own, nearby, rules.verbatim_words):
-            return question, answer
-        return None
+        is_verbatim = _overlap(own, nearby, rules.verbatim_words) > 0
+        is_leak = is_verbatim or min(question, answer) >= rules.min_overlap
+        return (question, answer) if is_leak else None
 
     def leaks(self, ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
         """One row for each text and item that it gives away, with the best evidence."""
@@ -156,16 +156,16 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules, shard_words: int
     """One or more rows for each `ROW_KEY` and `item_id` that it gives away."""
     items = items.select("item_id", whole_text("question"), whole_text("answer")).distinct()
     schema = "words array<bigint>, split int, segments array<array<bigint>>"
-    parts = ["question", "answer"]
-    items = extend(items, [*map(F.col, parts)], partial(_prepare_items, rules.term_words), schema, parts)
+    parts, prepare = ["question", "answer"], partial(_prepare_items, rules.term_words)
+    items = extend(items, [*map(F.col, parts)], prepare, schema, drop=parts)
     items = stored(items.withColumn("item", F.monotonically_increasing_id()), "test-items")
     segments = items.select("item", F.posexplode("segments").alias("segment", "terms"))
     postings = stored(bm25_postings(segments, ["item", "segment"]), "test-postings")
 
     shards = (items.agg(F.sum(F.size("words"))).first()[0] or 0) // shard_words + 1
     texts = docs.select(*row_key("doc_id", "text"), whole_text())
-    columns = [f"item_id {dict(items.dtypes)['item_id']}", *(f"{name} double" for name in _EVIDENCE)]
-    schema = f"row_id bigint, row_hash bigint, {', '.join(columns)}"
+    evidence = ", ".join(f"{name} double" for name in _EVIDENCE)
+    schema = f"row_id bigint, row_hash bigint, item_id {dict(items.dtypes)['item_id']}, {evidence}"
 
     def scan(number: int) -> DataFrame:
         chosen = F.pmod(F.xxhash64("item"), F.lit(shards)) == number
@@ -187,9 +187,9 @@ def find_contamination(
 
     Case, punctuation and white space make no difference, and long texts are searched whole. An item
     without an answer is a completion task, whose second half is the answer. Null texts are empty,
-    and they neither leak nor are leaked. Every row gets a result, also where ids are null or repeat,
-    and repeated items count once. Other columns are ignored. Without items every document is clean,
-    and without documents the result is empty.
+    and they neither leak nor are leaked. Every row gets a result, also where ids are null or
+    repeat, and repeated items count once. Other columns are ignored. Without items every document
+    is clean, and without documents the result is empty.
 
     Args:
         items: `item_id`, `question` and `answer`.

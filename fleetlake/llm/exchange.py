@@ -62,7 +62,11 @@ def _gains_on_one_side(
 
 
 def class_gains(
-    transitions: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
+    transitions: np.ndarray,
+    own: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    loops: np.ndarray,
 ) -> np.ndarray:
     """For each word and class, the `log_likelihood` with the word there, up to a word's constant.
 
@@ -94,7 +98,8 @@ def _transitions(neighbours: DataFrame, classes: np.ndarray, n_classes: int) ->
         totals = np.zeros((n_classes, n_classes))
         for chunk in chunks(batches):
             words = chunk["word"].to_numpy()
-            np.add.at(totals, classes[words], _by_class(words, chunk["after"], classes, n_classes)[0])
+            after, _ = _by_class(words, chunk["after"], classes, n_classes)
+            np.add.at(totals, classes[words], after)
         return [[np.flatnonzero(totals), totals[totals > 0]]]
 
     parts = map_partitions(neighbours.select("word", "after"), count, "cell int, count double")
@@ -140,10 +145,10 @@ def cluster_words(
     classes = (1 + np.arange(-1, size - 1) % (n_classes - 1)).astype(np.int16)
     classes[END] = END
     transitions = _transitions(neighbours, classes, n_classes)
-    turns = 2
+    movable, turns = neighbours.where(F.col("word") != END), 2
     for number in range(passes):
         has_turn = F.pmod(F.xxhash64("word"), F.lit(turns)) == number % turns
-        moved = _exchanged(neighbours.where(has_turn & (F.col("word") != END)), classes, transitions)
+        moved = _exchanged(movable.where(has_turn), classes, transitions)
         if np.array_equal(moved, classes):
             continue
         recounted = _transitions(neighbours, moved, n_classes)

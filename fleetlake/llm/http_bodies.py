@@ -54,7 +54,8 @@ def body_text(response: Message, max_inflated_bytes: int) -> str:
     """The body in the character set that its mark, its header or its start names, or else UTF-8."""
     encoding = (response.get("content-encoding") or "").lower()
     content = _inflated(payload(response), encoding, max_inflated_bytes)
-    declarations = f"{response.get('content-type')} {content[:_DECLARATION_BYTES].decode('latin-1')}"
+    opening = content[:_DECLARATION_BYTES].decode("latin-1")
+    declarations = f"{response.get('content-type')} {opening}"
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
     for charset in [*marked, *_CHARSET.findall(declarations)]:
         try:

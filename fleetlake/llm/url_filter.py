@@ -76,8 +76,8 @@ def _frequent_combinations(examples: DataFrame, least: float, pruning: Pruning)
 def mine_url_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Learn rules from rows with a `url` and a boolean `blocked`. All labelled rows are used.
 
-    A rule is dropped if a part of its combination gives the same verdict as confidently. Rows with a
-    null in either column teach nothing, repeated rows count once, and no rows give no rules.
+    A rule is dropped if a part of its combination gives the same verdict as confidently. Rows with
+    a null in either column teach nothing, repeated rows count once, and no rows give no rules.
 
     Returns:
         One row per rule: `combination`, `key`, `verdict`, `support` in URLs, and `confidence`.
@@ -125,16 +125,16 @@ def judge_urls(
 ) -> DataFrame:
     """Judge the `url` of every row of `pages`.
 
-    The longest of the hand-written `prefixes` that fits decides. Otherwise the most confident of the
-    mined `rules` that match does, and without one the URL is allowed. Equally confident rules are
-    ordered by support, and between equals blocking wins.
+    The longest of the hand-written `prefixes` that fits decides. Otherwise the most confident of
+    the mined `rules` that match does, and without one the URL is allowed. Equally confident rules
+    are ordered by support, and between equals blocking wins.
 
     A URL that is null or lacks `://` has an empty host and path and no tokens. Long URLs are read
     whole, repeated rows stay, other columns are ignored, and an empty table gives an empty one.
 
     Returns:
-        `page_id`, `host`, `path`, the listed `rule` or null, the `verdict`, and the best `mined_rule`
-        with its `confidence`, or nulls.
+        `page_id`, `host`, `path`, the listed `rule` or null, the `verdict`, and the best
+        `mined_rule` with its `confidence`, or nulls.
     """
     urls = pages.select(
         "page_id",

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.batches import CHUNK_BYTES, Batches, chunks, map_chunks, map_partitions
+from fleetlake.llm.batches import CHUNK_BYTES, Batches, chunks, map_partitions
 
 _VERSION_START = b"WARC/1."
 _RECORD_END = b"\r\n\r\n"
@@ -129,8 +129,9 @@ def _framed(batches: Batches) -> Iterator[list]:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The `file` and `record` of everything in the plain or gzipped archives at `path`.
 
-    Damaged records are returned too, so that later steps can report them. Large plain files are read
-    in splits. A record whose block is itself an archive counts as damaged if a split divides it.
+    Damaged records are returned too, so that later steps can report them. Large plain files are
+    read in splits. A record whose block is itself an archive counts as damaged if a split divides
+    it.
     """
     pieces = spark.read.text(path, lineSep="\n" + _VERSION_START.decode()).select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")

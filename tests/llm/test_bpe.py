@@ -21,7 +21,8 @@ from fleetlake.llm.vocabulary import NO_TOKEN, Vocabulary
 from tests.llm.corpus import TEXTS, by_id, prose, with_clashes
 from tests.rows import bag, frame
 
-PIECES = [*" \n\t\x1c\x85\xa0'stdm1²é🚚中.!\0", "  ", "'ll", "'re", "'VE", "the", "<|endoftext|>", "<|"]
+PIECES = [*" \n\t\x1c\x85\xa0'stdm1²é🚚中.!\0", "  ", "'ll", "'re", "'VE", "the"]
+PIECES += ["<|endoftext|>", "<|"]
 
 
 def tokenizer_file(name=DEFAULT_FILE):
@@ -84,7 +85,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, codec, packed):
     long_text = prose(random.Random(2), 300_000)
-    rows = [(1, None), (2, ""), (None, "a <|endoftext|>b"), (3, "twin"), (3, "twin"), (4, long_text)]
+    rows = [(1, None), (2, ""), (None, "a <|endoftext|>b"), *[(3, "twin")] * 2, (4, long_text)]
     decoded = codec.decode(codec.encode(with_clashes(frame(spark, TEXTS, rows)), packed))
     expected = Counter((doc_id, text or "", "extra") for doc_id, text in rows)
     assert bag(decoded, "doc_id", "text", "`a.b`") == expected

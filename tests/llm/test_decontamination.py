@@ -61,7 +61,7 @@ def test_planted_leaks_are_found_and_look_alikes_are_not(spark, shard_words):
         " ".join(sorted(words)): None,
         "Yes? No": None,
     }
-    texts = [f"{prose(rng, before)} {leak} {prose(rng, 9)}" for before in range(50) for leak in leaks]
+    texts = [f"{prose(rng, lead)} {leak} {prose(rng, 9)}" for lead in range(50) for leak in leaks]
     texts.append(f"{prose(rng, 200_000)} {question} The Lorem")
     table = frame(spark, ITEMS, items * 2)
     found = by_id(find_contamination(numbered(spark, texts), table, shard_words=shard_words))
@@ -69,7 +69,7 @@ def test_planted_leaks_are_found_and_look_alikes_are_not(spark, shard_words):
         row = found[doc_id]
         assert row["item_id"] == item_id
         assert row["contaminated"] == row["n_items"] == (item_id is not None)
-    assert (found[1]["score"], found[1]["question_overlap"], found[1]["answer_overlap"]) == (1, 1, 1)
+    assert found[1]["score"] == found[1]["question_overlap"] == found[1]["answer_overlap"] == 1
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -112,7 +111,8 @@ def test_odd_rows_are_searched_and_redacted(spark):
         (text, "extra"): 2 for text in texts.values()
     }
     assert bag(find_personal_data(docs).selectExpr("size(spans)")) == {0: 4, 2: 2, 4: 2}
-    assert find_personal_data(docs.limit(0)).count() == redact_personal_data(docs.limit(0)).count() == 0
+    assert find_personal_data(docs.limit(0)).count() == 0
+    assert redact_personal_data(docs.limit(0)).count() == 0
 
 
 def test_the_report_counts_plain_spans_and_adds_none_to_clean_texts(spark, fleet_dir):

@@ -58,12 +58,12 @@ def test_common_lines_are_cut_and_depleted_documents_go(spark):
     own = [prose(rng, 30) for _ in range(20)]
     respelled = "  " + NOTICE.upper().replace("3", "7").replace(",", "")
     rows = [(n, "a", f"{NOTICE}\n{own[n]}") for n in range(4)]
-    rows += [(4, "a", f"{own[4]}\n\n{respelled}"), (5, "a", f"{NOTICE}\nonly nine words" + " x" * 6)]
+    rows += [(4, "a", f"{own[4]}\n\n{respelled}"), (5, "a", f"{NOTICE}\n{prose(rng, 9)}")]
     # Host b stays within the limit, for the many copies of one text count once.
     rows += [(n, "b", f"{NOTICE}\n{own[min(n, 14)]}") for n in range(10, 30)]
     docs = frame(spark, DOCS, rows).repartition(3)
 
-    verdicts = by_id(judge_quality(docs, rules=QualityRules(max_repeat_percent=50)))
+    verdicts = by_id(judge_quality(docs))
     assert [verdicts[n]["removed_lines"] for n in (0, 4, 5, 10, 29)] == [[0], [2], [0], [], []]
     assert [n for n, row in verdicts.items() if not row["kept"]] == [5]
     assert (verdicts[5]["base_failed"], verdicts[5]["n_words_left"]) == (False, 9)

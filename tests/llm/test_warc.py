@@ -45,7 +45,8 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
     source = response(PAGE.encode(), HTML, "Set-Cookie: a", "Set-Cookie: b,\r\n\tfolded")
     derived = derive(spark, [source, source])
     assert derived[0, "metadata"]["record"] == derived[1, "metadata"]["record"]
-    conversion, metadata = (parse_message(derived[0, k]["record"]) for k in ("conversion", "metadata"))
+    conversion = parse_message(derived[0, "conversion"]["record"])
+    metadata = parse_message(derived[0, "metadata"]["record"])
     for record in (conversion, metadata):
         assert record.get("warc-refers-to") == "<urn:test:one>"
         assert record.get("warc-target-uri") == "http://a.test/one"
