@@ -152,7 +152,7 @@ class RemainingMin(Scan):
         return F.least(inside, carried)
 
 
-def _find_cuts(rows: DataFrame, ordering: _Ordering) -> list[Row]:
+def _find_cuts(rows: DataFrame, ordering: _Ordering, total: int) -> list[Row]:
     """Sampled rows at which large keys are cut: a few per task, whatever the size of the data.
 
     The cuts only balance the work. Any choice of them gives the same results.
@@ -161,7 +161,6 @@ def _find_cuts(rows: DataFrame, ordering: _Ordering) -> list[Row]:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = _SLICES_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
     least_rows = MIN_SLICE_ROWS.value(spark)
-    total = rows.count()
     if total <= least_rows:
         return []
     slice_rows = max(total // slices, least_rows)
@@ -182,15 +181,17 @@ class OrderedGroups:
     """Rows grouped by `keys` and ordered by `order_by`, ascending with nulls first.
 
     `rows` is only measured. It can be a cheaper relative of the rows that are scanned later, such
-    as the same table before repeats are removed.
+    as the same table before repeats are removed. If its rough `size` is given, it is not counted.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], size: int | None = None
+    ):
         self._keys = list(keys)
         self._order_by = list(order_by)
         places = rows.select(*keys, *order_by)
         self._cut_type = ArrayType(places.schema)
-        self._cuts = _find_cuts(places, _Ordering(keys, order_by))
+        self._cuts = _find_cuts(places, _Ordering(keys, order_by), size or places.count())
 
     @property
     def is_cut(self) -> bool:
@@ -251,11 +252,15 @@ class OrderedGroups:
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    name: str,
+    size: int | None = None,
 ) -> DataFrame:
     """Number each key's rows from 1. Rows that tie get different numbers, in any order."""
     told_apart = rows.withColumn("_row", F.monotonically_increasing_id())
-    groups = OrderedGroups(told_apart, keys, [*order_by, "_row"])
+    groups = OrderedGroups(told_apart, keys, [*order_by, "_row"], size)
     if groups.is_cut:
         told_apart = materialize(told_apart, "numbering")
     numbered = groups.scan(told_apart, **{name: RunningSum(F.lit(1))})

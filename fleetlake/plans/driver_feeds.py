@@ -12,9 +12,10 @@ from fleetlake.functions.clock import DAY, SECOND, start_of_day, within
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.scd import changed_since, merge_current
 from fleetlake.schemas import DRIVERS
-from fleetlake.sources.files import read_files
+from fleetlake.sources.files import arranged, read_files
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.load_tables import LoadFolders
+from fleetlake.sources.scratch import scratch_folder
 from fleetlake.sources.tables import load_table, load_tables
 
 # The day on which the `drivers` input table was taken from the source database.
@@ -120,6 +121,14 @@ class ChangeLog:
         )
         return {night.run_date: night for night in counts.collect()}
 
+    @cached_property
+    def _delta_folder(self) -> str:
+        """Where the log is stored by night, so that no load has to read all of it."""
+        folder = scratch_folder(self.updates.sparkSession, "deltas")
+        deltas = arranged(nightly_deltas(self.updates, self.look_back), ["load_date"])
+        deltas.write.parquet(folder, partitionBy="load_date")
+        return folder
+
     @property
     def run_dates(self) -> list[date]:
         """The nights that the log covers, in order."""
@@ -140,8 +149,8 @@ class ChangeLog:
         """The full load and one load per logged night."""
         found = [DriverLoad(LoadId(self.first_date, is_full=True), self.drivers)]
         for day in (day for day in self.run_dates if day <= through):
-            logged = self.updates.where(F.col("run_date") == day).drop("run_date")
-            changes = changed_since(logged, "updated_at", start_of_day(day), self.look_back)
+            path = f"{self._delta_folder}/load_date={day}"
+            changes = read_files(self.updates.sparkSession, path, DRIVERS)
             found.append(DriverLoad(LoadId(day), changes, self._nights[day].taken))
         return [load for load in found if after is None or str(load.load_id) > str(after)]
 

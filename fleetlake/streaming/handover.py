@@ -20,7 +20,8 @@ def nightly_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     # a new process, so all that this session finds was kept in the lake.
     fresh = spark.newSession()
     lake = open_catalog(fresh, nightly.root, f"{nightly.database}_live")
-    job = LiveViolations(fresh, scratch_folder(spark, "live"), Lookups.in_lake(lake))
+    lookups = Lookups.in_lake(lake, may_be_empty=True)
+    job = LiveViolations(fresh, scratch_folder(spark, "live"), lookups)
     Replay.of_messages(fresh, data_dir, scratch_folder(spark, "replay")).play(job)
 
     tables = measure_outputs({name: lake.read_table(name) for name in PUBLISHED})

@@ -36,13 +36,15 @@ class Lookups:
     totals: Callable[[], DataFrame]
 
     @classmethod
-    def in_lake(cls, lake: Lake) -> Self:
+    def in_lake(cls, lake: Lake, may_be_empty: bool = False) -> Self:
         """Whatever the nightly job has last published, taken from the catalog by name.
 
-        It must have run before, or every message would be consumed as one from an unknown driver.
+        Unless the lake `may_be_empty`, that job must have published drivers and totals. Otherwise a
+        mistyped root would have every message consumed as one from an unknown driver.
         """
         tables = (CurrentDrivers(lake).table, totals_table(lake))
-        return cls(*(table.require_loaded().read_by_name for table in tables))
+        checked = (table if may_be_empty else table.require_loaded() for table in tables)
+        return cls(*(table.read_by_name for table in checked))
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> Self:

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from fleetlake.schemas import BIGINT, INT, STRING, schema_of
+from fleetlake import queries
+from fleetlake.schemas import BIGINT, INT, MESSAGES, STRING, schema_of
 from fleetlake.sources import csv_files
 from fleetlake.sources.documents import JsonIndexes, document_id
 from fleetlake.sources.lake import Lake
@@ -155,3 +156,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
+def test_a_table_of_several_files_can_be_streamed(spark, tmp_path):
+    messages = frame(spark, MESSAGES, [(n, NOON, None, "7,3,x,1,1,A,,2") for n in range(9)])
+    messages.repartition(3).write.parquet(f"{tmp_path}/event_messages.parquet")
+    events = queries.stream_parse_messages(spark, str(tmp_path))
+    assert bag(events, "message_id") == Counter(range(9))
