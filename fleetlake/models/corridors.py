@@ -21,6 +21,9 @@ from fleetlake.sources.tables import load_table
 # Cells of about two miles, the distance that a truck covers between two reports.
 CELLS_PER_DEGREE = 32
 
+# Trips may cover part of a route only, so fewer than this many may not have charted all of it.
+_CHARTING_TRIPS = 10
+
 _TRIP = ["truck_id", "route", "trip_start"]
 
 
@@ -47,7 +50,8 @@ def _with_count_of_past(
     rows: DataFrame, past: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
     """Add how many rows of `past` have the same keys and a `trip_end` before the `trip_start`."""
-    endings = past.groupBy(*keys, (F.unix_micros("trip_end") + 1).alias("time"))
+    named = past.where(F.col("route") != "")
+    endings = named.groupBy(*keys, (F.unix_micros("trip_end") + 1).alias("time"))
     timeline = rows.withColumn("time", F.unix_micros("trip_start")).unionByName(
         endings.agg(F.count("*").alias("ended")), allowMissingColumns=True
     )
@@ -60,10 +64,10 @@ def _with_count_of_past(
 def judge_trips(events: DataFrame, share: float = 0.15, detour_from: int = 3) -> DataFrame:
     """Every trip with its positions outside the corridor, and its `kind`.
 
-    Case and padding of route names are ignored, and trips without a name form one route. A trip is
-    `no_corridor` if none on its route had ended before it, and `on_route` if it stayed inside. With
+    Case and padding of route names are ignored. A trip that stayed inside is `on_route`. With
     `detour_from` or more positions outside it is a `detour`. With fewer it is a `stray_fix`, which
-    points at the truck's unit more than at its driver. `past_trips` tells how firm the verdict is.
+    points at the truck's unit more than at its driver. It is `no_corridor` if it names no route, if
+    no trip on its route had ended before it, or if it runs past the end of what a few have charted.
 
     Args:
         share: A cell is in the corridor if this share of the past trips reached it or one beside
@@ -77,8 +81,9 @@ def judge_trips(events: DataFrame, share: float = 0.15, detour_from: int = 3) ->
     passed = visits.select(*_TRIP, "trip_end", near).distinct()
 
     is_off = F.col("passed_by") < F.greatest(share * F.col("past_trips"), F.lit(1))
+    overruns = F.expr("first_off_ts = trip_start OR last_off_ts = trip_end")
     kind = (
-        F.when(F.col("past_trips") == 0, "no_corridor")
+        F.when(overruns & (F.col("past_trips") < _CHARTING_TRIPS), "no_corridor")
         .when(F.col("off_count") >= detour_from, "detour")
         .when(F.col("off_count") > 0, "stray_fix")
         .otherwise("on_route")

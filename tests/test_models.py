@@ -204,18 +204,20 @@ def test_every_trip_is_judged_by_the_trips_before_it(spark):
 
     events = [row for truck_id in range(6) for row in trip(truck_id)]
     events += trip(10, " a TO b", off=range(5, 11)) * 2 + trip(11, off=[15])
-    events += trip(12, "two trucks") + trip(13, "two trucks", off=range(3)) + trip(14, None)
+    events += trip(12, "two trucks") + trip(13, "two trucks", off=range(1, 4))
+    events += trip(14, None) + trip(15, None) + trip(16, "two trucks", off=range(10, 20))
     # The detour becomes usual later on, which does not excuse the first truck that took it.
     events += [row for truck_id in (20, 21, 22) for row in trip(truck_id, off=range(5, 11))]
     events += [event(latitude=np.nan, route_name="A to B")]
     trips = corridors.judge_trips(frame(spark, EVENTS, events))
     assert bag(trips, "truck_id", "position_count", "off_count", "first_off_ts", "kind") == Counter(
         [
-            *((truck_id, 20, 20, at(60 * truck_id), "no_corridor") for truck_id in (0, 12, 14)),
+            *((truck, 20, 20, at(60 * truck), "no_corridor") for truck in (0, 12, 14, 15)),
             *((truck_id, 20, 0, None, "on_route") for truck_id in (1, 2, 3, 4, 5, 21, 22)),
             (10, 20, 6, at(610), "detour"),
             (11, 20, 1, at(690), "stray_fix"),
-            (13, 20, 3, at(780), "detour"),
+            (13, 20, 3, at(782), "detour"),
+            (16, 20, 10, at(980), "no_corridor"),
             (20, 20, 6, at(1210), "detour"),
         ]
     )
