@@ -78,6 +78,12 @@ class _Scope(NamedTuple):
     furniture: int = 0
     is_linked: bool = False
     is_unseen: bool = False
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
+
+def _decoded(text: str) -> str:
+    """Resolve character references. Python refuses a number of thousands of digits."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
 def _tidy(text: str) -> str:
@@ -139,9 +145,9 @@ class Page:
             elif tag:
                 self._start(tag.lower(), attributes, number)
             elif raw_tag and not self.title and raw_tag.lower() == "title":
-                self.title = _tidy(unescape(raw_text))
+                self.title = _tidy(_decoded(raw_text))
             if text and not self._scope.is_unseen:
-                self._pieces.append(unescape(text))
+                self._pieces.append(_decoded(text))
                 if self._scope.is_linked:
                     self._linked += len(self._pieces[-1].strip())
         self._close_block()
@@ -184,7 +190,7 @@ class Page:
         found = _ATTRIBUTE.findall(attributes) if attributes else ()
         values = {name.lower(): double or single or bare for name, double, single, bare in found}
         if "href" in values:
-            self.links.append(unescape(values["href"]))
+            self.links.append(_decoded(values["href"]))
         self._stack.append((tag, self._scope, len(self.blocks)))
         self._open[tag] += 1
         self._scope = _enter(self._scope, tag, values, number)

@@ -42,6 +42,7 @@ def texts_of(spark, rows):
         ('<p>a<a href="never closed', ["a"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d", ["a", "b", "c", "d"]),
         ("a<svg/>b<svg><text>c</text></svg>&amp;lt;", ["ab&lt;"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
     ],
 )
 def test_broken_markup(markup, blocks):
