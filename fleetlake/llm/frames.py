@@ -1,10 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.session import using_settings
-from fleetlake.sources.scratch import materialize
+from fleetlake.sources.scratch import materialize, scratch_folder, snapshot, temporary_scratch
 
 ROW_KEY = ["row_id", "row_hash"]
 
@@ -42,3 +44,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, freeing the shuffles behind them."""
     with using_settings(rows.sparkSession, _STORAGE_SETTINGS):
         return materialize(rows, label)
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what `build` returns, and then remove the tables that it stored on the way."""
+    folder = scratch_folder(spark, label)
+    with temporary_scratch(spark):
+        rows = build()
+        with using_settings(spark, _STORAGE_SETTINGS):
+            return snapshot(rows, folder)

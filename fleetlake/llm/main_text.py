@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import hash_spans, lists, offsets_of, owners, run_starts, structs
 from fleetlake.llm.batches import Batches, chunks, extend, map_partitions
-from fleetlake.llm.frames import ROW_KEY, attach, row_key, stored, whole_text
+from fleetlake.llm.frames import ROW_KEY, attach, row_key, stored, stored_alone, whole_text
 from fleetlake.llm.html_blocks import PROSE_TAGS, Block, Page
 from fleetlake.llm.suffix_arrays import sort_suffixes
 from fleetlake.llm.urls import url_host
@@ -124,8 +124,7 @@ def _repeats(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
         .agg(F.collect_set(F.struct("first", "blocks", "spread")).alias("repeats"))
     )
     hosts = named.groupBy("host").agg(F.count("*").alias("host_pages"))
-    facts = lookup_join(by_page, hosts, ["host"]).drop("host")
-    return stored(facts, "page-repeats")
+    return lookup_join(by_page, hosts, ["host"]).drop("host")
 
 
 def _declared_article(blocks: Sequence[Block], weights: Sequence[float]) -> int:
@@ -221,8 +220,9 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
         `page_id`, `url`, `text`, `n_chars`, and the page's `n_blocks` and `n_repeated_blocks`.
     """
     pages = pages.select("page_id", "url", "html")
+    repeats = stored_alone(pages.sparkSession, partial(_repeats, pages, rules), "page-repeats")
     return extend(
-        attach(pages, _key(), _repeats(pages, rules)),
+        attach(pages, _key(), repeats),
         [whole_text("html"), F.col("repeats"), F.col("host_pages")],
         partial(_extract, rules),
         "text string, n_chars bigint, n_blocks bigint, n_repeated_blocks bigint",
