@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.bpe import BytePairCodec
 from fleetlake.llm.decontamination import drop_contaminated
-from fleetlake.llm.frames import stored
+from fleetlake.llm.frames import stored, stored_alone
 from fleetlake.llm.near_duplicates import drop_near_duplicates
 from fleetlake.llm.pii import redact_personal_data
 from fleetlake.llm.quality import keep_quality
@@ -71,8 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`, storing each result in the shared folder."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the `documents` in `sf_dir`, storing each result in the shared folder.
+
+    Only the last result is left there, so no unredacted copy of a text outlives the run.
+    """
+    *earlier, (last_name, last_stage) = STAGES
+
+    def apply_stages() -> DataFrame:
+        docs = load_corpus_table(spark, sf_dir, "documents")
+        for name, stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir), name)
+        return last_stage(spark, docs, sf_dir)
+
+    return stored_alone(spark, apply_stages, last_name)
