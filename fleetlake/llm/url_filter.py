@@ -4,8 +4,10 @@ Everything here is a DataFrame operation or Spark's own FP-growth, so no row lea
 with the same tokens are matched once, and every join can be split where one token is everywhere.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -35,8 +37,9 @@ class Pruning:
         min_support: The least share of labelled URLs that have both the tokens and the verdict.
         min_urls: The least number of them.
         min_confidence: The least share of the URLs with the tokens that have the verdict.
-        basket_tokens: FP-growth lists every subset of a frequent basket, so a URL with more tokens
-            is mined as several baskets. Support and confidence are still counted on whole URLs.
+        basket_tokens: FP-growth lists every subset of a frequent basket, so it gets only the URLs
+            with at most so many frequent tokens. The combinations in longer ones are grown a token
+            at a time. This bounds the work and does not change the rules.
     """
 
     min_support: float = 0.001
@@ -54,23 +57,77 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(rules, "key").where(F.size(F.array_except("combination", "tokens")) == 0)
 
 
-def _frequent_combinations(examples: DataFrame, least: float, pruning: Pruning) -> DataFrame:
-    """The token combinations that occur with one verdict in `least` baskets, with their `key`."""
-    width = pruning.basket_tokens
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(width))
-    items = F.array_append(F.slice("tokens", F.col("first"), width), F.col("verdict"))
-    baskets = examples.withColumn("first", F.explode(firsts)).select(items.alias("items"))
-    miner = FPGrowth(
-        minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0),
-        numPartitions=int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    combination = F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("combination")
-    has_verdict = F.size(combination).between(1, F.size("items") - 1)
-    found = miner.fit(baskets).freqItemsets.where(has_verdict).select(combination)
-
-    frequencies = examples.select(F.explode("tokens").alias("key")).groupBy("key").count()
-    listed = lookup_join(found.withColumn("key", F.explode("combination")), frequencies, ["key"])
-    return listed.groupBy("combination").agg(F.min(F.struct("count", "key")).key.alias("key"))
+def _frequent(rows: DataFrame, keys: list[str], least: float) -> DataFrame:
+    """Sum `urls` and `blocks` by `keys`, where the `support` of one verdict reaches `least`."""
+    sums = rows.groupBy(*keys).agg(F.sum("urls").alias("urls"), F.sum("blocks").alias("blocks"))
+    support = F.greatest("blocks", F.col("urls") - F.col("blocks"))
+    return sums.withColumn("support", support).where(F.col("support") >= least)
+
+
+class _Baskets:
+    """Labelled URLs without the tokens that are too rare to be part of any rule."""
+
+    def __init__(self, labelled: DataFrame, pruning: Pruning) -> None:
+        examples = labelled.select("url", "blocked").dropna().distinct()
+        examples = examples.select(
+            F.monotonically_increasing_id().alias("example"),
+            url_tokens().alias("tokens"),
+            F.lit(1).alias("urls"),
+            F.col("blocked").cast("int").alias("blocks"),
+        )
+        examples = stored(examples, "labelled-urls")
+        self._least = max(pruning.min_urls, pruning.min_support * examples.count(), 1)
+        self._is_long = F.size("tokens") > pruning.basket_tokens
+
+        uses = examples.withColumn("key", F.explode("tokens")).drop("tokens")
+        self._tokens = stored(_frequent(uses, ["key"], self._least), "url-tokens")
+        kept = uses.join(self._tokens, "key", "left_semi").groupBy("example", "urls", "blocks")
+        rows = kept.agg(F.sort_array(F.collect_list("key")).alias("tokens"))
+        self._rows = stored(rows, "url-baskets")
+        self._token_sets = _frequent(self._rows, ["tokens"], 1)
+
+    def _counted(self, candidates: DataFrame) -> DataFrame:
+        """The frequent ones of the `combination`s, with their `key` and counts in all URLs."""
+        rarity = self._tokens.select("key", "urls")
+        listed = candidates.withColumn("key", F.explode("combination")).join(rarity, "key")
+        rarest = F.min(F.struct("urls", "key")).key.alias("key")
+        index = listed.groupBy(*candidates.columns).agg(rarest)
+        return _frequent(_matches(self._token_sets, index), index.columns, self._least)
+
+    def mined(self) -> DataFrame:
+        """The combinations that FP-growth finds frequent with one verdict in the short baskets."""
+        verdict = F.when(F.col("blocks") > 0, BLOCK).otherwise(ALLOW)
+        short = self._rows.where(~self._is_long)
+        baskets = short.select(F.array_append("tokens", verdict).alias("items"))
+        miner = FPGrowth(
+            minSupport=min((self._least - 0.5) / max(baskets.count(), 1), 1.0),
+            numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        )
+        combination = F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK])))
+        has_verdict = F.size(combination).between(1, F.size("items") - 1)
+        found = miner.fit(baskets).freqItemsets.where(has_verdict)
+        return self._counted(found.select(combination.alias("combination")))
+
+    def grown(self) -> Iterator[DataFrame]:
+        """By size, the frequent combinations in long baskets that can say more than their parts.
+
+        One cannot if a part has only one verdict, or occurs in no further URL. Neither can any that
+        contains it, so tokens that always come together cost their pairs and not all their subsets.
+        """
+        long_sets = self._rows.where(self._is_long).select("tokens").distinct()
+        if long_sets.isEmpty():
+            return
+        level = self._tokens.withColumn("combination", F.array("key"))
+        added = F.explode(F.array_except("tokens", "combination")).alias("added")
+        wider = F.array_sort(F.array_append("combination", F.col("added"))).alias("combination")
+        while not level.isEmpty():
+            yield level
+            parts = _matches(long_sets, level.where(F.col("support") < F.col("urls")))
+            steps = parts.select("combination", "urls", added).distinct().groupBy(wider)
+            candidates = steps.agg(F.count("*").alias("parts"), F.min("urls").alias("part_urls"))
+            counted = self._counted(candidates.where(F.col("parts") == F.size("combination")))
+            narrower = counted.where(F.col("urls") < F.col("part_urls"))
+            level = stored(narrower.select(*level.columns), "url-combinations")
 
 
 def mine_url_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
@@ -82,25 +139,16 @@ def mine_url_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     Returns:
         One row per rule: `combination`, `key`, `verdict`, `support` in URLs, and `confidence`.
     """
-    verdict = F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict")
-    examples = labelled.select("url", "blocked").dropna().distinct()
-    examples = stored(examples.select(url_tokens().alias("tokens"), verdict), "labelled-urls")
-    least = max(pruning.min_urls, pruning.min_support * examples.count(), 1)
-    candidates = stored(_frequent_combinations(examples, least, pruning), "url-combinations")
-
-    token_sets = examples.groupBy("tokens").agg(
-        F.count("*").alias("urls"), F.count_if(F.col("verdict") == BLOCK).alias("blocks")
-    )
-    totals = _matches(token_sets, candidates).groupBy("combination", "key")
-    urls, blocks = F.sum("urls"), F.sum("blocks")
-    support = F.greatest(blocks, urls - blocks)
-    rules = totals.agg(
-        F.when(2 * blocks > urls, BLOCK).otherwise(ALLOW).alias("verdict"),
-        support.alias("support"),
-        (support / urls).alias("confidence"),
+    baskets = _Baskets(labelled, pruning)
+    frequent = reduce(DataFrame.unionByName, baskets.grown(), baskets.mined()).distinct()
+    rules = frequent.select(
+        "combination",
+        "key",
+        F.when(2 * F.col("blocks") > F.col("urls"), BLOCK).otherwise(ALLOW).alias("verdict"),
+        "support",
+        (F.col("support") / F.col("urls")).alias("confidence"),
     )
-    is_strong = (F.col("support") >= least) & (F.col("confidence") >= pruning.min_confidence)
-    rules = stored(rules.where(is_strong), "strong-url-rules")
+    rules = stored(rules.where(F.col("confidence") >= pruning.min_confidence), "strong-url-rules")
 
     narrow = rules.select(F.col("combination").alias("tokens"), F.struct("*").alias("narrow"))
     redundant = _matches(narrow, rules).where(
@@ -112,12 +160,18 @@ def mine_url_rules(labelled: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
 
 def _longest_prefix(prefixes: Sequence[ListedPrefix]) -> Column:
-    found = F.lit(None).cast("struct<rule: string, verdict: string>")
-    for verdict, host, path in sorted(prefixes, key=lambda p: (len(p.host + p.path), p)):
-        fits = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
-        listed = F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))
-        found = F.when(fits, listed).otherwise(found)
-    return found
+    """The longest of `prefixes` that fits. The list is one constant, however long it is."""
+    ordered = sorted(prefixes, key=lambda p: (len(p.host + p.path), p), reverse=True)
+    listed = F.from_json(
+        F.lit(json.dumps([prefix._asdict() for prefix in ordered])),
+        "array<struct<verdict: string, host: string, path: string>>",
+    )
+
+    def fits(prefix: Column) -> Column:
+        is_on_host = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), prefix.host))
+        return is_on_host & F.col("path").startswith(prefix.path)
+
+    return F.get(F.filter(listed, fits), 0)
 
 
 def judge_urls(
@@ -145,13 +199,13 @@ def judge_urls(
     token_sets = urls.select("words").distinct().withColumn("tokens", F.split("words", " "))
     ranked = F.struct("confidence", "support", "verdict", "combination")
     best = _matches(token_sets, rules).groupBy("words").agg(F.max(ranked).alias("mined"))
-    listed = _longest_prefix(prefixes)
+    urls = urls.withColumn("listed", _longest_prefix(prefixes))
     return lookup_join(urls, best, ["words"], "left").select(
         "page_id",
         "host",
         "path",
-        listed.rule.alias("rule"),
-        F.coalesce(listed.verdict, "mined.verdict", F.lit(ALLOW)).alias("verdict"),
+        F.concat("listed.host", "listed.path").alias("rule"),
+        F.coalesce("listed.verdict", "mined.verdict", F.lit(ALLOW)).alias("verdict"),
         F.array_join("mined.combination", " ").alias("mined_rule"),
         "mined.confidence",
     )

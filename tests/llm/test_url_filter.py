@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from dataclasses import replace
+from itertools import combinations, product
 
 import pytest
 
 from fleetlake.llm import queries
-from fleetlake.llm.url_filter import Pruning, judge_urls, mine_url_rules
+from fleetlake.llm.url_filter import ListedPrefix, Pruning, judge_urls, mine_url_rules
 from fleetlake.llm.urls import url_tokens
 from tests.llm.corpus import by_id, prose, with_clashes
 from tests.rows import bag, frame
@@ -34,7 +35,7 @@ def rules(spark, labelled):
     return mine_url_rules(with_clashes(labelled.union(labelled).union(junk)), PRUNING)
 
 
-def test_rules_equal_brute_force(labelled, rules):
+def assert_equal_to_brute_force(labelled, rules):
     counts = Counter()
     for tokens, blocked in labelled.select(url_tokens(), "blocked").collect():
         for size in range(1, len(tokens) + 1):
@@ -55,6 +56,39 @@ def test_rules_equal_brute_force(labelled, rules):
     }
 
 
+def test_rules_equal_brute_force(labelled, rules):
+    assert_equal_to_brute_force(labelled, rules)
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 5])
+def test_rules_do_not_depend_on_which_baskets_count_as_long(spark, basket_tokens):
+    rng, rows = random.Random(2), []
+    for number in range(600):
+        words = [word for word in "abcdefg" if rng.random() < 0.5]
+        is_bad = {*"adg"} <= {*words} or {*"bc"} <= {*words}
+        rows.append((f"x://one.test/{'/'.join(words)}/{number}", is_bad != (number % 40 == 0)))
+    labelled = frame(spark, LABELLED, rows)
+    rules = mine_url_rules(labelled, replace(PRUNING, basket_tokens=basket_tokens))
+    assert_equal_to_brute_force(labelled, rules)
+    assert ["path:a", "path:d", "path:g"] in [rule.combination for rule in rules.collect()]
+
+
+def test_tokens_far_apart_in_a_long_url_make_a_rule(spark):
+    between = prose(random.Random(3), 40).replace(" ", "/")
+    rows = [
+        (f"x://{host}/{between}/{topic}/{number}", (host, topic) == ("free", "casino"))
+        for host, topic, number in product(["free", "news"], ["casino", "maps"], range(10))
+    ]
+    blocking = mine_url_rules(frame(spark, LABELLED, rows)).where("verdict = 'block'")
+    assert [rule.combination for rule in blocking.collect()] == [["host:free", "path:casino"]]
+
+
+def test_a_list_may_hold_thousands_of_prefixes(spark, rules):
+    prefixes = [ListedPrefix("block", f"site{number}.test") for number in range(5000)]
+    pages = frame(spark, PAGES, [(1, "x://www.site4321.test/a"), (2, "x://site5000.test/a")])
+    assert bag(judge_urls(pages, rules, prefixes), "rule") == {"site4321.test/": 1, None: 1}
+
+
 def test_unseen_urls_are_blocked_by_the_combination_only(spark, rules):
     urls = ["https://FREE-stuff.org/a/Casino2", "http://free.org/maps", "http://x.org/casino"]
     judged = by_id(judge_urls(frame(spark, PAGES, list(enumerate(urls))), rules), "page_id")
