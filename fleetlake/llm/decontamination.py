@@ -29,6 +29,7 @@ SEGMENT_WORDS = 16
 PASSAGE_WORDS = 64
 PASSAGE_STRIDE = PASSAGE_WORDS - SEGMENT_WORDS
 # A question or answer of fewer words is everyday language. It is verified but not searched for.
+# Where both are that short, the item is searched for as a whole and must be quoted as a whole.
 MIN_SEARCHED_WORDS = 4
 
 _SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
@@ -62,6 +63,10 @@ def _plain_words(texts: pa.Array) -> Hashed:
     return hashed_words(pc.replace_substring(texts, "ß", "ss"), _SEPARATORS)
 
 
+def _searched_parts(words: np.ndarray, split: int) -> list[np.ndarray]:
+    return [part for part in (words[:split], words[split:]) if len(part) >= MIN_SEARCHED_WORDS]
+
+
 def _prepare_items(term_words: int, questions: pa.Array, answers: pa.Array) -> list:
     """Each item's words, the place where its answer starts, and the terms of its segments."""
     asked, answered = _plain_words(questions), _plain_words(answers)
@@ -71,8 +76,7 @@ def _prepare_items(term_words: int, questions: pa.Array, answers: pa.Array) -> l
         split = len(asked.of(item)) if len(answered.of(item)) else (len(words) + 1) // 2
         segments = [
             window_hashes(segment, term_words).view(np.int64)
-            for part in (words[:split], words[split:])
-            if len(part) >= MIN_SEARCHED_WORDS
+            for part in _searched_parts(words, split) or _searched_parts(words, 0)
             for segment in np.array_split(part, math.ceil(len(part) / SEGMENT_WORDS))
         ]
         rows.append((words.view(np.int64), split, segments))
@@ -127,15 +131,15 @@ class _Shard:
 
     def _verify(self, item: int, words: np.ndarray, start: int) -> tuple[float, float] | None:
         """The overlaps with question and answer around a passage, if they amount to a leak."""
-        rules, own = self._rules, self._words.of(item)
+        rules, own, split = self._rules, self._words.of(item), self._splits[item]
         nearby = words[max(start - 2 * len(own), 0) : start + PASSAGE_WORDS + 2 * len(own)]
         question, answer = (
             _overlap(part, nearby, min(rules.gram_words, len(part)))
-            for part in np.split(own, [self._splits[item]])
+            for part in np.split(own, [split])
         )
-        is_verbatim = _overlap(own, nearby, rules.verbatim_words) > 0
-        is_leak = is_verbatim or min(question, answer) >= rules.min_overlap
-        return (question, answer) if is_leak else None
+        is_verbatim = _overlap(own, nearby, min(rules.verbatim_words, len(own))) > 0
+        is_close = min(question, answer) >= rules.min_overlap and bool(_searched_parts(own, split))
+        return (question, answer) if is_verbatim or is_close else None
 
     def leaks(self, ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> list:
         """One row for each text and item that it gives away, with the best evidence."""
@@ -186,10 +190,12 @@ def find_contamination(
     """Tell for each row of `docs` whether its `text` gives away any of the test `items`.
 
     Case, punctuation and white space make no difference, and long texts are searched whole. An item
-    without an answer is a completion task, whose second half is the answer. Null texts are empty,
-    and they neither leak nor are leaked. Every row gets a result, also where ids are null or
-    repeat, and repeated items count once. Other columns are ignored. Without items every document
-    is clean, and without documents the result is empty.
+    without an answer is a completion task, whose second half is the answer. One of fewer than
+    `MIN_SEARCHED_WORDS` words in all is everyday language and flags nothing.
+
+    Null texts are empty, and they neither leak nor are leaked. Every row gets a result, also where
+    ids are null or repeat, and repeated items count once. Other columns are ignored. Without items
+    every document is clean, and without documents the result is empty.
 
     Args:
         items: `item_id`, `question` and `answer`.

@@ -72,6 +72,18 @@ def test_planted_leaks_are_found_and_look_alikes_are_not(spark, shard_words):
     assert found[1]["score"] == found[1]["question_overlap"] == found[1]["answer_overlap"] == 1
 
 
+def test_an_item_with_two_short_parts_leaks_only_as_a_whole(spark):
+    items = [(1, "Capital of Zembla?", "Onhava by sea"), (2, "time of the essence", None)]
+    leaks = {
+        "We learn: capital of Zembla, Onhava by sea.": 1,
+        "It was a time of the essence, too.": 2,
+        "The capital of Zembla is far, so go to Onhava by sea.": None,
+        "The essence of it is the time of day.": None,
+    }
+    found = find_contamination(numbered(spark, list(leaks)), frame(spark, ITEMS, items))
+    assert bag(found, "doc_id", "item_id") == Counter(enumerate(leaks.values()))
+
+
 def test_odd_rows_and_empty_tables(spark):
     leak = prose(random.Random(1), 20)
     items = with_clashes(frame(spark, ITEMS, [(None, leak, None)]))
