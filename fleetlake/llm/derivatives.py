@@ -86,6 +86,7 @@ def _derived(record: bytes, max_inflated_bytes: int) -> Iterator[tuple]:
             "WARC-Target-URI": uri,
             "WARC-Refers-To": source_id,
             "WARC-Concurrent-To": partner,
+            "WARC-Truncated": source.get("warc-truncated") if kind == "conversion" else None,
             "WARC-Block-Digest": block_digest,
             "Content-Type": content_type,
         }
@@ -111,7 +112,9 @@ def build_derivatives(records: DataFrame, max_inflated_bytes: int = 1 << 27) ->
     """Turn each response among the `record`s into its metadata and conversion records.
 
     The metadata keeps all WARC and HTTP headers of the source, in order and with its digests, and
-    adds the page's title and links. The conversion holds all visible text, a line per block.
+    adds the page's title and links. The conversion holds all visible text, a line per block. Bodies
+    may be chunked and compressed with gzip, deflate, Brotli or Zstandard. If the crawler cut a
+    response short, its conversion carries the same `WARC-Truncated` field.
 
     A response that is damaged or holds no text gets only metadata, whose `status` tells why. That
     includes a null or empty record. Records of other types give nothing. Repeated records give

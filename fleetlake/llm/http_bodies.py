@@ -3,6 +3,11 @@
 import codecs
 import re
 import zlib
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
+
+import pyarrow as pa
 
 from fleetlake.llm.warc import Message
 
@@ -15,6 +20,19 @@ _BYTE_ORDER_MARKS = {
 }
 # A page must declare its character set within so many bytes.
 _DECLARATION_BYTES = 1024
+# Character sets that browsers read as a wider one, which is what pages with these labels rely on.
+_WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "euc_kr": "cp949",
+    "shift_jis": "cp932",
+}
+# Codecs that Python knows but that no browser accepts as a character set.
+_NO_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
+_BLOCK_BYTES = 1 << 14
 
 
 class UnreadableBody(ValueError):
@@ -33,33 +51,67 @@ def payload(response: Message) -> bytes:
     return b"".join(parts) if parts else body
 
 
+def _deflate_blocks(framing: int, content: bytes) -> Iterator[bytes]:
+    """The output of all gzip members in a row. A stream that is cut off gives what it has."""
+    stream, position = zlib.decompressobj(framing), 0
+    while block := content[position : position + _BLOCK_BYTES]:
+        yield stream.decompress(block)
+        position += len(block) - len(stream.unused_data)
+        if stream.eof:
+            if not content.startswith(b"\x1f\x8b", position):
+                return
+            stream = zlib.decompressobj(framing)
+
+
+def _arrow_blocks(codec: str, content: bytes) -> Iterator[bytes]:
+    with pa.CompressedInputStream(pa.BufferReader(content), codec) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            yield block
+
+
+# Servers send "deflate" both with and without a header.
+_DEFLATE = [partial(_deflate_blocks, framing) for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS)]
+_DECOMPRESSORS = {
+    **dict.fromkeys(("gzip", "x-gzip", "deflate"), _DEFLATE),
+    "br": [partial(_arrow_blocks, "brotli")],
+    "zstd": [partial(_arrow_blocks, "zstd")],
+}
+
+
 def _inflated(content: bytes, encoding: str, max_bytes: int) -> bytes:
     if encoding in ("", "identity") or not content:
         return content
-    if encoding not in ("gzip", "x-gzip", "deflate"):
+    if encoding not in _DECOMPRESSORS:
         raise UnreadableBody("unknown_encoding")
-    # Servers send "deflate" both with and without a header.
-    for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        try:
-            inflated = zlib.decompressobj(framing).decompress(content, max_bytes + 1)
-        except zlib.error:
-            continue
-        if len(inflated) > max_bytes:
-            raise UnreadableBody("compression_bomb")
-        return inflated
+    for blocks in _DECOMPRESSORS[encoding]:
+        with suppress(zlib.error, OSError):
+            inflated = bytearray()
+            for block in blocks(content):
+                inflated += block
+                if len(inflated) > max_bytes:
+                    raise UnreadableBody("compression_bomb")
+            return bytes(inflated)
     raise UnreadableBody("broken_encoding")
 
 
+def _declared_charsets(declarations: str) -> Iterator[str]:
+    for label in _CHARSET.findall(declarations):
+        with suppress(LookupError):
+            if (name := codecs.lookup(label).name) not in _NO_CHARSETS:
+                yield _WIDER_CHARSETS.get(name, name)
+
+
 def body_text(response: Message, max_inflated_bytes: int) -> str:
     """The body in the character set that its mark, its header or its start names, or else UTF-8."""
-    encoding = (response.get("content-encoding") or "").lower()
-    content = _inflated(payload(response), encoding, max_inflated_bytes)
-    opening = content[:_DECLARATION_BYTES].decode("latin-1")
-    declarations = f"{response.get('content-type')} {opening}"
+    content = payload(response)
+    for encoding in reversed((response.get("content-encoding") or "").lower().split(",")):
+        content = _inflated(content, encoding.strip(), max_inflated_bytes)
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    for charset in [*marked, *_CHARSET.findall(declarations)]:
-        try:
+    in_header = _declared_charsets(response.get("content-type") or "")
+    # A declaration that can be read byte by byte shows that the page is not in UTF-16 or UTF-32.
+    in_page = _declared_charsets(content[:_DECLARATION_BYTES].decode("latin-1"))
+    in_page = ("utf-8" if name.startswith("utf") else name for name in in_page)
+    for charset in [*marked, *in_header, *in_page]:
+        with suppress(LookupError, UnicodeError):
             return content.decode(charset, "replace")
-        except (LookupError, UnicodeError):
-            continue
     return content.decode(errors="replace")

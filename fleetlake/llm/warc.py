@@ -6,6 +6,7 @@ and writer, so they may be of any size and on any file system that Spark can rea
 """
 
 import base64
+import gzip
 import hashlib
 import re
 from collections import deque
@@ -14,10 +15,12 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.batches import CHUNK_BYTES, Batches, chunks, map_partitions
+from fleetlake.llm.batches import CHUNK_BYTES, Batches, chunks, map_chunks, map_partitions
+from fleetlake.sources import folders
 
 _VERSION_START = b"WARC/1."
 _RECORD_END = b"\r\n\r\n"
@@ -139,7 +142,26 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return map_partitions(pieces, _framed, "file string, record binary")
 
 
+def _gzip_members(records: pa.Array) -> list:
+    """Each record as a gzip member, less the final zero byte that the writer adds as a line end."""
+    empty = gzip.compress(b"", mtime=0)
+    members = (gzip.compress(record + _RECORD_END, 6, mtime=0) for record in records.to_pylist())
+    # A member ends in the top byte of its size. From 16 MiB on, an empty one supplies the zero.
+    return [[(member + empty if member[-1] else member)[:-1] for member in members]]
+
+
 def write_warc(records: DataFrame, path: str, compressed: bool = True) -> None:
-    """Write the non-null `record`s into a new folder, as one archive per partition."""
-    lines = records.select(F.col("record").cast("string")).dropna()
-    lines.write.text(path, "gzip" if compressed else "none", _RECORD_END.decode())
+    """Write the non-null `record`s into a new folder, as one archive per partition.
+
+    The files end in `.warc.gz` or `.warc`. Each record is compressed by itself, as the standard
+    recommends, so that indexing and replay tools can read it from its offset.
+    """
+    lines, line_end = records.select(F.col("record").cast("binary")).dropna(), _RECORD_END.decode()
+    if compressed:
+        lines, line_end = map_chunks(lines, _gzip_members, "record binary"), "\0"
+    lines.select(F.col("record").cast("string")).write.text(path, "none", line_end)
+
+    spark, ending = records.sparkSession, ".warc.gz" if compressed else ".warc"
+    for name in folders.names_in(spark, path):
+        if name.endswith(".txt"):
+            folders.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}{ending}")

@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from fleetlake.llm.derivatives import build_derivatives
@@ -20,6 +21,7 @@ RECORDS = "number int, record binary"
 PAGE = '<title>Café</title><nav><a href="/a?b&amp;c">Menu</a></nav><p>Crème <b>brûlée</b>'
 TEXT = "Menu\nCrème brûlée"
 HTML = "Content-Type: text/html"
+BOMB = "compression_bomb"
 
 
 def response(body, *headers, name="one", **fields):
@@ -71,6 +73,7 @@ def test_derivatives_are_linked_and_keep_headers_and_digests(spark):
 def test_every_encoding_gives_the_same_text(spark):
     packed = gzip.compress(PAGE.encode())
     chunked = b"5;x\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
+    members = b"".join(gzip.compress(part.encode()) for part in PAGE.partition("<p>"))
     records = [
         response(PAGE.encode("latin-1"), f"{HTML}; charset=ISO-8859-1"),
         response(f"<meta charset='cp1252'>{PAGE}".encode("cp1252"), HTML),
@@ -80,12 +83,26 @@ def test_every_encoding_gives_the_same_text(spark):
         response(chunked, HTML, "content-encoding: GZIP", "Transfer-Encoding: chunked"),
         response(PAGE.encode(), HTML, "Transfer-Encoding: chunked"),
         response(TEXT.encode(), "Content-Type: text/plain"),
+        response(f"<meta charset='utf-16'>{PAGE}".encode(), HTML),
+        response(PAGE.encode(), f"{HTML}; charset=unicode_escape"),
+        response(PAGE.encode(), f"{HTML}; charset=base64"),
+        response(members + b"\r\n", HTML, "Content-Encoding: gzip"),
+        response(packed[:-6], HTML, "Content-Encoding: gzip"),
+        response(pa.compress(PAGE.encode(), "zstd", True), HTML, "Content-Encoding: zstd"),
+        response(pa.compress(packed, "brotli", True), HTML, "Content-Encoding: gzip, br"),
     ]
     derived = derive(spark, records)
     bodies = [parse_message(derived[n, "conversion"]["record"]).body for n in range(len(records))]
     assert bodies == [TEXT.encode()] * len(records)
 
 
+def test_a_cut_latin_page_keeps_its_quotation_marks_and_its_mark_of_truncation(spark):
+    header, cut = f"{HTML}; charset=iso-8859-1", {"WARC-Truncated": "length"}
+    derived = derive(spark, [response("“5 €” or so".encode("cp1252"), header, **cut)])
+    conversion = parse_message(derived[0, "conversion"]["record"])
+    assert (conversion.body.decode(), conversion.get("warc-truncated")) == ("“5 €” or so", "length")
+
+
 def test_records_without_text_get_only_metadata_that_tells_why(spark):
     cases = [
         (None, "not_a_record"),
@@ -95,9 +112,12 @@ def test_records_without_text_get_only_metadata_that_tells_why(spark):
         (response(b"x", HTML, **{"WARC-Payload-Digest": "md5:00"}), "wrong_digest"),
         (build_record([("WARC-Type", "response"), ("WARC-Record-ID", "<a>")], b"dns"), "not_http"),
         (response(b"\x89PNG", "Content-Type: image/png"), "not_text"),
-        (response(b"x", HTML, "Content-Encoding: br"), "unknown_encoding"),
+        (response(b"x", HTML, "Content-Encoding: compress"), "unknown_encoding"),
+        (response(b"x", HTML, "Content-Encoding: br"), "broken_encoding"),
+        (response(b"not packed", HTML, "Content-Encoding: zstd"), "broken_encoding"),
+        (response(pa.compress(bytes(10**6), "zstd", True), "Content-Encoding: zstd"), BOMB),
         (response(b"\xff\xff", HTML, "Content-Encoding: gzip"), "broken_encoding"),
-        (response(gzip.compress(b"a" * 1001), HTML, "Content-Encoding: gzip"), "compression_bomb"),
+        (response(gzip.compress(b"a" * 1001), HTML, "Content-Encoding: gzip"), BOMB),
     ]
     request = response(b"", **{"WARC-Type": "request"})
     derived = derive(spark, [*(record for record, _ in cases), request], max_inflated_bytes=1000)
@@ -119,6 +139,27 @@ def test_any_bytes_survive_writing_and_reading(spark, tmp_path, compressed):
     assert bag(read_warc(spark, path), "record") == Counter(records)
 
 
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response(b"first"), response(bytes(17 << 20)), response(b"last")]
+    path = tmp_path / "archives"
+    write_warc(frame(spark, RECORDS, list(enumerate(records))).coalesce(1), str(path))
+    (archive,) = path.glob("*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        stream = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(stream.decompress(rest))
+        assert stream.eof
+        rest = stream.unused_data
+    assert list(filter(None, members)) == [record + b"\r\n\r\n" for record in records]
+    assert bag(read_warc(spark, str(path)), "record") == Counter(records)
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_no_records_give_an_empty_archive(spark, tmp_path, compressed):
+    write_warc(frame(spark, RECORDS, []), f"{tmp_path}/archives", compressed)
+    assert read_warc(spark, f"{tmp_path}/archives").count() == 0
+
+
 def test_foreign_archives_are_read_in_splits_and_past_damage(spark, tmp_path):
     records = [response(b"text " * number, name=str(number)) for number in range(60)]
     overlong = records[7].replace(b"Content-Length: ", b"Content-Length: 9")
