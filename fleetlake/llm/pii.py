@@ -1,8 +1,8 @@
 """Find and redact email addresses, IP addresses, card numbers and phone numbers.
 
-Plain identifiers are found in the text as it is. Then transducers undo look-alike characters,
-spelled digits and "at" and "dot" disguises, the plain form is searched, and what it holds is mapped
-back to the characters of the source. Every search takes linear time, and nothing is shuffled.
+Plain identifiers are found in the text as it is. Then transducers undo escapes, look-alike
+characters, spelled digits and "at" and "dot" disguises, the plain form is searched, and what it
+holds is mapped back to the source. Every search takes linear time, and nothing is shuffled.
 """
 
 import re

@@ -4,6 +4,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from html import unescape
 from typing import NamedTuple
 
 # Cyrillic and Greek letters, and signs, with the ASCII characters that they look like.
@@ -26,6 +27,8 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(value) for names in _DIGIT_NAMES for value, name in enumerate(names.split())}
+# How a number is read out in English: "double five oh" is 550.
+_MULTIPLES = {"double": 2, "triple": 3}
 
 # The names of the signs in an address, in the same languages.
 _AT = "(?:at|arobase|arroba)"
@@ -115,24 +118,44 @@ _PLAIN_FORMS = _PlainForms()
 _DIGIT = _any_of(list(_DIGITS))
 _LABEL = "[a-z0-9-]++"
 
+ESCAPES = Transducer(
+    re.compile(r"%40|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);"),
+    lambda match: "@" if match[0] == "%40" else unescape(match[0]),
+)
+
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x7f]"), lambda match: _PLAIN_FORMS[match[0]])
 
-# The gap between two spelled digits goes with the first, so that "one nine two" becomes 192.
-SPELLED_DIGITS = Transducer(
-    re.compile(rf"\b({_DIGIT})\b(?:(?:, |[ -])(?={_DIGIT}\b))?", re.ASCII | re.IGNORECASE),
-    lambda match: _DIGITS[match[1].lower()],
+# The gap between two spelled digits goes with the first, so that "one nine two" becomes 192. An
+# "oh" is a zero only after another digit.
+_GAP = "(?:, |[ -])"
+_TIMES = "|".join(_MULTIPLES)
+_SPOKEN_DIGITS = re.compile(
+    rf"\b(?:({_TIMES})[ -])?({_DIGIT})\b((?:{_GAP}oh\b)*+)"
+    rf"(?:{_GAP}(?=(?:(?:{_TIMES})[ -])?{_DIGIT}\b))?",
+    re.ASCII | re.IGNORECASE,
 )
 
+
+def _as_digits(match: re.Match) -> str:
+    times, name, zeros = (part.lower() for part in match.groups(""))
+    return _DIGITS[name] * _MULTIPLES.get(times, 1) + "0" * zeros.count("oh")
+
+
+SPELLED_DIGITS = Transducer(_SPOKEN_DIGITS, _as_digits)
+
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 _SIGN_NAMES = re.compile(
     r"(?=[ _\[({<p])(?:"
-    rf"(?P<at>{_bracketed(f'(?:{_AT}|@)')}|_at_| @ "
+    rf"(?P<at>{_bracketed(f'(?:{_AT}|@)')}|_at_| -at- | @ "
+    # Capitals set the word apart where the text around it is in lower case.
+    r"|(?-i:(?<=[a-z0-9]) AT (?=[a-z]))"
     # A bare "at" is ordinary prose, unless the domain after it is disguised as well.
     rf"| {_AT} (?=(?:{_LABEL}\.)*+{_LABEL}(?: dot |{_bracketed(_DOT)})[a-z]))"
-    rf"|(?P<dot>{_bracketed(rf'(?:{_DOT}|[.])')}|_dot_| dot | (?<=[0-9] ){_DOT} (?=[0-9]))"
+    rf"|(?P<dot>{_bracketed(rf'(?:{_DOT}|[.])')}|_dot_| -dot- | dot "
+    rf"| (?<=[0-9] )(?:{_DOT}|[.]) (?=[0-9])| [.] (?=(?:com|org|net|edu|gov)\b))"
     r"|(?P<plus>\bplus ?(?=[0-9])))",
     re.ASCII | re.IGNORECASE,
 )
 SPELLED_SIGNS = Transducer(_SIGN_NAMES, lambda match: _SIGNS[match.lastgroup])
 
-DISGUISES = (HOMOGLYPHS, SPELLED_DIGITS, SPELLED_SIGNS)
+DISGUISES = (ESCAPES, HOMOGLYPHS, SPELLED_DIGITS, SPELLED_SIGNS)

@@ -65,12 +65,19 @@ def test_plain_spans_are_those_of_the_simple_patterns(text):
         ("email", "j\u200bo@exam\u00adple\u200d.com"),
         ("email", "oﬃce[at]example.com"),
         ("ip", "one nine two dot one six eight dot zero dot one"),
+        ("email", "jo AT example.com"),
+        ("email", "jo -at- example -dot- org"),
+        ("email", "jo @ example . com"),
+        ("email", "&#106;o&#x40;example&period;co&#109;"),
+        ("email", "jo%40example.com"),
         ("ip", "10[.]0[.]0[.]7"),
+        ("ip", "10 . 0 . 0 . 7"),
         ("ip", "١٩٢.١٦٨.٠.١"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("phone", "plus four nine, three zero five five five zero one"),
         ("phone", "fünf fünf fünf null eins null zwei drei vier fünf"),
+        ("phone", "triple five, oh one oh, double two three four"),
         ("phone", "＋1 555‑010‑2345"),
     ],
 )
@@ -88,13 +95,16 @@ def test_a_disguise_is_mapped_back_to_its_characters(kind, disguised):
         "Version 1.2.3 of 300.1.1.1, order 4111111111111112, year 2024 plus 1.",
         "Count one two three four five six seven eight nine.",
         "Привет, мир at Москва.",
+        "Oh, a double one! LOOK AT EXAMPLE.COM . Net prices are 10%40 &amp; more.",
     ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", " at a", "one ", "é", "(", "a."])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "a@", "+1 ", " at a", "one ", "é", "(", "a.", "&#1;", "%40", "oh "]
+)
 def test_long_runs_take_linear_time(unit):
     assert spans_in(unit * 100_000 + "; jo@example.com")[0].kind == "email"
 
