@@ -1,7 +1,8 @@
 """The lake: a raw zone of files and a curated zone of catalog tables, under one root folder."""
 
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Self
 
@@ -27,13 +28,31 @@ class Lake:
         self.spark = spark
         self.root = folders.qualified(spark, str(root))
         self.database = database
+        self._is_temporary = False
         location = sql_string(f"{self.root}/curated")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """A new, empty lake in the shared scratch folder, with a database of its own."""
-        return cls(spark, scratch_folder(spark, "lake"), f"fleet_{uuid.uuid4().hex}")
+        lake = cls(spark, scratch_folder(spark, "lake"), f"fleet_{uuid.uuid4().hex}")
+        lake._is_temporary = True
+        return lake
+
+    def discard(self, paths: Iterable[str]) -> list[str]:
+        """Give up folders that no table reads any more, and return those that are still there.
+
+        They are removed only from a temporary lake, in which this run has made everything. Under a
+        root that was given, nothing is removed: that is for the lake's owner to do.
+        """
+        left = []
+        for path in paths:
+            files, location = folders.locate(self.spark, path)
+            if self._is_temporary and location.toString().startswith(f"{self.root}/"):
+                files.delete(location, True)
+            if files.exists(location):
+                left.append(path)
+        return left
 
     def raw_path(self, name: str) -> str:
         """The folder of a data set that is kept as it came."""
@@ -87,6 +106,16 @@ class Lake:
         table = self.table_name(name)
         self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({column} = '{day}')")
 
+    def detach_dates(self, name: str, column: str, before: date) -> list[str]:
+        """Take a table's earlier dates out of the catalog, and return their folders, which stay."""
+        folder, dated = self.table_path(name), re.compile(rf"{column}=(-?\d{{4,}}-\d\d-\d\d)")
+        found = map(dated.fullmatch, folders.names_in(self.spark, folder))
+        days = [match[1] for match in found if match and match[1] < str(before)]
+        if days:
+            partitions = ", ".join(f"PARTITION ({column} = '{day}')" for day in days)
+            self.spark.sql(f"ALTER TABLE {self.table_name(name)} DROP IF EXISTS {partitions}")
+        return [f"{folder}/{column}={day}" for day in days]
+
     def ensure_table(
         self,
         name: str,

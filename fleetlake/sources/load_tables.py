@@ -6,7 +6,7 @@ data, so a restart needs nothing but the lake's root folder.
 """
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from fleetlake.schemas import STRING, schema_of
 from fleetlake.sources import folders
 from fleetlake.sources.csv_files import LOSSLESS_READ, write_delimited
-from fleetlake.sources.files import no_rows
+from fleetlake.sources.files import arranged, no_rows
 from fleetlake.sources.lake import Lake, sql_string
 from fleetlake.sources.scratch import snapshot
 
@@ -35,10 +35,14 @@ class LoadFolders:
         """The ids of the complete loads, oldest first."""
         return folders.names_in(self._spark, f"{self._root}/_finished")
 
+    def written(self) -> list[str]:
+        """The ids of the loads that have a folder, complete or not, oldest first."""
+        names = folders.names_in(self._spark, self._root)
+        return [name.removeprefix("load_id=") for name in names if name.startswith("load_id=")]
+
     def present(self) -> list[str]:
         """The ids of the complete loads whose folders have not been expired, oldest first."""
-        names = set(folders.names_in(self._spark, self._root))
-        return [load_id for load_id in self.finished() if f"load_id={load_id}" in names]
+        return sorted(set(self.finished()).intersection(self.written()))
 
     def row_counts(self, load_ids: Collection[str]) -> Counter[str]:
         """The number of rows in each of some Parquet loads."""
@@ -52,6 +56,10 @@ class LoadFolders:
         """The id of the newest complete load, or empty text, which sorts before any id."""
         return max(self.finished(), default="")
 
+    def next_number(self) -> str:
+        """The id of the next load, where loads are simply numbered."""
+        return f"{int(self.last() or 0) + 1:08d}"
+
     def finish(self, load_id: str) -> None:
         """Record that a load's folder is complete."""
         folders.make(self._spark, f"{self._root}/_finished/{load_id}")
@@ -102,11 +110,16 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the next in a series of numbered loads, and return them as stored."""
-        load_id = f"{int(self.loads.last() or 0) + 1:08d}"
+        load_id = self.loads.next_number()
         stored = self.stage(rows, load_id)
         self.publish(load_id)
         return stored
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier contents and of stopped loads."""
+        newest = self.loads.last()
+        return [self.loads.path(each) for each in self.loads.written() if each != newest]
+
     def _show(self, load_id: str) -> None:
         if load_id == self._shown:
             return
@@ -116,32 +129,79 @@ class SnapshotTable:
 
 
 class AppendTable:
-    """An external CSV table to which each load adds one partition."""
+    """An external table to which each load adds one partition, of CSV or else of Parquet files.
 
-    def __init__(self, lake: Lake, name: str, schema: StructType):
+    A revision writes some loads anew, in a folder of its own, and one marker switches them all.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: StructType, delimited: bool = True):
         self._lake = lake
         self._name = name
         self._schema = schema
+        self._stored = schema_of(*schema, load_id=STRING)
+        self._delimited = delimited
         self.loads = LoadFolders(lake.spark, lake.table_path(name))
-        stored = schema_of(*schema, load_id=STRING)
-        lake.ensure_table(name, stored, "csv", LOSSLESS_READ, partition_by=["load_id"])
+        self._revisions = LoadFolders(lake.spark, f"{lake.table_path(name)}/_revisions")
+        layout = ("csv", LOSSLESS_READ) if delimited else ("parquet",)
+        lake.ensure_table(name, self._stored, *layout, partition_by=["load_id"])
         if finished := self.loads.finished():
             self._show(*finished)
 
     def read(self) -> DataFrame:
         """The rows of all complete loads."""
-        return self._lake.read_table(self._name).select(*self._schema.names)
+        return self.read_with_load_ids().select(*self._schema.names)
+
+    def read_with_load_ids(self) -> DataFrame:
+        """The same rows, each with its `load_id`."""
+        return self._lake.read_table(self._name)
 
     def stage(self, rows: DataFrame, load_id: str) -> None:
         """Write a load's rows without showing them yet, replacing any stopped attempt."""
-        write_delimited(rows.to(self._schema), self.loads.path(load_id), "overwrite")
+        self._write(rows.to(self._schema), self.loads.path(load_id))
 
     def publish(self, load_id: str) -> None:
         """Append staged rows to the table."""
         self.loads.finish(load_id)
         self._show(load_id)
 
+    def revise(self, rows: DataFrame) -> None:
+        """Make `rows` the whole contents of the complete loads that their `load_id` names."""
+        revision = self._revisions.next_number()
+        self._write(rows.to(self._stored), self._revisions.path(revision), ["load_id"])
+        self._revisions.finish(revision)
+        self._show(*self._loads_of(revision).written())
+
+    def unused_folders(self) -> list[str]:
+        """The folders of stopped writes, and those that a revision has replaced."""
+        revised, complete = self._revised_paths(), self._revisions.finished()
+        used = {revised.get(each, self.loads.path(each)) for each in self.loads.finished()}
+        places = [self.loads, *map(self._loads_of, complete)]
+        written = {place.path(each) for place in places for each in place.written()}
+        stopped = map(self._revisions.path, set(self._revisions.written()).difference(complete))
+        return sorted([*(written - used), *stopped])
+
+    def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        if self._delimited:
+            write_delimited(rows, path, "overwrite", partition_by=partition_by)
+        else:
+            arranged(rows, partition_by).write.parquet(path, "overwrite", list(partition_by))
+
+    def _loads_of(self, revision: str) -> LoadFolders:
+        return LoadFolders(self._lake.spark, self._revisions.path(revision))
+
+    def _revised_paths(self) -> dict[str, str]:
+        """The newest folder of each load that was ever revised."""
+        places = map(self._loads_of, self._revisions.finished())
+        return {each: place.path(each) for place in places for each in place.written()}
+
     def _show(self, *load_ids: str) -> None:
-        partitions = " ".join(f"PARTITION (load_id = {sql_string(each)})" for each in load_ids)
-        table = self._lake.table_name(self._name)
+        revised, table = self._revised_paths(), self._lake.table_name(self._name)
+
+        def placed(load_id: str, keyword: str) -> str:
+            path = revised.get(load_id, self.loads.path(load_id))
+            return f"PARTITION (load_id = {sql_string(load_id)}) {keyword} {sql_string(path)}"
+
+        partitions = " ".join(placed(each, "LOCATION") for each in load_ids)
         self._lake.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        for each in revised.keys() & load_ids:
+            self._lake.spark.sql(f"ALTER TABLE {table} {placed(each, 'SET LOCATION')}")
