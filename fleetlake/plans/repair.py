@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.events import event_date, is_violation
 from fleetlake.operators.joins import lookup_join
 from fleetlake.operators.selection import distinct_with, greatest_per_key
+from fleetlake.plans.event_store import EVENT_STORE, create_event_store, is_unexpired, stored_events
 from fleetlake.plans.quality import EVENT_IDENTITY
 from fleetlake.plans.timesheets import lifetime_totals
 from fleetlake.schemas import EVENTS
@@ -15,28 +16,21 @@ from fleetlake.sources.messages import parse_messages
 from fleetlake.sources.scratch import materialize, scratch_folder
 from fleetlake.sources.tables import load_tables
 
-EVENT_STORE = "event_store"
-
-
-def create_event_store(lake: Lake, events: DataFrame) -> None:
-    """Store the distinct events that name a driver, partitioned by UTC date."""
-    dated = distinct_with(events, "driver_id").select("*", event_date())
-    lake.write_table(dated, EVENT_STORE, partition_by=["event_date"])
-
 
 def backfill_events(lake: Lake, messages: DataFrame) -> DataFrame:
     """Insert the timed queue events that the store lacks, and return them.
 
     Of several messages about one event, the one with the highest id counts. Only the dates that
-    the messages mention are read, and stored files never change.
+    the messages mention are read, and stored files never change. Dates that were rolled up take no
+    more events, since a summary cannot tell which ones it has counted.
     """
     timed = parse_messages(messages).where(F.isnotnull("event_ts"))
     latest = greatest_per_key(timed, EVENT_IDENTITY, ["message_id"])
-    offered = materialize(latest.select(*EVENTS.names, event_date()), "offered")
+    dated = latest.select(*EVENTS.names, event_date())
+    offered = materialize(dated.where(is_unexpired(lake)), "offered")
     dates = [str(row.event_date) for row in offered.select("event_date").distinct().collect()]
-    store = lake.open_table(EVENT_STORE, offered.schema, ["event_date"])
     key = list(EVENT_IDENTITY)
-    stored = store.where(F.col("event_date").isin(dates)).select(key)
+    stored = stored_events(lake).where(F.col("event_date").isin(dates)).select(key)
     # In this order, a small backfill is broadcast and the store is never shuffled.
     known = stored.join(offered, key, "left_semi")
     missing = materialize(offered.join(known.distinct(), key, "left_anti"), "missing")

@@ -13,7 +13,9 @@ from fleetlake.plans import (
     drill,
     driver_feeds,
     driver_history,
+    erasure,
     estimates,
+    event_store,
     movement,
     networks,
     nightly,
@@ -90,6 +92,8 @@ _LISTED = (
     quality.load_stage_counts,
     quality.orphan_ids,
     quality.preview_events,
+    erasure.inactive_driver_erasure,
+    event_store.event_store_retention,
     repair.late_event_backfill,
     repair.violation_index_rebuild,
     resync.driver_dimension_resync,
