@@ -91,7 +91,8 @@ def test_a_backfill_does_not_bring_back_expired_events(spark, lake):
     expire_events(lake, DAYS[3], keep_days=1)
     payloads = [f"7,3,Overspeed,-91.5,39.25,Route 7,{day} 12:00:00,2" for day in DAYS]
     messages = [(number, NOON, None, payload) for number, payload in enumerate(payloads)]
-    assert bag(backfill_events(lake, frame(spark, MESSAGES, messages)), "event_date") == {DAYS[3]: 1}
+    inserted = backfill_events(lake, frame(spark, MESSAGES, messages))
+    assert bag(inserted, "event_date") == {DAYS[3]: 1}
 
 
 def test_expired_events_under_a_given_root_are_detached_but_not_removed(given_lake):
