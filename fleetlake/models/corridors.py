@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.clock import time_slot
 from fleetlake.functions.geo import cell_id, grid_cell, has_valid_position, surrounding_cells
 from fleetlake.operators.ordered import OrderedGroups, RunningSum
 from fleetlake.operators.selection import complete
 from fleetlake.operators.sessions import with_session_start
+from fleetlake.operators.tasks import spread
 from fleetlake.plans.movement import TRIP_GAP
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import load_table
@@ -24,6 +26,9 @@ CELLS_PER_DEGREE = 32
 # Trips may cover part of a route only, so fewer than this many may not have charted all of it.
 _CHARTING_TRIPS = 10
 
+# A visit vouches for its own cell and the eight around it.
+_CELLS_NEAR_A_VISIT = 9
+
 _TRIP = ["truck_id", "route", "trip_start"]
 
 
@@ -34,9 +39,14 @@ def _visits(events: DataFrame) -> DataFrame:
         {"route": route, "cell": cell_id(*grid_cell(CELLS_PER_DEGREE))}
     )
     positions = complete(located, "route", "cell", "truck_id", "event_ts", "latitude", "longitude")
+    size = events.count()
+    slotted = positions.withColumn("slot", time_slot("event_ts", TRIP_GAP))
+    reports = spread(slotted, ["truck_id", "slot"], size).distinct()
+    reports = reports.select("truck_id", "route", "cell", "event_ts")
     times = ("event_ts", "event_ts", TRIP_GAP, "trip_start")
+    in_trips = with_session_start(reports, ["truck_id", "route"], *times, size)
     return (
-        with_session_start(positions.distinct(), ["truck_id", "route"], *times)
+        spread(in_trips, [*_TRIP, "cell"], size)
         .groupBy(*_TRIP, "cell")
         .agg(
             F.count("*").alias("positions"),
@@ -50,10 +60,11 @@ def _with_count_of_past(
     rows: DataFrame, past: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
     """Add how many rows of `past` have the same keys and a `trip_end` before the `trip_start`."""
-    named = past.where(F.col("route") != "")
-    endings = named.groupBy(*keys, (F.unix_micros("trip_end") + 1).alias("time"))
+    endings = past.where(F.col("route") != "").select(
+        *keys, (F.unix_micros("trip_end") + 1).alias("time"), F.lit(1).alias("ended")
+    )
     timeline = rows.withColumn("time", F.unix_micros("trip_start")).unionByName(
-        endings.agg(F.count("*").alias("ended")), allowMissingColumns=True
+        endings, allowMissingColumns=True
     )
     timeline = materialize(timeline, "timeline")
     running = {name: RunningSum(F.zeroifnull("ended"))}
@@ -74,11 +85,18 @@ def judge_trips(events: DataFrame, share: float = 0.15, detour_from: int = 3) ->
             it.
     """
     visits = materialize(_visits(events), "visits")
-    trips = visits.groupBy(*_TRIP).agg(F.max("last_ts").alias("trip_end"))
+    size = visits.count()
+    by_trip = spread(visits, _TRIP, size)
+    trips = materialize(by_trip.groupBy(*_TRIP).agg(F.max("last_ts").alias("trip_end")), "ends")
     trips = materialize(_with_count_of_past(trips, trips, ["route"], "past_trips"), "trips")
-    visits = visits.join(trips, _TRIP)
     near = F.explode(surrounding_cells(F.col("cell"))).alias("cell")
-    passed = visits.select(*_TRIP, "trip_end", near).distinct()
+    passed = (
+        spread(visits, _TRIP, size * _CELLS_NEAR_A_VISIT)
+        .join(trips, _TRIP)
+        .select(*_TRIP, "trip_end", near)
+        .distinct()
+    )
+    visits = by_trip.join(trips, _TRIP)
 
     is_off = F.col("passed_by") < F.greatest(share * F.col("past_trips"), F.lit(1))
     overruns = F.expr("first_off_ts = trip_start OR last_off_ts = trip_end")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import time_slot, within
 from fleetlake.operators.joins import lookup_join
+from fleetlake.operators.tasks import spread
 from fleetlake.sources.scratch import materialize
 
 
@@ -22,17 +23,29 @@ def session_start(keys: Sequence[str], first: str, last: str, gap: timedelta) ->
 
 
 def with_session_start(
-    rows: DataFrame, keys: Sequence[str], first: str, last: str, gap: timedelta, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    first: str,
+    last: str,
+    gap: timedelta,
+    name: str,
+    size: int | None = None,
 ) -> DataFrame:
     """Add the start of each row's session. A pause of more than `gap` starts a new one.
 
     A row covers the times from `first` to `last`, which lie in one `time_slot` of width `gap`; for
     single events both name the same column. No session can end inside such a slot, so only the
     slots are put in order. A key has no more of them than the calendar, however busy it is.
+
+    Args:
+        size: The rough number of rows, to divide the work by. Leave it out if one slot of a key can
+            be crowded, so that Spark stays free to split that slot.
     """
     slotted = materialize(rows.withColumn("_slot", time_slot(first, gap)), "slots")
     slots = slotted.groupBy(*keys, "_slot").agg(
         F.min(first).alias("_first"), F.max(last).alias("_last")
     )
     sessions = slots.select(*keys, "_slot", session_start(keys, "_first", "_last", gap).alias(name))
+    if size is not None:
+        slotted = spread(slotted, [*keys, "_slot"], size)
     return lookup_join(slotted, sessions, [*keys, "_slot"], "left").select(*rows.columns, name)
