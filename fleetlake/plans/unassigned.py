@@ -10,6 +10,7 @@ from fleetlake.functions.columns import sum_if
 from fleetlake.functions.events import is_violation
 from fleetlake.operators.ordered import OrderedGroups, RemainingMin, RunningMax
 from fleetlake.operators.selection import distinct_with
+from fleetlake.operators.tasks import spread
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import load_table
 
@@ -26,8 +27,9 @@ def propose_drivers(
     to the earlier time and then to the lowest id. Without such a driver the proposal is null.
     """
     is_unassigned = F.isnull("driver_id") | (F.col("driver_id") == shared_login)
+    by_instant = spread(events, ["truck_id", "event_ts"], events.count())
     instants = (
-        distinct_with(events, "truck_id", "event_ts")
+        distinct_with(by_instant, "truck_id", "event_ts")
         .groupBy("truck_id", "event_ts")
         .agg(
             F.min(F.when(~is_unassigned, F.col("driver_id"))).alias("driver_id"),
